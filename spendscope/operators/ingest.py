@@ -7,7 +7,7 @@ cleaned of missing-value tokens and coerced to typed columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions import null_if_missing_token, parse_decimal, parse_iso_date
@@ -69,13 +69,21 @@ def accepted_lines(po_lines: DataFrame, po_files: DataFrame) -> DataFrame:
     return po_lines.join(accepted_files(po_files), "source_file", "left_semi")
 
 
-def read_raw_lines(po_lines: DataFrame, po_files: DataFrame) -> DataFrame:
-    """Accepted raw lines, each (source_file, line_no) once, tokens nulled.
+def unique_lines(lines: DataFrame) -> DataFrame:
+    """Each (source_file, line_no) once.
 
     Lines read twice are exact copies, so keeping any one of them is exact.
+    A row_number over the line key costs one shuffle and one sort of the
+    wide raw rows; a key-based dropDuplicates on these string columns would
+    plan a sort-based aggregate that sorts them on both sides of the shuffle.
     """
-    lines = accepted_lines(po_lines, po_files).dropDuplicates(LINE_KEY)
-    return clean_tokens(lines)
+    w = Window.partitionBy(*LINE_KEY).orderBy(F.col("loaded_at"))
+    return lines.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+
+
+def read_raw_lines(po_lines: DataFrame, po_files: DataFrame) -> DataFrame:
+    """Accepted raw lines, each (source_file, line_no) once, tokens nulled."""
+    return clean_tokens(unique_lines(accepted_lines(po_lines, po_files)))
 
 
 def coerce_types(raw: DataFrame) -> DataFrame:

@@ -38,13 +38,16 @@ def pareto(analysis: DataFrame) -> DataFrame:
         total_col="_running",
         position_col="position",
     )
-    return ranked.select(
+    table = ranked.select(
         "Supplier",
         "total_spend",
         safe_divide(F.col("total_spend"), grand_total).alias("spend_share"),
         safe_divide(F.col("_running"), grand_total).alias("cum_share"),
         "position",
     )
+    # Written once to the shared folder: the cut, summary and curve each read
+    # it more than once (scalar subqueries), without recomputing the ranking.
+    return table.checkpoint(eager=True)
 
 
 def _n_80(table: DataFrame, threshold: float) -> F.Column:

@@ -44,7 +44,8 @@ def _notebook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Filter context of one saved view ------------------------------------------
 
 
-def _view(spark: SparkSession, tables_dir: str, view_id: int | None) -> filters.ViewFilter:
+def saved_view_filter(spark: SparkSession, tables_dir: str, view_id: int | None) -> filters.ViewFilter:
+    """Selection of saved view ``view_id``, or of the view with the smallest id."""
     saved = read_saved_views(spark, tables_dir)
     return views.view_filter(saved, view_id if view_id is not None else views.first_view_id(saved))
 
@@ -56,13 +57,13 @@ def _view_features(spark: SparkSession, tables_dir: str, view: filters.ViewFilte
 
 def base_filter(spark: SparkSession, tables_dir: str, view_id: int | None = None) -> DataFrame:
     """Lines of a saved view's filter context (the first view when none is named)."""
-    view = _view(spark, tables_dir, view_id)
+    view = saved_view_filter(spark, tables_dir, view_id)
     return filters.base_filter(_view_features(spark, tables_dir, view), view)
 
 
 def delivered_rows(spark: SparkSession, tables_dir: str, view_id: int | None = None) -> DataFrame:
     """A saved view's analysis set: its filter context, delivered lines only if it asks."""
-    view = _view(spark, tables_dir, view_id)
+    view = saved_view_filter(spark, tables_dir, view_id)
     return filters.analysis_set(_view_features(spark, tables_dir, view), view)
 
 
