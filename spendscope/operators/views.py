@@ -21,6 +21,7 @@ from spendscope.operators.features import default_context
 from spendscope.operators.filters import ViewFilter, view_condition
 from spendscope.operators.kpis import is_delivered_row
 from spendscope.schema import PROCESSED_COLUMNS
+from spendscope.sources.csv_files import csv_writer
 
 # Largest number of views broadcast in one join.
 MAX_BROADCAST_VIEWS = 10_000
@@ -268,6 +269,6 @@ def export_views(features: DataFrame, views: DataFrame, out_dir: str) -> DataFra
     no rows get no folder.  Returns rows_written and written per view.
     """
     lines = analysis_lines_of_views(features, views)
-    lines.write.mode("errorifexists").option("header", True).partitionBy("view_id").csv(out_dir)
+    csv_writer(lines).partitionBy("view_id").csv(out_dir)
     counts = saved_view_kpis(features, views).select("view_id", F.col("n_analysis").alias("rows_written"))
     return counts.select("view_id", "rows_written", (F.col("rows_written") > 0).alias("written"))

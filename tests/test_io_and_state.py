@@ -44,13 +44,14 @@ def test_csv_drop_without_required_column_is_rejected(spark, scratch):
 
 def test_export_round_trip_and_empty_selection(spark, scratch):
     schema = "PO_ID string, Order_Date date, Quantity double, Is_Delivered boolean, Note string"
-    rows = [("P1", dt.date(2023, 1, 2), 1.5, True, None), ("P2", None, None, False, "a,b")]
+    rows = [("P1", dt.date(2023, 1, 2), 1.5, True, None), ("P2", None, None, False, "a,b"),
+            (" P3 ", dt.date(2024, 2, 29), -2.25e-7, False, ' quoted "x" ')]
     df = spark.createDataFrame(rows, schema)
     out = os.path.join(scratch, "export")
     assert export_csv(df, out)
     text = spark.read.text(out).collect()
     assert text[0].value == "PO_ID,Order_Date,Quantity,Is_Delivered,Note"
-    back = spark.read.option("header", True).schema(schema).csv(out)
+    back = spark.read.option("header", True).option("escape", '"').schema(schema).csv(out)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
     empty_out = os.path.join(scratch, "empty")
     assert not export_csv(df.filter(F.lit(False)), empty_out)
