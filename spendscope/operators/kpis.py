@@ -8,7 +8,7 @@ never concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions import pct, safe_divide, sum_or_zero
@@ -66,3 +66,44 @@ def spend_by_category(analysis: DataFrame) -> DataFrame:
         .agg(sum_or_zero(F.col("Total_Spend")).alias("total_spend"))
         .orderBy(F.col("total_spend").desc(), F.col("Item_Category").asc_nulls_last())
     )
+
+
+def monthly_quality_trend(analysis: DataFrame) -> DataFrame:
+    """Per order month: lines, average lead time, compliance % and mean defect %.
+
+    The quality counterpart of the spend trend, so a drop in compliance or a
+    rise in lead time can be dated.  One aggregation keyed by month.
+    """
+    month = F.trunc("Order_Date", "MM").alias("month")
+    return (
+        analysis.filter(F.col("Order_Date").isNotNull())
+        .groupBy(month)
+        .agg(
+            F.count("*").alias("lines"),
+            F.avg("Lead_Time_Days").alias("avg_lead_time"),
+            pct(F.avg(F.col("Is_Compliant").cast("double"))).alias("compliance_pct"),
+            pct(F.avg("Defect_Rate")).alias("defect_pct"),
+        )
+        .orderBy("month")
+    )
+
+
+def supplier_category_spend(analysis: DataFrame) -> DataFrame:
+    """Spend per (supplier, category) and the category's share of the supplier's spend.
+
+    The share window is partitioned by supplier over already aggregated
+    (supplier, category) rows, so even a dominant supplier contributes only
+    one row per category to it.
+    """
+    per_pair = (
+        analysis.filter(F.col("Supplier").isNotNull() & F.col("Item_Category").isNotNull())
+        .groupBy("Supplier", "Item_Category")
+        .agg(sum_or_zero(F.col("Total_Spend")).alias("total_spend"))
+    )
+    supplier_total = F.sum("total_spend").over(Window.partitionBy("Supplier"))
+    return per_pair.select(
+        "Supplier",
+        "Item_Category",
+        "total_spend",
+        safe_divide(F.col("total_spend"), supplier_total).alias("share_of_supplier"),
+    ).orderBy("Supplier", F.col("total_spend").desc(), "Item_Category")

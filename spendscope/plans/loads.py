@@ -66,17 +66,28 @@ def report_rejected(po_files: DataFrame, sample: int = 20) -> DataFrame:
     return rejected
 
 
+REJECTED_SUFFIX = "_rejected_files"
+
+
 def write_processed_table(po_lines: DataFrame, po_files: DataFrame, table_dir: str) -> str:
     """Validate headers, read, type, derive and write a new version of the processed table.
 
-    Lines of rejected files are left out; the job itself still succeeds.
-    Returns the path of the written version.
+    The header check runs first and its rejected files (with their missing
+    columns) are written beside the table, in ``<table_dir>_rejected_files``,
+    as a version of their own.  Lines of rejected files are left out; the job
+    itself still succeeds.  Returns the path of the written table version.
     """
-    report_rejected(po_files)
+    rejected = report_rejected(po_files)
+    processed.write_version(rejected, table_dir.rstrip("/") + REJECTED_SUFFIX)
     rows = ingest.build_features(po_lines, po_files).select(*PROCESSED_LINE_COLUMNS)
     return processed.write_version(rows, table_dir)
 
 
+def rejected_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The files rejected by the newest build of the processed table at ``table_dir``."""
+    return processed.read_latest(spark, table_dir.rstrip("/") + REJECTED_SUFFIX)
+
+
 def load_prepared_table(
     spark: SparkSession,
     po_lines: DataFrame,

@@ -111,6 +111,14 @@ def spend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.spend_by_category(_dashboard_rows(spark, tables_dir))
 
 
+def monthly_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.monthly_quality_trend(_dashboard_rows(spark, tables_dir))
+
+
+def supplier_category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.supplier_category_spend(_dashboard_rows(spark, tables_dir))
+
+
 def dq_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dq_summary(_context(spark, tables_dir))
 

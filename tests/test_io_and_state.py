@@ -80,6 +80,10 @@ def test_load_prepared_reuses_a_complete_table(spark, sf0001, scratch):
     assert len([p for p in os.listdir(target) if p.startswith("v-")]) == len(versions) + 1
     keys = again.groupBy("source_file", "line_no").count().filter("count > 1").count()
     assert keys == 0
+    rejected = loads.rejected_files(spark, target).collect()
+    assert all(not r.accepted and len(r.missing_columns) > 0 for r in rejected)
+    names = {r.file_name for r in rejected}
+    assert again.filter(again.source_file.isin(list(names) or [""])).count() == 0
 
 
 LINE = "PO_ID string, loaded_at timestamp, source_file string, line_no int, Order_Status string"
