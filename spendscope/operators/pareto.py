@@ -3,8 +3,9 @@
 Suppliers are ordered by spend (descending, name as tie-break); each gets
 its share of the total and the running cumulative share.  The running share
 is computed by ``running_total`` (range-partitioned, no single-task
-window); the grand total and the 80 % cut are scalar subqueries, so no
-join with a one-row table is needed.
+window), which also yields the grand total from its per-partition sums;
+the 80 % cut is a scalar subquery, so no join with a one-row table is
+needed.
 """
 
 from __future__ import annotations
@@ -30,14 +31,15 @@ def supplier_spend(analysis: DataFrame) -> DataFrame:
 def pareto(analysis: DataFrame) -> DataFrame:
     """Suppliers by spend with spend_share, cum_share and 1-based position."""
     spend = supplier_spend(analysis)
-    grand_total = spend.agg(F.sum("total_spend")).scalar()
     ranked = running_total(
         spend,
         order=[F.col("total_spend").desc(), F.col("Supplier").asc()],
         value="total_spend",
         total_col="_running",
         position_col="position",
+        grand_total_col="_grand",
     )
+    grand_total = F.col("_grand")
     table = ranked.select(
         "Supplier",
         "total_spend",

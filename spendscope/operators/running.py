@@ -25,9 +25,12 @@ def running_total(
     value: str,
     total_col: str,
     position_col: str,
+    grand_total_col: str | None = None,
 ) -> DataFrame:
     """Add ``total_col`` (sum of ``value`` over this row and all before it) and a
-    1-based ``position_col`` in the global order ``order``.
+    1-based ``position_col`` in the global order ``order``; with
+    ``grand_total_col``, also the sum of ``value`` over all rows (taken from
+    the per-partition totals, so no second pass over the input).
 
     ``order`` must be a total order (end it with a unique key) so that the
     result does not depend on how rows are split into partitions.  NULL
@@ -48,6 +51,7 @@ def running_total(
         F.coalesce(F.sum("_psum").over(before), F.lit(0.0)).alias("_off_sum"),
         F.coalesce(F.sum("_pvals").over(before), F.lit(0)).alias("_off_vals"),
         F.coalesce(F.sum("_prows").over(before), F.lit(0)).alias("_off_rows"),
+        F.sum("_psum").over(Window.partitionBy()).alias("_grand"),
     )
 
     local = Window.partitionBy(_PART).orderBy(*order)
@@ -61,8 +65,10 @@ def running_total(
     joined = with_local.join(F.broadcast(offsets), _PART)
     seen_values = F.col("_off_vals") + F.col("_lvals")
     running = F.when(seen_values > 0, F.col("_off_sum") + F.coalesce(F.col("_lsum"), F.lit(0.0)))
+    extra = [F.col("_grand").alias(grand_total_col)] if grand_total_col else []
     return joined.select(
         *df.columns,
         running.alias(total_col),
         (F.col("_off_rows") + F.col("_lrow")).cast("long").alias(position_col),
+        *extra,
     )

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.operators import ingest
+from spendscope.operators.features import add_features
 from spendscope.operators.latest import latest_per_po, merge_latest
 from spendscope.schema import PROCESSED_LINE_COLUMNS
 from spendscope.session import new_work_dir
 from spendscope.sources import processed
+from spendscope.sources.csv_files import read_csv_drop
 from spendscope.sources.tables import read_po_files, read_po_lines
 
 log = logging.getLogger(__name__)
@@ -58,6 +60,17 @@ def file_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.file_load_audit(*_inputs(spark, tables_dir))
 
 
+def load_and_prepare(
+    spark: SparkSession, csv_path: str, delimiter: str = ",", encoding: str = "utf-8"
+) -> DataFrame:
+    """Read received CSV file(s) as text, check the header, type the values and derive the features.
+
+    Raises ValueError naming missing required columns.  Lines carry their
+    file name as ``source_file``; extra columns are kept.
+    """
+    return add_features(ingest.coerce_types(read_csv_drop(spark, csv_path, delimiter, encoding)))
+
+
 def report_rejected(po_files: DataFrame, sample: int = 20) -> DataFrame:
     """Files rejected by the header check, with their missing columns; logs a sample."""
     rejected = ingest.validate_file_headers(po_files).filter(~F.col("accepted"))

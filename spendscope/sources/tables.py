@@ -46,3 +46,16 @@ def read_po_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_saved_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard filter selections saved by users."""
     return read_table(spark, tables_dir, SAVED_VIEWS)
+
+
+def register_tables(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = (PROCUREMENT, SAVED_VIEWS, PO_LINES, PO_FILES)) -> list[str]:
+    """Register the tables of a folder as temporary views for ``spark.sql``.
+
+    Only tables present in the folder are registered; returns their names.
+    """
+    registered = []
+    for name in names:
+        if os.path.exists(table_path(tables_dir, name)) or "://" in tables_dir:
+            read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+            registered.append(name)
+    return registered

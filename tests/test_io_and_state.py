@@ -107,3 +107,21 @@ def test_merging_drops_one_at_a_time_equals_one_pass(spark):
     assert got == sorted(map(tuple, at_once.collect()), key=repr)
     states = {r.PO_ID: r.Order_Status for r in current.collect()}
     assert states == {"A": "Delivered", "B": "Delivered", "a": "Pending"}
+
+
+def test_csv_file_to_features_in_one_call(spark, scratch):
+    path = os.path.join(scratch, "semi.csv")
+    # made-up order lines for the test, semicolon-delimited
+    _write(path, HEADER.replace(",", ";") + "\nPO-9;Acme;2023-01-02;2023-01-05;Tools;DELIVERED;4;10;8;1;yes\n")
+    r = loads.load_and_prepare(spark, path, delimiter=";").first()
+    assert (r.Lead_Time_Days, r.Total_Spend, r.Savings, r.Defect_Rate) == (3, 32.0, 8.0, 0.25)
+    assert r.Is_Compliant and r.Is_Delivered
+
+
+def test_tables_can_be_queried_with_sql(spark, sf0001):
+    from spendscope.sources.tables import register_tables
+
+    names = register_tables(spark, sf0001)
+    assert "procurement" in names
+    n = spark.sql("SELECT count(*) AS n FROM procurement").first().n
+    assert n == spark.read.parquet(os.path.join(sf0001, "procurement.parquet")).count()
