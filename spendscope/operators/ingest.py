@@ -70,15 +70,22 @@ def accepted_lines(po_lines: DataFrame, po_files: DataFrame) -> DataFrame:
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """Each (source_file, line_no) once.
+    """Each (source_file, line_no) once (both are never NULL).
 
     Lines read twice are exact copies, so keeping any one of them is exact.
-    A row_number over the line key costs one shuffle and one sort of the
-    wide raw rows; a key-based dropDuplicates on these string columns would
-    plan a sort-based aggregate that sorts them on both sides of the shuffle.
+    Only the keys are shuffled to find repeats (two narrow columns); lines
+    whose key occurs once pass through without moving, and only the few
+    repeated lines are shuffled and de-duplicated with a row_number.  The
+    repeated-key set is joined back by broadcast when adaptive execution
+    measures it under the broadcast threshold, and by a shuffle join
+    otherwise.
     """
+    repeated = lines.groupBy(*LINE_KEY).count().filter(F.col("count") > 1).select(*LINE_KEY)
+    singles = lines.join(repeated, LINE_KEY, "left_anti")
+    copies = lines.join(repeated, LINE_KEY, "left_semi")
     w = Window.partitionBy(*LINE_KEY).orderBy(F.col("loaded_at"))
-    return lines.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+    first_copy = copies.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+    return singles.unionByName(first_copy)
 
 
 def read_raw_lines(po_lines: DataFrame, po_files: DataFrame) -> DataFrame:
