@@ -28,9 +28,13 @@ def supplier_spend(analysis: DataFrame) -> DataFrame:
     )
 
 
-def pareto(analysis: DataFrame) -> DataFrame:
-    """Suppliers by spend with spend_share, cum_share and 1-based position."""
-    spend = supplier_spend(analysis)
+def pareto(analysis: DataFrame, spend: DataFrame | None = None) -> DataFrame:
+    """Suppliers by spend with spend_share, cum_share and 1-based position.
+
+    ``spend`` may carry precomputed (Supplier, total_spend) rows, e.g. from
+    persisted supplier statistics, to avoid another pass over the lines.
+    """
+    spend = supplier_spend(analysis) if spend is None else spend.select("Supplier", "total_spend")
     ranked = running_total(
         spend,
         order=[F.col("total_spend").desc(), F.col("Supplier").asc()],
@@ -40,16 +44,13 @@ def pareto(analysis: DataFrame) -> DataFrame:
         grand_total_col="_grand",
     )
     grand_total = F.col("_grand")
-    table = ranked.select(
+    return ranked.select(
         "Supplier",
         "total_spend",
         safe_divide(F.col("total_spend"), grand_total).alias("spend_share"),
         safe_divide(F.col("_running"), grand_total).alias("cum_share"),
         "position",
     )
-    # Written once to the shared folder: the cut, summary and curve each read
-    # it more than once (scalar subqueries), without recomputing the ranking.
-    return table.checkpoint(eager=True)
 
 
 def _n_80(table: DataFrame, threshold: float) -> F.Column:

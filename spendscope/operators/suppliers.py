@@ -7,6 +7,9 @@ reads the same statistics twice (the executive summaries) reuses the one
 shuffle.  Top-k selections compile to ``TakeOrderedAndProject``: each task
 keeps its own best k rows and only those reach the final merge.
 
+A caller running several of these reports on the same lines can compute
+``supplier_stats`` once, persist it and pass it as ``stats``.
+
 Ties: the reports break ties on the supplier (or category) name so results
 are deterministic; which of several tied groups is kept is otherwise open.
 """
@@ -43,41 +46,46 @@ def supplier_stats(analysis: DataFrame, key: str = SUPPLIER) -> DataFrame:
     )
 
 
+def _stats(analysis: DataFrame, stats: DataFrame | None) -> DataFrame:
+    """Precomputed ``supplier_stats`` when given (to share one aggregation), else computed."""
+    return stats if stats is not None else supplier_stats(analysis)
+
+
 def _top(df: DataFrame, metric: str, n: int, key: str = SUPPLIER) -> DataFrame:
     return df.orderBy(F.col(metric).desc_nulls_last(), F.col(key).asc()).limit(n)
 
 
-def top_spend(analysis: DataFrame, n: int = 10) -> DataFrame:
+def top_spend(analysis: DataFrame, n: int = 10, stats: DataFrame | None = None) -> DataFrame:
     """The n suppliers with the largest spend."""
-    stats = supplier_stats(analysis).select(SUPPLIER, "total_spend")
+    stats = _stats(analysis, stats).select(SUPPLIER, "total_spend")
     return _top(stats, "total_spend", n)
 
 
-def top_savings(analysis: DataFrame, n: int = 10) -> DataFrame:
+def top_savings(analysis: DataFrame, n: int = 10, stats: DataFrame | None = None) -> DataFrame:
     """The n suppliers with the largest negotiated savings (may be negative)."""
-    stats = supplier_stats(analysis).select(SUPPLIER, "total_savings")
+    stats = _stats(analysis, stats).select(SUPPLIER, "total_savings")
     return _top(stats, "total_savings", n)
 
 
-def top_lead_time(analysis: DataFrame, n: int = 10) -> DataFrame:
+def top_lead_time(analysis: DataFrame, n: int = 10, stats: DataFrame | None = None) -> DataFrame:
     """The n suppliers with the longest unrounded average lead time, as charted."""
-    stats = supplier_stats(analysis).select(SUPPLIER, F.col("avg_lead").alias("avg_lead_time"))
+    stats = _stats(analysis, stats).select(SUPPLIER, F.col("avg_lead").alias("avg_lead_time"))
     return _top(stats, "avg_lead_time", n)
 
 
-def worst_lead(analysis: DataFrame, n: int = 10) -> DataFrame:
+def worst_lead(analysis: DataFrame, n: int = 10, stats: DataFrame | None = None) -> DataFrame:
     """The n suppliers with the longest average lead time, rounded after the cut, with order counts."""
-    stats = supplier_stats(analysis).select(SUPPLIER, "avg_lead", "orders")
+    stats = _stats(analysis, stats).select(SUPPLIER, "avg_lead", "orders")
     top = _top(stats, "avg_lead", n)
     return top.select(SUPPLIER, F.round("avg_lead", 1).alias("avg_lead_time"), "orders")
 
 
-def investigation_table(analysis: DataFrame) -> DataFrame:
+def investigation_table(analysis: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Per supplier, the rounded figures of the dashboard's investigation table.
 
     Percentages are scaled before rounding; rounding is half away from zero.
     """
-    stats = supplier_stats(analysis)
+    stats = _stats(analysis, stats)
     return stats.select(
         SUPPLIER,
         F.round("avg_lead", 1).alias("avg_lead_time"),
@@ -88,20 +96,20 @@ def investigation_table(analysis: DataFrame) -> DataFrame:
     )
 
 
-def suppliers_to_investigate(analysis: DataFrame, n: int = 10) -> DataFrame:
+def suppliers_to_investigate(analysis: DataFrame, n: int = 10, stats: DataFrame | None = None) -> DataFrame:
     """The n suppliers with the highest rounded average lead time, ranked on the rounded value."""
-    return _top(investigation_table(analysis), "avg_lead_time", n)
+    return _top(investigation_table(analysis, stats), "avg_lead_time", n)
 
 
-def worst_supplier_insight(analysis: DataFrame) -> DataFrame:
+def worst_supplier_insight(analysis: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """The one supplier named as slowest: highest rounded lead time, with its order count."""
-    table = investigation_table(analysis).select(SUPPLIER, "avg_lead_time", "orders")
+    table = investigation_table(analysis, stats).select(SUPPLIER, "avg_lead_time", "orders")
     return _top(table, "avg_lead_time", 1)
 
 
-def supplier_metrics(analysis: DataFrame, min_orders: int = 5) -> DataFrame:
+def supplier_metrics(analysis: DataFrame, min_orders: int = 5, stats: DataFrame | None = None) -> DataFrame:
     """Suppliers with at least ``min_orders`` distinct orders: lead time and compliance rate."""
-    stats = supplier_stats(analysis)
+    stats = _stats(analysis, stats)
     return stats.filter(F.col("orders") >= min_orders).select(
         SUPPLIER,
         F.col("avg_lead").alias("avg_lead_time"),
@@ -126,9 +134,9 @@ def pearson(x: Column, y: Column) -> Column:
     return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
-def lead_compliance_corr(analysis: DataFrame, min_orders: int = 5) -> DataFrame:
+def lead_compliance_corr(analysis: DataFrame, min_orders: int = 5, stats: DataFrame | None = None) -> DataFrame:
     """Correlation across suppliers between average lead time and compliance rate."""
-    metrics = supplier_metrics(analysis, min_orders)
+    metrics = supplier_metrics(analysis, min_orders, stats)
     return metrics.agg(pearson(F.col("avg_lead_time"), F.col("compliance_rate")).alias("corr"))
 
 
@@ -150,9 +158,9 @@ def category_savings_rate(analysis: DataFrame) -> DataFrame:
     ).orderBy(F.col("savings_rate").desc_nulls_last(), F.col("Item_Category"))
 
 
-def supplier_scorecard(analysis: DataFrame) -> DataFrame:
+def supplier_scorecard(analysis: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Every supplier's orders, spend, savings, lead time, compliance and defect rate, by spend."""
-    stats = supplier_stats(analysis)
+    stats = _stats(analysis, stats)
     return stats.select(
         SUPPLIER,
         "orders",
@@ -164,9 +172,9 @@ def supplier_scorecard(analysis: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_spend").desc(), F.col(SUPPLIER))
 
 
-def worst_lead_min5(analysis: DataFrame, min_orders: int = 5) -> DataFrame:
+def worst_lead_min5(analysis: DataFrame, min_orders: int = 5, stats: DataFrame | None = None) -> DataFrame:
     """The slowest supplier among those with at least ``min_orders`` orders."""
-    stats = supplier_stats(analysis).filter(
+    stats = _stats(analysis, stats).filter(
         (F.col("orders") >= min_orders) & F.col("avg_lead").isNotNull()
     )
     return _top(stats.select(SUPPLIER, "avg_lead", "orders"), "avg_lead", 1)
@@ -182,29 +190,33 @@ def _finding(df: DataFrame, metric: str, subject: str, value: Column, order: str
     )
 
 
-def best_category(analysis: DataFrame) -> DataFrame:
-    """The category with the best savings rate, value in percent."""
-    rates = category_savings_rate(analysis)
+def best_category(analysis: DataFrame, rates: DataFrame | None = None) -> DataFrame:
+    """The category with the best savings rate, value in percent (``rates`` may be precomputed)."""
+    rates = category_savings_rate(analysis) if rates is None else rates
     return _finding(
         rates, "best_savings_rate_category", "Item_Category", pct(F.col("savings_rate")), "savings_rate"
     )
 
 
-def executive_summary(analysis: DataFrame, min_orders: int = 5) -> DataFrame:
+def executive_summary(
+    analysis: DataFrame, min_orders: int = 5, stats: DataFrame | None = None, rates: DataFrame | None = None
+) -> DataFrame:
     """Highest-spend supplier, slowest supplier with enough orders, best savings-rate category."""
-    stats = supplier_stats(analysis)
+    stats = _stats(analysis, stats)
     spend = _finding(stats, "highest_spend_supplier", SUPPLIER, F.col("total_spend"), "total_spend")
     eligible = stats.filter(F.col("orders") >= min_orders)
     lead = _finding(eligible, "worst_lead_supplier", SUPPLIER, F.col("avg_lead"), "avg_lead")
-    return spend.unionByName(lead).unionByName(best_category(analysis))
+    return spend.unionByName(lead).unionByName(best_category(analysis, rates))
 
 
-def executive_summary_scorecard(analysis: DataFrame) -> DataFrame:
+def executive_summary_scorecard(
+    analysis: DataFrame, stats: DataFrame | None = None, rates: DataFrame | None = None
+) -> DataFrame:
     """The same findings read off the scorecard: the slowest supplier on rounded lead time, no order minimum."""
-    card = supplier_scorecard(analysis)
+    card = supplier_scorecard(analysis, stats)
     spend = _finding(card, "highest_spend_supplier", SUPPLIER, F.col("total_spend"), "total_spend")
     lead = _finding(card, "worst_lead_supplier", SUPPLIER, F.col("avg_lead_time"), "avg_lead_time")
-    return spend.unionByName(lead).unionByName(best_category(analysis))
+    return spend.unionByName(lead).unionByName(best_category(analysis, rates))
 
 
 # Relative standard deviation of the approximate distinct order count.

@@ -8,9 +8,12 @@ whole table: data quality, supplier deep-dive, correlation, executive
 summaries, scorecard and Pareto analysis.
 
 Panels are returned together in one long table (section, subject, metric,
-value) so a single action materialises them all.  The filtered lines are
-persisted once and shared by every panel, as the dashboard shares its
-filtered frame between widgets.
+value) so a single action materialises them all.  The dashboard persists
+its filtered lines once and shares them between panels, as the dashboard
+shares its filtered frame between widgets.  The notebook run instead
+persists its small intermediate results (one row per supplier, one per
+category) and derives every supplier panel, the summaries and the Pareto
+analysis from them, so the lines are read three times in all.
 """
 
 from __future__ import annotations
@@ -77,9 +80,11 @@ def dashboard_refresh(
 
 def notebook_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ad-hoc analysis end to end over the whole processed table."""
-    features = procurement_features(read_procurement(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    features = procurement_features(read_procurement(spark, tables_dir))
     rows = delivered(features)
-    table = pareto.pareto(rows)
+    stats = suppliers.supplier_stats(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    rates = suppliers.category_savings_rate(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    table = pareto.pareto(rows, spend=stats)
 
     dq = quality.notebook_data_quality(features).select(
         F.lit("data_quality").alias("section"),
@@ -87,23 +92,23 @@ def notebook_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("measure").alias("metric"),
         "value",
     )
-    findings = suppliers.executive_summary(rows).select(
+    findings = suppliers.executive_summary(rows, stats=stats, rates=rates).select(
         F.lit("executive_summary").alias("section"), F.col("subject"), F.col("metric"), "value"
     )
-    card_findings = suppliers.executive_summary_scorecard(rows).select(
+    card_findings = suppliers.executive_summary_scorecard(rows, stats=stats, rates=rates).select(
         F.lit("executive_summary_scorecard").alias("section"), F.col("subject"), F.col("metric"), "value"
     )
     panels = [
         dq,
-        _long(suppliers.top_spend(rows), "top_spend", F.col("Supplier"), ["total_spend"]),
-        _long(suppliers.top_savings(rows), "top_savings", F.col("Supplier"), ["total_savings"]),
-        _long(suppliers.worst_lead(rows), "worst_lead", F.col("Supplier"), ["avg_lead_time", "orders"]),
-        _long(suppliers.lead_compliance_corr(rows), "correlation", None, ["corr"]),
-        _long(suppliers.category_savings_rate(rows), "category_savings_rate", F.col("Item_Category"),
+        _long(suppliers.top_spend(rows, stats=stats), "top_spend", F.col("Supplier"), ["total_spend"]),
+        _long(suppliers.top_savings(rows, stats=stats), "top_savings", F.col("Supplier"), ["total_savings"]),
+        _long(suppliers.worst_lead(rows, stats=stats), "worst_lead", F.col("Supplier"), ["avg_lead_time", "orders"]),
+        _long(suppliers.lead_compliance_corr(rows, stats=stats), "correlation", None, ["corr"]),
+        _long(rates, "category_savings_rate", F.col("Item_Category"),
               ["savings", "list_spend", "savings_rate"]),
         findings,
         card_findings,
-        _long(suppliers.supplier_scorecard(rows), "scorecard", F.col("Supplier"),
+        _long(suppliers.supplier_scorecard(rows, stats=stats), "scorecard", F.col("Supplier"),
               ["orders", "total_spend", "total_savings", "avg_lead_time", "compliance_rate", "defect_rate"]),
         _long(pareto.pareto_summary(table), "pareto_summary", None,
               ["n_total", "n_80", "pct_suppliers", "spend_80", "total_spend", "share_covered"]),
