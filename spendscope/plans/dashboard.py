@@ -52,6 +52,7 @@ def dashboard_refresh(
     raw = filters.raw_order_date_prefilter(read_procurement(spark, tables_dir), view)
     base = filters.base_filter(procurement_features(raw), view).persist(StorageLevel.MEMORY_AND_DISK)
     analysis = delivered(base) if view.delivered_only else base
+    stats = suppliers.supplier_stats(analysis).persist(StorageLevel.MEMORY_AND_DISK)
 
     exported = export_csv(analysis, export_dir or new_work_dir(spark, "dashboard-export"))
     export_panel = analysis.agg(F.count("*").alias("rows")).select(
@@ -61,11 +62,11 @@ def dashboard_refresh(
     panels = [
         _long(kpis.kpi_headline(base, view.delivered_only), "kpi", None,
               ["total_spend", "total_savings", "avg_lead_time", "compliance_pct", "delivered_pct", "defect_pct"]),
-        _long(suppliers.top_spend(analysis), "top_spend", F.col("Supplier"), ["total_spend"]),
-        _long(suppliers.top_lead_time(analysis), "top_lead_time", F.col("Supplier"), ["avg_lead_time"]),
+        _long(suppliers.top_spend(analysis, stats=stats), "top_spend", F.col("Supplier"), ["total_spend"]),
+        _long(suppliers.top_lead_time(analysis, stats=stats), "top_lead_time", F.col("Supplier"), ["avg_lead_time"]),
         _long(kpis.monthly_trend(analysis), "monthly_trend", F.col("month"), ["total_spend", "total_savings"]),
         _long(kpis.spend_by_category(analysis), "spend_by_category", F.col("Item_Category"), ["total_spend"]),
-        _long(suppliers.suppliers_to_investigate(analysis), "investigate", F.col("Supplier"),
+        _long(suppliers.suppliers_to_investigate(analysis, stats=stats), "investigate", F.col("Supplier"),
               ["avg_lead_time", "orders", "spend", "compliance_pct", "defect_pct"]),
         _long(export_panel, "export", None, ["rows", "written"]),
         _long(quality.dq_summary(base), "data_quality", None,
