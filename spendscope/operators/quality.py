@@ -54,19 +54,23 @@ def duplicate_rate_approx(procurement: DataFrame, rsd: float = DISTINCT_RSD) ->
 def duplicate_po_ids(procurement: DataFrame) -> DataFrame:
     """PO_IDs on two or more lines, with their line count and number of distinct whole rows.
 
-    Two aggregation levels: identical rows collapse first (with a count),
-    then per id; both levels combine partially inside each task.
+    Lines are first counted per PO_ID (combined inside each task, so only
+    one row per id and task is shuffled); only the rows of ids that repeat
+    are then shuffled whole to count their distinct rows.  The repeated ids
+    are joined back by broadcast when adaptive execution measures them under
+    the broadcast threshold, by a shuffle join otherwise.
     """
-    cols = procurement.columns
-    rows = (
-        procurement.filter(F.col("PO_ID").isNotNull())
-        .groupBy(*cols)
-        .agg(F.count("*").alias("copies"))
+    ids = procurement.filter(F.col("PO_ID").isNotNull())
+    repeated = ids.groupBy("PO_ID").agg(F.count("*").alias("occurrences")).filter(F.col("occurrences") >= 2)
+    rows = ids.join(repeated.select("PO_ID"), "PO_ID", "left_semi")
+    distinct_rows = rows.groupBy(*procurement.columns).count().groupBy("PO_ID").agg(
+        F.count("*").alias("distinct_lines")
     )
-    per_id = rows.groupBy("PO_ID").agg(
-        F.sum("copies").alias("occurrences"), F.count("*").alias("distinct_lines")
+    return (
+        repeated.join(distinct_rows, "PO_ID")
+        .select("PO_ID", "occurrences", "distinct_lines")
+        .orderBy(F.col("occurrences").desc(), "PO_ID")
     )
-    return per_id.filter(F.col("occurrences") >= 2).orderBy(F.col("occurrences").desc(), "PO_ID")
 
 
 def _null_count_columns(columns: list[str]) -> list[Column]:
