@@ -130,15 +130,18 @@ def load_prepared(
 
 
 def upsert_latest_po_state(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_merge: int = 1
 ) -> DataFrame:
-    """Merge the drops into one current row per PO_ID, one file at a time in load order.
-
-    The enriched lines are written once, partitioned by source file, so
-    each merge reads only its own drop; the merged table is written as a
-    new version after every drop, which also cuts the lineage.  A rerun
-    over the same state folder resumes from its newest complete version:
-    drops already merged are merged again harmlessly (latest wins).
+    """Merge the drops into one current row per PO_ID, in load order.
+
+    Each drop (``files_per_merge`` received files, one by default) is merged
+    into the table left by the previous ones.  Latest-wins merging is
+    associative, so merging a backlog several files at a time ends in the
+    same table.  The enriched lines are written once, partitioned by source
+    file, so each merge reads only its own drop.  The merged table is
+    written as a new version after every drop, which also cuts the lineage.
+    A rerun over the same state folder resumes from its newest complete
+    version: drops already merged are merged again harmlessly (latest wins).
     """
     work = state_dir or new_work_dir(spark, "po-state")
     lines, files = _inputs(spark, tables_dir)
@@ -153,13 +156,16 @@ def upsert_latest_po_state(
         .collect()
     )
     current_dir = f"{work}/current"
-    for drop in order:
-        batch = drops.filter(F.col("source_file") == drop["source_file"]).select(*PROCESSED_LINE_COLUMNS)
+    versions = processed.VersionWriter(spark, current_dir)
+    step = max(1, files_per_merge)
+    for start in range(0, len(order), step):
+        names = [row["source_file"] for row in order[start : start + step]]
+        batch = drops.filter(F.col("source_file").isin(names)).select(*PROCESSED_LINE_COLUMNS)
         if processed.latest_complete_version(spark, current_dir) is None:
             merged = latest_per_po(batch)
         else:
             merged = merge_latest(processed.read_latest(spark, current_dir), batch)
-        processed.write_version(merged.select(*PROCESSED_LINE_COLUMNS), current_dir)
+        versions.write(merged.select(*PROCESSED_LINE_COLUMNS))
     if processed.latest_complete_version(spark, current_dir) is None:
         return latest_per_po(drops.select(*PROCESSED_LINE_COLUMNS))
     return processed.read_latest(spark, current_dir)

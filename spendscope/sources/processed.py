@@ -66,3 +66,27 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no complete table under {table_dir}")
     return spark.read.parquet(path)
+
+
+class VersionWriter:
+    """Writes successive versions of one table and expires the ones it wrote itself.
+
+    Only versions written through this object in this run are ever removed,
+    and the newest ``keep`` of them always stay, so a reader that has just
+    picked the previous version can still finish.
+    """
+
+    def __init__(self, spark: SparkSession, table_dir: str, keep: int = 2):
+        self.spark = spark
+        self.table_dir = table_dir
+        self.keep = max(1, keep)
+        self.written: list[str] = []
+
+    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        path = write_version(df, self.table_dir, partition_by)
+        self.written.append(path)
+        while len(self.written) > self.keep:
+            old = self.written.pop(0)
+            fs, p = _fs(self.spark, old)
+            fs.delete(p, True)
+        return path

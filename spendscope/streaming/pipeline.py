@@ -88,8 +88,10 @@ def publish_versions(
 ) -> StreamingQuery:
     """Run a streaming aggregate in complete mode, writing each result as a new table version."""
 
+    versions = processed.VersionWriter(result.sparkSession, result_dir)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        processed.write_version(batch, result_dir)
+        versions.write(batch)
 
     writer = (
         result.writeStream.outputMode("complete")
@@ -171,13 +173,15 @@ def merge_latest_state(
     nothing, so the merge is idempotent.
     """
 
+    versions = processed.VersionWriter(enriched.sparkSession, state_dir)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = processed.latest_complete_version(batch.sparkSession, state_dir)
         if current is None:
             merged = latest_per_po(batch)
         else:
             merged = merge_latest(batch.sparkSession.read.parquet(current), batch)
-        processed.write_version(merged.select(*PROCESSED_LINE_COLUMNS), state_dir)
+        versions.write(merged.select(*PROCESSED_LINE_COLUMNS))
 
     writer = enriched.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     return _run(writer, available_now)

@@ -125,3 +125,20 @@ def test_tables_can_be_queried_with_sql(spark, sf0001):
     assert "procurement" in names
     n = spark.sql("SELECT count(*) AS n FROM procurement").first().n
     assert n == spark.read.parquet(os.path.join(sf0001, "procurement.parquet")).count()
+
+
+def test_version_writer_expires_only_its_own_old_versions(spark, scratch):
+    table = os.path.join(scratch, "versions")
+    foreign = processed.write_version(spark.range(1), table)
+    writer = processed.VersionWriter(spark, table, keep=2)
+    paths = [writer.write(spark.range(i + 2)) for i in range(4)]
+    left = sorted(p for p in os.listdir(table) if p.startswith("v-"))
+    assert [os.path.basename(p) for p in paths[-2:]] == left[-2:]
+    assert os.path.basename(foreign) in left and len(left) == 3
+    assert processed.read_latest(spark, table).count() == 5
+
+
+def test_upsert_in_larger_steps_gives_the_same_table(spark, sf0001, scratch):
+    one = loads.upsert_latest_po_state(spark, sf0001, os.path.join(scratch, "a"))
+    many = loads.upsert_latest_po_state(spark, sf0001, os.path.join(scratch, "b"), files_per_merge=5)
+    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
