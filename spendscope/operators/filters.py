@@ -73,11 +73,12 @@ def raw_order_date_prefilter(procurement: DataFrame, view: ViewFilter) -> DataFr
     predicate is still applied afterwards, so this only prunes.
     """
     cond = F.col("Order_Date").isNotNull()
+    # A DATE cast to TIMESTAMP_NTZ is its midnight, whatever the time zones.
     if view.start_date is not None:
-        cond = cond & (F.col("Order_Date") >= F.lit(dt.datetime.combine(view.start_date, dt.time())).cast("timestamp_ntz"))
+        cond = cond & (F.col("Order_Date") >= F.lit(view.start_date).cast("timestamp_ntz"))
     if view.end_date is not None:
-        after = dt.datetime.combine(view.end_date + dt.timedelta(days=1), dt.time())
-        cond = cond & (F.col("Order_Date") < F.lit(after).cast("timestamp_ntz"))
+        after = F.lit(view.end_date + dt.timedelta(days=1)).cast("timestamp_ntz")
+        cond = cond & (F.col("Order_Date") < after)
     return procurement.filter(cond)
 
 

@@ -94,3 +94,17 @@ def test_large_view_tables_are_broadcast_in_bounded_chunks(spark, monkeypatch):
     monkeypatch.setattr(views, "MAX_BROADCAST_VIEWS", 2)
     chunked = sorted(tuple(r) for r in views.saved_view_kpis(df, saved).collect())
     assert chunked == whole
+
+
+def test_raw_date_prefilter_ignores_time_zones(spark):
+    ts = [dt.datetime(2023, 1, 1, 0, 0), dt.datetime(2023, 1, 31, 23, 59), dt.datetime(2023, 2, 1), dt.datetime(2022, 12, 31, 23)]
+    df = spark.createDataFrame([(t,) for t in ts], "Order_Date timestamp_ntz")
+    view = filters.ViewFilter(start_date=dt.date(2023, 1, 1), end_date=dt.date(2023, 1, 31))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Pacific/Kiritimati", "America/Los_Angeles", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = sorted(r.Order_Date for r in filters.raw_order_date_prefilter(df, view).collect())
+            assert got == ts[:2], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
