@@ -7,7 +7,7 @@ cleaned of missing-value tokens and coerced to typed columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions import null_if_missing_token, parse_decimal, parse_iso_date
@@ -74,18 +74,19 @@ def unique_lines(lines: DataFrame) -> DataFrame:
 
     Lines read twice are exact copies, so keeping any one of them is exact.
     Only the keys are shuffled to find repeats (two narrow columns); lines
-    whose key occurs once pass through without moving, and only the few
-    repeated lines are shuffled and de-duplicated with a row_number.  The
+    whose key occurs once pass through without moving.  Repeated lines are
+    collapsed by an aggregation whose partial step keeps one copy per task,
+    so even a line copied very many times never gathers in one task.  The
     repeated-key set is joined back by broadcast when adaptive execution
-    measures it under the broadcast threshold, and by a shuffle join
-    otherwise.
+    measures it under the broadcast threshold, by a shuffle join otherwise.
     """
     repeated = lines.groupBy(*LINE_KEY).count().filter(F.col("count") > 1).select(*LINE_KEY)
     singles = lines.join(repeated, LINE_KEY, "left_anti")
     copies = lines.join(repeated, LINE_KEY, "left_semi")
-    w = Window.partitionBy(*LINE_KEY).orderBy(F.col("loaded_at"))
-    first_copy = copies.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
-    return singles.unionByName(first_copy)
+    others = [c for c in lines.columns if c not in LINE_KEY]
+    one_copy = copies.groupBy(*LINE_KEY).agg(F.max(F.struct(*others)).alias("_line"))
+    one_copy = one_copy.select(*[F.col(c) if c in LINE_KEY else F.col(f"_line.{c}").alias(c) for c in lines.columns])
+    return singles.unionByName(one_copy)
 
 
 def read_raw_lines(po_lines: DataFrame, po_files: DataFrame) -> DataFrame:

@@ -72,3 +72,59 @@ def running_total(
         (F.col("_off_rows") + F.col("_lrow")).cast("long").alias(position_col),
         *extra,
     )
+
+
+def rank_desc(df: DataFrame, group: str, values: dict[str, str]) -> DataFrame:
+    """SQL ``RANK() OVER (PARTITION BY group ORDER BY value DESC NULLS LAST)`` for several
+    value columns at once, computed without gathering a group in one task.
+
+    ``values`` maps each value column to the name of its rank column.  A
+    row's rank is 1 plus the number of rows of its group with a larger value;
+    rows with a NULL value share the rank after all non-NULL ones.  The counts
+    come from one row per distinct (value column, group, value), stacked for
+    all value columns: one running total of those counts in (column, group,
+    value descending) order, by ``running_total``, gives the rows before each
+    value; subtracting the rows before its group (the group's smallest such
+    figure) leaves the rows of the group above it.  A group holding many
+    rows or many tied values is split like any other range of the order.
+    NULL groups are a group of their own.
+    """
+    stacked = None
+    for i, value in enumerate(values):
+        part = (
+            df.filter(F.col(value).isNotNull())
+            .groupBy(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
+            .agg(F.count("*").alias("_cnt"))
+            .withColumn("_m", F.lit(i))
+        )
+        stacked = part if stacked is None else stacked.unionByName(part)
+    ordered = running_total(
+        stacked,
+        order=[F.col("_m").asc(), F.col("_g").asc_nulls_first(), F.col("_v").desc()],
+        value="_cnt",
+        total_col="_run",
+        position_col="_pos",
+    ).select("_m", "_g", "_v", "_cnt", (F.col("_run") - F.col("_cnt")).alias("_before"))
+    per_group = ordered.groupBy(F.col("_m").alias("_pm"), F.col("_g").alias("_pg")).agg(
+        F.min("_before").alias("_group_before"), F.sum("_cnt").alias("_group_values")
+    )
+    above = ordered.join(per_group, (F.col("_m") == F.col("_pm")) & F.col("_g").eqNullSafe(F.col("_pg"))).select(
+        "_m", "_g", "_v", (F.col("_before") - F.col("_group_before") + 1).cast("int").alias("_rank_value")
+    )
+    out = df
+    for i, (value, rank_col) in enumerate(values.items()):
+        hits = above.filter(F.col("_m") == i).select(
+            F.col("_g").alias(f"_g{i}"), F.col("_v").alias(f"_v{i}"), F.col("_rank_value").alias(f"_r{i}")
+        )
+        nulls = per_group.filter(F.col("_pm") == i).select(
+            F.col("_pg").alias(f"_ng{i}"), (F.col("_group_values") + 1).cast("int").alias(f"_n{i}")
+        )
+        cols = out.columns
+        joined = out.join(
+            hits,
+            F.col(group).eqNullSafe(F.col(f"_g{i}")) & (F.col(value).cast("double") == F.col(f"_v{i}")),
+            "left",
+        ).join(nulls, F.col(group).eqNullSafe(F.col(f"_ng{i}")), "left")
+        rank = F.when(F.col(value).isNotNull(), F.col(f"_r{i}")).otherwise(F.coalesce(F.col(f"_n{i}"), F.lit(1)))
+        out = joined.select(*cols, rank.alias(rank_col))
+    return out

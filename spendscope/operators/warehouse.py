@@ -7,10 +7,11 @@ average negative lead times in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions import pct, safe_divide
+from spendscope.operators.running import rank_desc
 
 # Relative error bound of the approximate median (1 / accuracy).
 MEDIAN_ACCURACY = 10_000
@@ -132,47 +133,17 @@ def supplier_month_totals(procurement: DataFrame) -> DataFrame:
     )
 
 
-def _rank_candidates(totals: DataFrame, metric: str, n: int) -> DataFrame:
-    """(month, Supplier) groups ranked within the top ``n`` of their month by ``metric``.
-
-    ``rank() <= n`` lets Spark keep only each task's own top ``n`` per month
-    (ties included) before the shuffle, so no month gathers all of its
-    suppliers in one task.
-    """
-    w = Window.partitionBy("month").orderBy(F.col(metric).desc_nulls_last())
-    return totals.withColumn("_r", F.rank().over(w)).filter(F.col("_r") <= n).select("month", "Supplier")
-
-
-def _rank_of(candidate: str, other: str) -> Column:
-    """Aggregate: SQL RANK (descending, NULLs last) of a candidate value among a month's groups."""
-    c, o = F.col(f"c.{candidate}"), F.col(f"t.{other}")
-    higher = F.when(c.isNull(), o.isNotNull()).otherwise(o > c)
-    return (F.count_if(higher) + 1).cast("int")
-
-
 def supplier_rank_monthly(procurement: DataFrame, n: int = 10) -> DataFrame:
     """Per order month, suppliers in the top ``n`` by spend or by savings, with both ranks.
 
     Ranks are SQL RANK (ties share a rank, so a month may list more than
-    ``n``); NULL values rank after all others.  Candidates are the per-month
-    top ``n`` of either ranking; each candidate's two ranks are then counted
-    exactly against every group of its month, a join of the few candidates
-    with the month's totals, so the work stays spread over all tasks.
+    ``n``); NULL values rank after all others.  Both ranks are computed by
+    ``rank_desc`` from per-(month, value) counts and a range-partitioned
+    running total, so no month's groups are sorted in one task and no
+    pairs of groups are formed, whatever the number of ties.
     """
     totals = supplier_month_totals(procurement)
-    keys = ["month", "Supplier"]
-    picked = _rank_candidates(totals, "spend", n).unionByName(_rank_candidates(totals, "savings", n)).distinct()
-    cand = totals.alias("t").join(
-        picked.alias("p"),
-        F.col("t.month").eqNullSafe(F.col("p.month")) & F.col("t.Supplier").eqNullSafe(F.col("p.Supplier")),
-        "left_semi",
-    )
-    ranked = (
-        cand.alias("c")
-        .join(totals.alias("t"), F.col("c.month").eqNullSafe(F.col("t.month")))
-        .groupBy(*[F.col(f"c.{k}").alias(k) for k in keys], F.col("c.spend").alias("spend"), F.col("c.savings").alias("savings"))
-        .agg(_rank_of("spend", "spend").alias("spend_rank"), _rank_of("savings", "savings").alias("savings_rank"))
-    )
-    return ranked.filter((F.col("spend_rank") <= n) | (F.col("savings_rank") <= n)).orderBy(
-        F.col("month").desc_nulls_last(), "spend_rank", "savings_rank", F.col("Supplier").asc_nulls_last()
-    )
+    ranked = rank_desc(totals, "month", {"spend": "spend_rank", "savings": "savings_rank"})
+    return ranked.filter((F.col("spend_rank") <= n) | (F.col("savings_rank") <= n)).select(
+        "month", "Supplier", "spend", "savings", "spend_rank", "savings_rank"
+    ).orderBy(F.col("month").desc_nulls_last(), "spend_rank", "savings_rank", F.col("Supplier").asc_nulls_last())

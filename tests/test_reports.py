@@ -158,3 +158,27 @@ def test_delivered_rate_uses_base_rows_not_analysis_rows(spark):
     k = kpis.kpi_headline(frame(spark, rows + [tuple(no_date), tuple(pending)])).first()
     assert k.delivered_pct == pytest.approx(75.0)
     assert k.total_spend == pytest.approx(2.0)
+
+
+def test_rank_desc_matches_sql_rank(spark):
+    from pyspark.sql import Window
+
+    from spendscope.operators.running import rank_desc
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(400):
+        g = rng.choice([None, "m1", "m2", "m3"])
+        v = rng.choice([None, 0.0, 1.0, 2.5, float(rng.randint(0, 40))])
+        rows.append((i, g, v))
+    rows += [(1000 + i, "m4", 7.0) for i in range(60)]  # one value shared by a whole group
+    df = spark.createDataFrame(rows, "id int, g string, v double").withColumn("w", -F.col("v")).repartition(7)
+    got = {r.id: (r.r, r.q) for r in rank_desc(df, "g", {"v": "r", "w": "q"}).collect()}
+    by_g = Window.partitionBy("g")
+    want_df = df.select(
+        "id",
+        F.rank().over(by_g.orderBy(F.col("v").desc_nulls_last())).alias("r"),
+        F.rank().over(by_g.orderBy(F.col("w").desc_nulls_last())).alias("q"),
+    )
+    want = {r.id: (r.r, r.q) for r in want_df.collect()}
+    assert got == want
