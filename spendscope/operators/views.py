@@ -215,32 +215,57 @@ def saved_view_monthly_trend(features: DataFrame, views: DataFrame) -> DataFrame
 def saved_view_data_quality(features: DataFrame, views: DataFrame, columns: list[str] = PROCESSED_COLUMNS) -> DataFrame:
     """Dashboard data-quality figures of every view's filter context.
 
-    Lines are pre-aggregated per filter columns and PO_ID (null cells, rows
-    with a null), so the distinct id count per view stays exact.
+    Row, null-cell and missing-row counts come from lines pre-aggregated on
+    the filter columns.  A view's repeated PO_IDs are its rows minus its
+    distinct ids (NULL counting as one id); only ids that occur on two or
+    more lines anywhere can repeat inside a view, so only their lines are
+    carried at PO_ID level through the join with the views.
     """
     null_cells = F.lit(0)
     any_null = F.lit(False)
     for c in columns:
         null_cells = null_cells + F.col(c).isNull().cast("int")
         any_null = any_null | F.col(c).isNull()
-    grouped = (
-        default_context(features)
-        .groupBy(*FILTER_DIMS, "PO_ID")
+    context = default_context(features)
+    grouped = context.groupBy(*FILTER_DIMS).agg(
+        F.count("*").alias("rows"),
+        F.sum(null_cells).alias("null_cells"),
+        F.count_if(any_null).alias("rows_with_null"),
+        F.count_if(F.col("PO_ID").isNull()).alias("null_ids"),
+    )
+    per_view = (
+        match_views(grouped, views)
+        .groupBy("view_id")
         .agg(
-            F.count("*").alias("rows"),
-            F.sum(null_cells).alias("null_cells"),
-            F.count_if(any_null).alias("rows_with_null"),
+            F.sum("rows").alias("rows"),
+            F.sum("null_cells").alias("null_cells"),
+            F.sum("rows_with_null").alias("rows_with_null"),
+            F.sum("null_ids").alias("null_ids"),
         )
     )
-    matched = match_views(grouped, views)
-    per_view = matched.groupBy("view_id").agg(
-        F.sum("rows").alias("rows"),
-        F.sum("null_cells").alias("null_cells"),
-        F.sum("rows_with_null").alias("rows_with_null"),
-        (F.count_distinct("PO_ID") + F.max(F.col("PO_ID").isNull().cast("long"))).alias("ids"),
+    repeated_ids = (
+        context.filter(F.col("PO_ID").isNotNull())
+        .groupBy("PO_ID")
+        .count()
+        .filter(F.col("count") > 1)
+        .select("PO_ID")
     )
-    all_views = views.select("view_id").join(per_view, "view_id", "left")
+    repeated_lines = (
+        context.join(repeated_ids, "PO_ID", "left_semi")
+        .groupBy(*FILTER_DIMS, "PO_ID")
+        .agg(F.count("*").alias("rows"))
+    )
+    repeats = (
+        match_views(repeated_lines, views)
+        .groupBy("view_id", "PO_ID")
+        .agg(F.sum("rows").alias("rows"))
+        .groupBy("view_id")
+        .agg(F.sum(F.col("rows") - 1).alias("id_repeats"))
+    )
+    all_views = views.select("view_id").join(per_view, "view_id", "left").join(repeats, "view_id", "left")
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
+    null_repeats = F.greatest(F.coalesce(F.col("null_ids"), F.lit(0)) - 1, F.lit(0))
+    repeated = F.coalesce(F.col("id_repeats"), F.lit(0)) + null_repeats
 
     def pct0(num: Column, den: Column) -> Column:
         return F.coalesce(safe_divide(num.cast("double"), den.cast("double")) * 100.0, F.lit(0.0))
@@ -249,7 +274,7 @@ def saved_view_data_quality(features: DataFrame, views: DataFrame, columns: list
         "view_id",
         rows.alias("total_rows"),
         pct0(F.col("null_cells"), rows * len(columns)).alias("missing_pct_avg"),
-        pct0(rows - F.col("ids"), rows).alias("duplicate_pct"),
+        pct0(repeated, rows).alias("duplicate_pct"),
         pct0(F.col("rows_with_null"), rows).alias("rows_with_missing_pct"),
     ).orderBy("view_id")
 

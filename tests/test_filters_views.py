@@ -108,3 +108,25 @@ def test_raw_date_prefilter_ignores_time_zones(spark):
             assert got == ts[:2], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_view_quality_equals_single_selection_quality(spark):
+    from spendscope.operators import quality
+
+    rows = list(LINES) + [
+        _line("1", "Acme", "Tools", "Delivered", 12, 1),  # same id as line 1, same view
+        _line("3", "Bolt", "Tools", "Delivered", 13, 1),  # same id as line 3, another supplier
+        _line(None, "Acme", "Tools", "Delivered", 14, 1),
+        _line(None, "Acme", "Tools", "Pending", 15, None),
+        _line(None, "Bolt", "Tools", "Delivered", 16, 1),
+    ]
+    df = spark.createDataFrame(rows, SCHEMA)
+    saved = spark.createDataFrame(SAVED, VIEWS)
+    got = {r.view_id: r for r in views.saved_view_data_quality(df, saved).collect()}
+    for row in SAVED:
+        view = views.view_filter(saved, row[0])
+        want = quality.dq_summary(filters.base_filter(df, view)).first()
+        g = got[row[0]]
+        assert g.total_rows == want.total_rows
+        for m in ("missing_pct_avg", "duplicate_pct", "rows_with_missing_pct"):
+            assert abs(g[m] - want[m]) < 1e-9, (row[0], m)
