@@ -16,6 +16,11 @@ Progress lives in the checkpoint folder, so a stopped job resumes where it
 left off without losing or repeating lines.  Late lines (old order dates)
 are ordinary input: no watermark ever drops a line for being late.
 
+The manifest is joined as a static DataFrame; its files are listed when a
+query starts.  Jobs started per arrival (``available_now=True``, the
+default) therefore always see the files received so far; a continuously
+running query must be restarted to see manifest rows added later.
+
 Line de-duplication keeps every (source_file, line_no) key it has seen.
 With ``dedup_within`` set (e.g. ``"7 days"``) the keys are kept only for
 that long in load time, bounding the state; a copy of a line that arrives
