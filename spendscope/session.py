@@ -19,7 +19,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "spendscope", **conf: str) -> SparkSession:
-    """A session with the settings these jobs are tuned for (AQE on, UTC, no UI)."""
+    """A session with the settings these jobs are tuned for.
+
+    AQE with skew-join handling, UTC session time, no web UI, checkpoint
+    files removed once no longer referenced, RocksDB streaming state.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -28,6 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "spendscope", **conf
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
