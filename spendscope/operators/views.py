@@ -163,19 +163,14 @@ def saved_view_kpis(features: DataFrame, views: DataFrame) -> DataFrame:
     ).orderBy("view_id")
 
 
-def _top_per_view(df: DataFrame, metric: str, value: Column, n: int) -> DataFrame:
-    """The n best suppliers of every view by ``value`` (descending, NULLs last).
+def saved_view_top_suppliers(features: DataFrame, views: DataFrame, n: int = 10) -> DataFrame:
+    """Per view, its n suppliers with the largest spend and with the longest average lead time.
 
-    ``row_number() <= n`` lets Spark insert a partial per-view limit before
-    the shuffle, so a view never gathers all of its suppliers in one task.
+    Both rankings come from one per-(view, supplier) aggregation, stacked
+    as (view, metric) rows; ``row_number() <= n`` per (view, metric) lets
+    Spark keep each task's own best n before the shuffle, so a view never
+    gathers all of its suppliers in one task.
     """
-    w = Window.partitionBy("view_id").orderBy(value.desc_nulls_last(), F.col("Supplier"))
-    ranked = df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
-    return ranked.select("view_id", F.lit(metric).alias("metric"), "Supplier", value.alias("value"))
-
-
-def saved_view_top_suppliers(features: DataFrame, views: DataFrame, n: int = 10) -> DataFrame:
-    """Per view, its n suppliers with the largest spend and with the longest average lead time."""
     per_supplier = (
         _matched_stats(features, views)
         .groupBy("view_id", "Supplier")
@@ -186,16 +181,22 @@ def saved_view_top_suppliers(features: DataFrame, views: DataFrame, n: int = 10)
             F.sum("lead_n").alias("lead_n"),
         )
         .filter(F.col("n") > 0)
-        .select(
-            "view_id",
-            "Supplier",
-            F.coalesce(F.col("spend"), F.lit(0.0)).alias("spend"),
-            safe_divide(F.col("lead_sum"), F.col("lead_n").cast("double")).alias("lead_time"),
-        )
     )
-    spend = _top_per_view(per_supplier, "spend", F.col("spend"), n)
-    lead = _top_per_view(per_supplier, "lead_time", F.col("lead_time"), n)
-    return spend.unionByName(lead).orderBy("view_id", "metric", F.col("value").desc_nulls_last(), "Supplier")
+    spend = F.coalesce(F.col("spend"), F.lit(0.0))
+    lead = safe_divide(F.col("lead_sum"), F.col("lead_n").cast("double"))
+    stacked = per_supplier.select(
+        "view_id",
+        "Supplier",
+        F.explode(
+            F.array(
+                F.struct(F.lit("spend").alias("metric"), spend.alias("value")),
+                F.struct(F.lit("lead_time").alias("metric"), lead.alias("value")),
+            )
+        ).alias("m"),
+    ).select("view_id", "m.metric", "Supplier", "m.value")
+    w = Window.partitionBy("view_id", "metric").orderBy(F.col("value").desc_nulls_last(), F.col("Supplier"))
+    top = stacked.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
+    return top.orderBy("view_id", "metric", F.col("value").desc_nulls_last(), "Supplier")
 
 
 def saved_view_monthly_trend(features: DataFrame, views: DataFrame) -> DataFrame:
