@@ -31,7 +31,10 @@ def validate_file_headers(po_files: DataFrame) -> DataFrame:
     Returns ``file_name, missing_columns, accepted``; a row-wise projection.
     """
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
-    missing = F.filter(required, lambda name: ~F.array_contains(F.col("header"), name))
+    # array_contains is NULL (not false) for a header holding a NULL entry.
+    missing = F.filter(
+        required, lambda name: ~F.coalesce(F.array_contains(F.col("header"), name), F.lit(False))
+    )
     return po_files.select(
         "file_name",
         missing.alias("missing_columns"),

@@ -142,3 +142,23 @@ def test_upsert_in_larger_steps_gives_the_same_table(spark, sf0001, scratch):
     one = loads.upsert_latest_po_state(spark, sf0001, os.path.join(scratch, "a"))
     many = loads.upsert_latest_po_state(spark, sf0001, os.path.join(scratch, "b"), files_per_merge=5)
     assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
+
+
+def test_header_check_is_exact_and_null_safe(spark):
+    from spendscope.operators.ingest import validate_file_headers
+
+    full = ["PO_ID", "Supplier", "Order_Date", "Delivery_Date", "Item_Category", "Order_Status", "Quantity",
+            "Unit_Price", "Negotiated_Price", "Defective_Units", "Compliance"]
+    rows = [
+        ("ok.csv", full + ["Currency"]),
+        ("reordered.csv", list(reversed(full))),
+        ("lower.csv", ["po_id"] + full[1:]),
+        ("spaced.csv", full[:1] + [" Supplier"] + full[2:]),
+        ("null_entry.csv", full[:-1] + [None]),
+    ]
+    df = spark.createDataFrame(rows, "file_name string, header array<string>")
+    got = {r.file_name: (list(r.missing_columns), r.accepted) for r in validate_file_headers(df).collect()}
+    assert got["ok.csv"] == ([], True) and got["reordered.csv"] == ([], True)
+    assert got["lower.csv"] == (["PO_ID"], False)
+    assert got["spaced.csv"] == (["Supplier"], False)
+    assert got["null_entry.csv"] == (["Compliance"], False)
