@@ -146,9 +146,10 @@ def upsert_latest_po_state(
     work = state_dir or new_work_dir(spark, "po-state")
     lines, files = _inputs(spark, tables_dir)
     staged = f"{work}/drops"
+    enriched = ingest.build_features(lines, files)
     if processed.latest_complete_version(spark, staged) is None:
-        processed.write_version(ingest.build_features(lines, files), staged, partition_by=["source_file"])
-    drops = processed.read_latest(spark, staged)
+        processed.write_version(enriched, staged, partition_by=["source_file"])
+    drops = processed.read_latest(spark, staged, schema=enriched.schema)
     order = (
         drops.select("source_file", "loaded_at")
         .distinct()

@@ -15,6 +15,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "v-"
 _SUCCESS = "_SUCCESS"
@@ -60,12 +61,17 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     return path
 
 
-def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest complete version of a processed table."""
+def read_latest(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
+    """The newest complete version of a processed table.
+
+    Pass ``schema`` for tables written with ``partition_by``, so partition
+    values keep their type instead of being inferred from folder names.
+    """
     path = latest_complete_version(spark, table_dir)
     if path is None:
         raise FileNotFoundError(f"no complete table under {table_dir}")
-    return spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 class VersionWriter:
