@@ -29,7 +29,7 @@ JOBS = {
                 "pareto_summary", "pareto_curve", "spend_savings_monthly", "lead_time_sql", "lead_time_median_approx",
                 "compliance_defects", "supplier_rank_monthly", "dq_summary_sql", "duplicate_po_ids",
                 "duplicate_rate_approx", "saved_view_kpis", "saved_view_top_suppliers", "saved_view_monthly_trend",
-                "saved_view_data_quality",
+                "saved_view_data_quality", "saved_view_scorecard",
             ],
         ),
         (

@@ -93,10 +93,11 @@ def _stat_aggs(scope: Column, prefix: str) -> list[Column]:
         F.count_if(scope & F.col("Is_Compliant")).alias(f"{prefix}compliant"),
         F.sum(w("Defect_Rate")).alias(f"{prefix}defect_sum"),
         F.count(w("Defect_Rate")).alias(f"{prefix}defect_n"),
+        F.count(w("PO_ID")).alias(f"{prefix}id_n"),
     ]
 
 
-_STATS = ["n", "spend", "savings", "lead_sum", "lead_n", "compliant", "defect_sum", "defect_n"]
+_STATS = ["n", "spend", "savings", "lead_sum", "lead_n", "compliant", "defect_sum", "defect_n", "id_n"]
 
 
 def _group_stats(features: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
@@ -199,6 +200,56 @@ def saved_view_top_suppliers(features: DataFrame, views: DataFrame, n: int = 10)
     return top.orderBy("view_id", "metric", F.col("value").desc_nulls_last(), "Supplier")
 
 
+def saved_view_scorecard(features: DataFrame, views: DataFrame) -> DataFrame:
+    """Per view and supplier of its analysis set: orders, spend, savings, lead time, compliance, defects.
+
+    The supplier scorecard of every view in one run, rounded as the
+    scorecard is.  Additive figures come from the pre-aggregated groups.
+    Distinct orders are the lines with an id minus the repeats of ids inside
+    the (view, supplier); only ids on two or more lines anywhere can repeat,
+    so only their lines are carried at id level through the join with the views.
+    """
+    per_supplier = (
+        _matched_stats(features, views)
+        .groupBy("view_id", "Supplier")
+        .agg(*[F.sum(c).alias(c) for c in _STATS])
+        .filter(F.col("n") > 0)
+    )
+    context = default_context(features)
+    repeated_ids = (
+        context.filter(F.col("PO_ID").isNotNull()).groupBy("PO_ID").count().filter(F.col("count") > 1).select("PO_ID")
+    )
+    repeated_lines = (
+        context.join(repeated_ids, "PO_ID", "left_semi")
+        .groupBy(*FILTER_DIMS, "PO_ID")
+        .agg(F.count("*").alias("all_n"), F.count_if(is_delivered_row()).alias("dlv_n"))
+    )
+    repeats = (
+        match_views(repeated_lines, views)
+        .select("view_id", "Supplier", "PO_ID", _analysis_stat("n").alias("n"))
+        .groupBy("view_id", "Supplier", "PO_ID")
+        .agg(F.sum("n").alias("n"))
+        .filter(F.col("n") > 1)
+        .groupBy("view_id", "Supplier")
+        .agg(F.sum(F.col("n") - 1).alias("id_repeats"))
+    )
+    card = per_supplier.join(repeats, ["view_id", "Supplier"], "left")
+
+    def mean(total: str, count: str) -> Column:
+        return safe_divide(F.col(total), F.col(count).cast("double"))
+
+    return card.select(
+        "view_id",
+        "Supplier",
+        (F.col("id_n") - F.coalesce(F.col("id_repeats"), F.lit(0))).cast("long").alias("orders"),
+        F.coalesce(F.col("spend"), F.lit(0.0)).alias("total_spend"),
+        F.coalesce(F.col("savings"), F.lit(0.0)).alias("total_savings"),
+        F.round(mean("lead_sum", "lead_n"), 1).alias("avg_lead_time"),
+        F.round(mean("compliant", "n") * 100.0, 1).alias("compliance_rate"),
+        F.round(mean("defect_sum", "defect_n") * 100.0, 2).alias("defect_rate"),
+    ).orderBy("view_id", F.col("total_spend").desc(), "Supplier")
+
+
 def saved_view_monthly_trend(features: DataFrame, views: DataFrame) -> DataFrame:
     """Per view and order month, spend and savings of its analysis set."""
     return (

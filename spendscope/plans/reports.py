@@ -252,6 +252,10 @@ def saved_view_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.saved_view_monthly_trend(features(spark, tables_dir), read_saved_views(spark, tables_dir))
 
 
+def saved_view_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.saved_view_scorecard(features(spark, tables_dir), read_saved_views(spark, tables_dir))
+
+
 def saved_view_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.saved_view_data_quality(features(spark, tables_dir), read_saved_views(spark, tables_dir))
 

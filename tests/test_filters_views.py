@@ -130,3 +130,28 @@ def test_view_quality_equals_single_selection_quality(spark):
         assert g.total_rows == want.total_rows
         for m in ("missing_pct_avg", "duplicate_pct", "rows_with_missing_pct"):
             assert abs(g[m] - want[m]) < 1e-9, (row[0], m)
+
+
+def test_view_scorecard_equals_single_selection_scorecard(spark):
+    from spendscope.operators import suppliers
+
+    rows = list(LINES) + [
+        _line("1", "Acme", "Tools", "Delivered", 12, 1),
+        _line("1", "Acme", "Tools", "Delivered", 13, 2),
+        _line("3", "Bolt", "Tools", "Delivered", 13, 1),
+        _line(None, "Acme", "Tools", "Delivered", 14, 1),
+    ]
+    df = spark.createDataFrame(rows, SCHEMA)
+    saved = spark.createDataFrame(SAVED, VIEWS)
+    got = {(r.view_id, r.Supplier): r for r in views.saved_view_scorecard(df, saved).collect()}
+    want = {}
+    for row in SAVED:
+        view = views.view_filter(saved, row[0])
+        for r in suppliers.supplier_scorecard(filters.analysis_set(df, view)).collect():
+            want[(row[0], r.Supplier)] = r
+    assert set(got) == set(want)
+    for key, w in want.items():
+        g = got[key]
+        assert g.orders == w.orders, key
+        for m in ("total_spend", "total_savings", "avg_lead_time", "compliance_rate", "defect_rate"):
+            assert (g[m] is None and w[m] is None) or abs(g[m] - w[m]) < 1e-9, (key, m)
