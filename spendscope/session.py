@@ -65,7 +65,6 @@ def shared_dir(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors"
             )
         configured = tempfile.mkdtemp(prefix="spendscope-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

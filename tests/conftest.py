@@ -24,7 +24,6 @@ def spark():
         app_name="spendscope-tests",
         **{
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="spendscope-tests-"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
