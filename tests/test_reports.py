@@ -182,3 +182,19 @@ def test_rank_desc_matches_sql_rank(spark):
     )
     want = {r.id: (r.r, r.q) for r in want_df.collect()}
     assert got == want
+
+
+def test_rank_desc_on_empty_and_all_null_input(spark):
+    from spendscope.operators.running import rank_desc
+
+    empty = spark.createDataFrame([], "id int, g string, v double")
+    assert rank_desc(empty, "g", {"v": "r"}).count() == 0
+    nulls = spark.createDataFrame([(1, "a", None), (2, "a", None), (3, None, None)], "id int, g string, v double")
+    got = {r.id: r.r for r in rank_desc(nulls, "g", {"v": "r"}).collect()}
+    assert got == {1: 1, 2: 1, 3: 1}
+
+
+def test_monthly_ranks_of_an_empty_table(spark):
+    schema = ("PO_ID string, Supplier string, Order_Date timestamp_ntz, Item_Category string, "
+              "Quantity double, Unit_Price double, Negotiated_Price double")
+    assert warehouse.supplier_rank_monthly(spark.createDataFrame([], schema)).count() == 0
