@@ -198,3 +198,14 @@ def test_monthly_ranks_of_an_empty_table(spark):
     schema = ("PO_ID string, Supplier string, Order_Date timestamp_ntz, Item_Category string, "
               "Quantity double, Unit_Price double, Negotiated_Price double")
     assert warehouse.supplier_rank_monthly(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_rounded_and_unrounded_lead_time_rankings(spark):
+    # B averages 10.04 days and A 10.01: equal once rounded to one decimal.
+    rows = [line(f"a{i}", "A", 1.0, lead=10) for i in range(99)] + [line("a99", "A", 1.0, lead=11)]
+    rows += [line(f"b{i}", "B", 1.0, lead=10) for i in range(24)] + [line("b24", "B", 1.0, lead=11)]
+    df = frame(spark, rows)
+    inv = suppliers.suppliers_to_investigate(df, n=1).collect()
+    assert [(r.Supplier, r.avg_lead_time) for r in inv] == [("A", 10.0)]  # tie on 10.0, name decides
+    worst = suppliers.worst_lead(df, n=1).collect()
+    assert [(r.Supplier, r.avg_lead_time) for r in worst] == [("B", 10.0)]  # ranked before rounding
