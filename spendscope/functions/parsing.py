@@ -19,8 +19,8 @@ _ISO_DATE = r"^(000[1-9]|00[1-9][0-9]|0[1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-
 # point (or a leading point), optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Infinity spelled inf / infinity in any case, with an optional sign.
-_INFINITY = r"^[+-]?([iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])$"
+# Infinity spelled inf / infinity (compared lower-cased), with an optional sign.
+_INFINITY = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
 
 
 def null_if_missing_token(c: Column | str) -> Column:
@@ -50,6 +50,6 @@ def parse_decimal(c: Column | str) -> Column:
     inf = F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
     return (
         F.when(t.rlike(_DECIMAL), t.try_cast("double"))
-        .when(t.rlike(_INFINITY), inf)
+        .when(F.lower(t).isin(_INFINITY), inf)
         .otherwise(F.lit(None).cast("double"))
     )
