@@ -73,7 +73,8 @@ def duplicate_po_ids(procurement: DataFrame) -> DataFrame:
     )
 
 
-def _null_count_columns(columns: list[str]) -> list[Column]:
+def null_count_columns(columns: list[str] = PROCESSED_COLUMNS) -> list[Column]:
+    """Aggregate expressions: NULL count of each column (named ``<column>__nulls``)."""
     return [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls") for c in columns]
 
 
@@ -95,21 +96,26 @@ def _pct_or_zero(count: Column, total: Column) -> Column:
     return F.coalesce(_rate(count, total) * 100.0, F.lit(0.0))
 
 
-def dq_summary(base: DataFrame, columns: list[str] = PROCESSED_COLUMNS) -> DataFrame:
-    """Dashboard data-quality figures of a filter context (all 0 when it is empty)."""
+def dq_summary_columns(columns: list[str] = PROCESSED_COLUMNS) -> list[Column]:
+    """Aggregate expressions of the dashboard data-quality figures (all 0 on empty input)."""
     total = F.count("*")
-    return base.agg(
+    return [
         total.alias("total_rows"),
         _pct_or_zero(F.sum(_null_cells(columns)), total * len(columns)).alias("missing_pct_avg"),
         _pct_or_zero(total - distinct_with_null(F.col("PO_ID")), total).alias("duplicate_pct"),
         _pct_or_zero(F.count_if(_any_null(columns)), total).alias("rows_with_missing_pct"),
-    )
+    ]
 
 
-def _unpivot_null_pct(one_row: DataFrame, columns: list[str]) -> DataFrame:
+def dq_summary(base: DataFrame, columns: list[str] = PROCESSED_COLUMNS) -> DataFrame:
+    """Dashboard data-quality figures of a filter context (all 0 when it is empty)."""
+    return base.agg(*dq_summary_columns(columns))
+
+
+def _unpivot_null_pct(one_row: DataFrame, columns: list[str], rows_col: str = "rows") -> DataFrame:
     """Long form (column_name, missing_pct rounded to 2) of a one-row null-count result."""
     stacked = one_row.select(
-        "rows",
+        F.col(rows_col).alias("rows"),
         F.explode(
             F.array(
                 *[
@@ -125,11 +131,19 @@ def _unpivot_null_pct(one_row: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def missing_from_counts(
+    one_row: DataFrame, columns: list[str] = PROCESSED_COLUMNS, rows_col: str = "rows"
+) -> DataFrame:
+    """Long-form missing percentages (above 0.00 after rounding) from a one-row result holding
+    the row count ``rows_col`` and the ``null_count_columns``."""
+    long = _unpivot_null_pct(one_row, columns, rows_col)
+    return long.filter(F.col("missing_pct") > 0).orderBy(F.col("missing_pct").desc(), "column_name")
+
+
 def missing_by_column(base: DataFrame, columns: list[str] = PROCESSED_COLUMNS) -> DataFrame:
     """Missing percent per column, only columns above 0.00 after rounding, largest first."""
-    one = base.agg(F.count("*").alias("rows"), *_null_count_columns(columns))
-    long = _unpivot_null_pct(one, columns)
-    return long.filter(F.col("missing_pct") > 0).orderBy(F.col("missing_pct").desc(), "column_name")
+    one = base.agg(F.count("*").alias("rows"), *null_count_columns(columns))
+    return missing_from_counts(one, columns)
 
 
 def row_count(features: DataFrame) -> DataFrame:
@@ -144,7 +158,7 @@ def notebook_data_quality(features: DataFrame, columns: list[str] = PROCESSED_CO
     total = F.count("*")
     one = features.agg(
         total.alias("rows"),
-        *_null_count_columns(columns),
+        *null_count_columns(columns),
         F.count_if(_any_null(columns)).alias("any_missing"),
         (total - distinct_with_null(F.col("PO_ID"))).alias("repeated_ids"),
     )

@@ -59,8 +59,12 @@ def dashboard_refresh(
         F.col("rows"), F.lit(1.0 if exported else 0.0).alias("written")
     )
 
+    # KPIs, data-quality figures and per-column NULL counts in one pass.
+    in_analysis = kpis.is_delivered_row() if view.delivered_only else F.lit(True)
+    figures = base.agg(*kpis.kpi_columns(in_analysis), *quality.dq_summary_columns(), *quality.null_count_columns())
+
     panels = [
-        _long(kpis.kpi_headline(base, view.delivered_only), "kpi", None,
+        _long(figures, "kpi", None,
               ["total_spend", "total_savings", "avg_lead_time", "compliance_pct", "delivered_pct", "defect_pct"]),
         _long(suppliers.top_spend(analysis, stats=stats), "top_spend", F.col("Supplier"), ["total_spend"]),
         _long(suppliers.top_lead_time(analysis, stats=stats), "top_lead_time", F.col("Supplier"), ["avg_lead_time"]),
@@ -69,9 +73,9 @@ def dashboard_refresh(
         _long(suppliers.suppliers_to_investigate(analysis, stats=stats), "investigate", F.col("Supplier"),
               ["avg_lead_time", "orders", "spend", "compliance_pct", "defect_pct"]),
         _long(export_panel, "export", None, ["rows", "written"]),
-        _long(quality.dq_summary(base), "data_quality", None,
+        _long(figures, "data_quality", None,
               ["total_rows", "missing_pct_avg", "duplicate_pct", "rows_with_missing_pct"]),
-        _long(quality.missing_by_column(base), "missing_by_column", F.col("column_name"), ["missing_pct"]),
+        _long(quality.missing_from_counts(figures, rows_col="total_rows"), "missing_by_column", F.col("column_name"), ["missing_pct"]),
     ]
     out = panels[0]
     for p in panels[1:]:
