@@ -100,16 +100,15 @@ def _stat_aggs(scope: Column, prefix: str) -> list[Column]:
 _STATS = ["n", "spend", "savings", "lead_sum", "lead_n", "compliant", "defect_sum", "defect_n", "id_n"]
 
 
-def _group_stats(features: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+def _group_stats(features: DataFrame) -> DataFrame:
     """Pre-aggregate lines of the default context on the filter columns.
 
     ``all_*`` statistics cover every line of a group, ``dlv_*`` only its
     delivered lines; ``base_n`` and ``flag_n`` feed the delivered rate.
     """
-    keys = FILTER_DIMS + (extra_keys or [])
     return (
         default_context(features)
-        .groupBy(*keys)
+        .groupBy(*FILTER_DIMS)
         .agg(
             F.count("*").alias("base_n"),
             F.count_if(F.col("Is_Delivered")).alias("flag_n"),
@@ -124,12 +123,12 @@ def _analysis_stat(name: str) -> Column:
     return F.when(F.col("delivered_only"), F.col(f"dlv_{name}")).otherwise(F.col(f"all_{name}"))
 
 
-def _matched_stats(features: DataFrame, views: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
-    matched = match_views(_group_stats(features, extra_keys), views)
+def _matched_stats(features: DataFrame, views: DataFrame) -> DataFrame:
+    """Group statistics paired with each view they belong to, reduced to that view's analysis set."""
+    matched = match_views(_group_stats(features), views)
     return matched.select(
         "view_id",
         *FILTER_DIMS,
-        *(extra_keys or []),
         "base_n",
         "flag_n",
         *[_analysis_stat(s).alias(s) for s in _STATS],
