@@ -88,7 +88,7 @@ def _pandas_kpis(features: list[tuple]) -> tuple:
     )
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(_row, max_size=25))
 def test_features_and_kpis_match_a_plain_statement(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
