@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The raw lines and the manifest of a tables folder."""
     return read_po_lines(spark, tables_dir), read_po_files(spark, tables_dir)
 
 
