@@ -48,6 +48,7 @@ JOBS["procurement_features"] = reports.procurement_features_job
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="spendscope", description="Run one procurement analytics job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir", help="folder with procurement, saved_views, po_lines_csv, po_files")
