@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendscope.operators.features import add_features, default_context, delivered
-from spendscope.operators.ingest import LINE_KEY, accepted_files, clean_tokens, coerce_types
+from spendscope.operators.ingest import LINE_KEY, accepted_files, clean_tokens, coerce_types, validate_file_headers
 from spendscope.operators.kpis import is_delivered_row, kpi_columns
 from spendscope.operators.latest import latest_per_po, merge_latest
 from spendscope.functions import safe_divide, sum_or_zero
@@ -43,6 +43,37 @@ from spendscope.schema import PROCESSED_LINE_COLUMNS, RAW_LINES_SCHEMA
 from spendscope.sources import processed
 
 
+MANIFEST_SCHEMA = (
+    "file_name string, received_at timestamp, header array<string>, delimiter string, encoding string, byte_size bigint"
+)
+
+
+def manifest_drops(spark: SparkSession, landing_glob: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Streaming DataFrame of manifest rows (one per received file) from the files matching ``landing_glob``."""
+    reader = spark.readStream.schema(MANIFEST_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_glob)
+
+
+def validate_arriving_files(
+    manifest: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append each arriving file's header check (missing required columns, accepted) to ``table_dir``.
+
+    The check is a row-wise projection, so the stream needs no state; the
+    file sink writes every manifest row's result exactly once.
+    """
+    out = validate_file_headers(manifest)
+    writer = (
+        out.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint_dir)
+        .option("path", table_dir)
+    )
+    return _run(writer, available_now)
+
+
 def line_drops(spark: SparkSession, landing_glob: str, files_per_batch: int | None = 1) -> DataFrame:
     """Streaming DataFrame of raw lines from the drop files matching ``landing_glob``."""
     reader = spark.readStream.schema(RAW_LINES_SCHEMA)

@@ -98,3 +98,16 @@ def test_running_data_quality_counts_each_line_once(spark, scratch):
     assert r.total_rows == 5
     assert r.duplicate_po_id_rate == 0.2  # P1 appears on two distinct lines
     assert r.missing_defective_units_rate == 1.0
+
+
+def test_headers_are_checked_as_files_arrive(spark, scratch):
+    manifest = _manifest(spark).collect()
+    landing = os.path.join(scratch, "manifest")
+    os.makedirs(landing)
+    out, ck = os.path.join(scratch, "headers"), os.path.join(scratch, "ck")
+    for i, row in enumerate(manifest):
+        spark.createDataFrame([row], pipeline.MANIFEST_SCHEMA).write.parquet(os.path.join(landing, f"m-{i}"))
+        stream = pipeline.manifest_drops(spark, os.path.join(landing, "m-*", "*.parquet"))
+        pipeline.validate_arriving_files(stream, out, ck).awaitTermination()
+    got = {r.file_name: (list(r.missing_columns), r.accepted) for r in spark.read.parquet(out).collect()}
+    assert got == {"a.csv": ([], True), "b.csv": ([], True), "bad.csv": (["Compliance"], False)}
