@@ -1,5 +1,8 @@
 """Structured Streaming over arriving CSV drops.
 
+Manifest entries of received files can be streamed on their own:
+``validate_arriving_files`` publishes each file's header check as it arrives.
+
 Drops land as Parquet files of raw lines (the ``po_lines_csv`` layout) in a
 landing folder, oldest load first.  Every job here reads them with the file
 stream source, keeps only lines of files whose header passed the check (a
