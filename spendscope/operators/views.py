@@ -23,8 +23,10 @@ from spendscope.operators.kpis import is_delivered_row
 from spendscope.schema import PROCESSED_COLUMNS
 from spendscope.sources.csv_files import csv_writer
 
-# Largest number of views broadcast in one join.
+# Largest number of views, and of selected values over all their lists,
+# broadcast in one join.
 MAX_BROADCAST_VIEWS = 10_000
+MAX_BROADCAST_VALUES = 1_000_000
 
 FILTER_DIMS = ["Supplier", "Item_Category", "Order_Status", "Order_Date"]
 
@@ -56,11 +58,19 @@ def first_view_id(views: DataFrame) -> int:
 
 
 def _view_chunks(views: DataFrame) -> list[DataFrame]:
+    """Split the views into broadcast chunks of bounded rows and bounded selected values.
+
+    The bound is checked on the data (one small aggregate): when either
+    the view count or the total length of the selection lists is over its
+    limit, views are spread over enough hash chunks to bring each chunk
+    near the limits.
+    """
     views = views.select(*_VIEW_COLS)
-    n = views.count()
-    if n <= MAX_BROADCAST_VIEWS:
+    values = sum(F.coalesce(F.size(c), F.lit(0)) for c in ("suppliers", "categories", "statuses"))
+    stats = views.agg(F.count("*").alias("n"), F.coalesce(F.sum(values), F.lit(0)).alias("v")).first()
+    k = max(math.ceil(stats["n"] / MAX_BROADCAST_VIEWS), math.ceil(stats["v"] / MAX_BROADCAST_VALUES), 1)
+    if k == 1:
         return [views]
-    k = math.ceil(n / MAX_BROADCAST_VIEWS)
     keyed = views.withColumn("_chunk", F.pmod(F.xxhash64("view_id"), F.lit(k)))
     return [keyed.filter(F.col("_chunk") == i).drop("_chunk") for i in range(k)]
 

@@ -94,6 +94,11 @@ def test_large_view_tables_are_broadcast_in_bounded_chunks(spark, monkeypatch):
     monkeypatch.setattr(views, "MAX_BROADCAST_VIEWS", 2)
     chunked = sorted(tuple(r) for r in views.saved_view_kpis(df, saved).collect())
     assert chunked == whole
+    monkeypatch.setattr(views, "MAX_BROADCAST_VIEWS", 10_000)
+    monkeypatch.setattr(views, "MAX_BROADCAST_VALUES", 3)
+    assert len(views._view_chunks(saved)) > 1
+    by_values = sorted(tuple(r) for r in views.saved_view_kpis(df, saved).collect())
+    assert by_values == whole
 
 
 def test_raw_date_prefilter_ignores_time_zones(spark):
