@@ -45,13 +45,16 @@ def running_total(
     stats = parts.groupBy(_PART).agg(
         F.sum(value).alias("_psum"), F.count(value).alias("_pvals"), F.count("*").alias("_prows")
     )
+    # Both windows sum in partition order, so every evaluation adds the same
+    # floating-point figures in the same order and gets the same totals.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = stats.select(
         _PART,
         F.coalesce(F.sum("_psum").over(before), F.lit(0.0)).alias("_off_sum"),
         F.coalesce(F.sum("_pvals").over(before), F.lit(0)).alias("_off_vals"),
         F.coalesce(F.sum("_prows").over(before), F.lit(0)).alias("_off_rows"),
-        F.sum("_psum").over(Window.partitionBy()).alias("_grand"),
+        F.sum("_psum").over(everything).alias("_grand"),
     )
 
     local = Window.partitionBy(_PART).orderBy(*order)
@@ -88,7 +91,13 @@ def rank_desc(df: DataFrame, group: str, values: dict[str, str]) -> DataFrame:
     figure) leaves the rows of the group above it.  A group holding many
     rows or many tied values is split like any other range of the order.
     NULL groups are a group of their own.
+
+    The input is checkpointed first: ranks are joined back on the values,
+    and floating-point sums recomputed by another job may differ in the last
+    bit, so both uses must read the same stored values.
     """
+    shared_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     stacked = None
     for i, value in enumerate(values):
         part = (
