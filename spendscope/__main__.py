@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master (default: the session's)")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     df = JOBS[args.job](spark, args.tables_dir)
     if args.out:
         writer = df.write.mode("errorifexists")

@@ -18,15 +18,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "spendscope", **conf: str) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "spendscope", **conf: str) -> SparkSession:
     """A session with the settings these jobs are tuned for.
 
     AQE with skew-join handling, UTC session time, no web UI, checkpoint
-    files removed once no longer referenced, RocksDB streaming state.
+    files removed once no longer referenced, RocksDB streaming state.  The
+    master is left to ``spark-submit`` (or Spark's local default) unless
+    given.
     """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
