@@ -162,3 +162,14 @@ def test_header_check_is_exact_and_null_safe(spark):
     assert got["lower.csv"] == (["PO_ID"], False)
     assert got["spaced.csv"] == (["Supplier"], False)
     assert got["null_entry.csv"] == (["Compliance"], False)
+
+
+def test_processed_build_lists_every_rejected_file(spark, sf001, scratch):
+    target = os.path.join(scratch, "processed-sf001")
+    rows = loads.build_processed_table(spark, sf001, target)
+    rejected = {r.file_name: list(r.missing_columns) for r in loads.rejected_files(spark, target).collect()}
+    checks = loads.validate_file_headers(spark, sf001).filter("NOT accepted").collect()
+    assert rejected == {r.file_name: list(r.missing_columns) for r in checks}
+    assert len(rejected) > 0
+    assert rows.filter(rows.source_file.isin(list(rejected))).count() == 0
+    assert rows.groupBy("source_file", "line_no").count().filter("count > 1").count() == 0
