@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendscope.llm.line_dedup import apply_bitmaps, line_bitmaps
+from spendscope.llm.mixing import cycled_weights, mix_sources
+from spendscope.llm.quality_rules import judge, order_rules
 from spendscope.llm.substring_dedup import remove_repeated_passages
 from spendscope.sources.tables import read_table
 
@@ -13,3 +16,27 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document once passages of 35 words found elsewhere are removed."""
     cut = remove_repeated_passages(read_table(spark, tables_dir, "documents"), window=35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether it passes the quality rules."""
+    docs = read_table(spark, tables_dir, "documents")
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = judge(docs, order_rules(docs), report=measures)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", *measures, failed.alias("base_failed"), "kept")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    docs = read_table(spark, tables_dir, "documents")
+    mixed = mix_sources(docs, cycled_weights(docs, "source", (5.0, 2.0, 1.0)), share=1.5, most=2.0)
+    return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document once lines that three documents or more share stay in one of them only."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = apply_bitmaps(docs, line_bitmaps(docs, min_chars=20, min_docs=3))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
