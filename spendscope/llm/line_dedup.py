@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.session import shared_dir
+
 _BLANK = " \t\n\x0b\x0c\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -42,6 +44,8 @@ def line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lines = lines.withColumn("_key", F.translate("_key", _UPPER, _LOWER))
     # Two hashes, since 64 bits alone would confuse some lines of a very large corpus.
     lines = lines.select("_id", "_text", "_n", "_at", F.xxhash64("_key").alias("_hash"), F.hash("_key").alias("_check"))
+    shared_dir(docs.sparkSession)
+    lines = lines.checkpoint()  # texts are split once: range partitioning reads its input twice, and two results follow
 
     ranged = lines.repartitionByRange("_hash", "_check", F.col("_id").desc_nulls_last())
     ranged = ranged.sortWithinPartitions("_hash", "_check", F.col("_id").desc_nulls_last(), "_at")
@@ -50,6 +54,7 @@ def line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         held.groupBy("_hash", "_check")
         .agg(F.count("*").alias("_docs"), F.max("_id").alias("_keeper"))
         .filter(F.col("_docs") >= min_docs)
+        .checkpoint()  # so that the join below can split a line that very many documents hold
     )
     dropped = held.join(shared, ["_hash", "_check"]).filter(~F.col("_id").eqNullSafe(F.col("_keeper")))
     places = dropped.select("_id", F.inline("_places")).distinct()
