@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendscope.llm.decontamination import find_benchmark_items
 from spendscope.llm.line_dedup import apply_bitmaps, line_bitmaps
 from spendscope.llm.mixing import cycled_weights, mix_sources
+from spendscope.llm.ngram_join import near_duplicate_groups
 from spendscope.llm.quality_rules import judge, order_rules
 from spendscope.llm.substring_dedup import remove_repeated_passages
 from spendscope.sources.tables import read_table
@@ -40,3 +42,13 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = apply_bitmaps(docs, line_bitmaps(docs, min_chars=20, min_docs=3))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, edited or not, with the item."""
+    return find_benchmark_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), size=5)
