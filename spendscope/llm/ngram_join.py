@@ -4,8 +4,9 @@ Documents with the same shingle set form one class.  A class sorts its
 shingles rarest first, by their corpus-wide document counts; two classes can
 only be similar enough if they share a shingle among the first few (the
 prefix).  Shingles found in one class alone never meet another and are left out, so
-most documents send nothing.  Length, position and the number of shingles that
-occur elsewhere at all rule out further pairs before sets are compared.
+most documents send nothing.  Length, position, the number of shingles that
+occur elsewhere at all, and a bitmap of the whole set that bounds what lies
+behind the prefix rule out further pairs before sets are compared.
 
 A large group of near copies would give a pair for any two members.  Since
 only the groups are wanted, members are first compared with the most typical
@@ -40,7 +41,7 @@ from spendscope.session import new_work_dir
 
 #: Similarity is compared as a fraction of whole numbers.
 SHARE, WHOLE = 75, 100
-_PARTS = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
+_WORDS = 16
 
 
 def least_overlap(n: int, m: int) -> int:
@@ -53,18 +54,19 @@ def _least_overlap(n: Column, m: Column) -> Column:
 
 
 def similar(one: np.ndarray, other: np.ndarray) -> bool:
-    """Whether two sorted sets of shingle hashes are similar enough.
-
-    Both are first split at the same hash values: the sizes of matching parts
-    differ at least by what is not shared, which often settles it.
-    """
-    need = least_overlap(len(one), len(other))
-    parts = [np.diff(np.searchsorted(x, _PARTS), prepend=0, append=len(x)) for x in (one, other)]
-    if np.minimum(*parts).sum() < need:
-        return False
+    """Whether two sorted sets of shingle hashes are similar enough."""
     both = np.concatenate([one, other])
     both.sort()
-    return int(np.count_nonzero(both[1:] == both[:-1])) >= need
+    return int(np.count_nonzero(both[1:] == both[:-1])) >= least_overlap(len(one), len(other))
+
+
+def parity(items: np.ndarray) -> list[int]:
+    """For each of 1,024 hash values, whether the set holds an odd number of such items, as 16 integers of 64 bits.
+
+    Two sets differ in at least as many items as their parities do in bits.
+    """
+    odd = np.bincount((mix(items) >> np.uint64(54)).astype(np.int64), minlength=64 * _WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
 def _described(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
@@ -99,6 +101,7 @@ def _described(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFr
                         for s, p, d in zip(own[common].view(np.int64).tolist(), range(len(order) - len(common), len(order)), count[common].tolist())
                     ],
                     "set": own.tobytes() if len(common) else None,
+                    "parity": parity(own) if len(common) else None,
                 }
             )
         columns = pa.Table.from_pylist(rows, pa_schema)
@@ -113,6 +116,7 @@ def _described(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFr
             T.StructField("class", T.BinaryType()),
             T.StructField("prefix", T.ArrayType(T.StructType([T.StructField(*x) for x in shingle]))),
             T.StructField("set", T.BinaryType()),
+            T.StructField("parity", T.ArrayType(T.LongType())),
         ]
     )
     pa_schema = pa.schema(
@@ -122,6 +126,7 @@ def _described(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFr
             ("class", pa.binary()),
             ("prefix", pa.list_(pa.struct([(name, pa.int64()) for name, _ in shingle]))),
             ("set", pa.binary()),
+            ("parity", pa.list_(pa.int64())),
         ]
     )
     answers = totals_by_chunk(chunks, text_col, shingles, buckets, width=4)
@@ -145,6 +150,13 @@ def _possible(one: str, other: str) -> Column:
     )
 
 
+def _possible_by_parity(one: str, other: str) -> Column:
+    """What two sets share at most, going by the parities of the whole sets, is enough."""
+    differ = sum(F.bit_count(F.col(f"{one}.parity")[i].bitwiseXOR(F.col(f"{other}.parity")[i])) for i in range(_WORDS))
+    n, m = F.col(f"{one}.n"), F.col(f"{other}.n")
+    return n + m - differ >= 2 * _least_overlap(n, m)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those pairs of classes whose sets are similar enough."""
 
@@ -200,19 +212,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = _verified(near, sets).checkpoint()
     groups = connected_components(links)
 
-    placed = entries.join(groups.withColumnRenamed("node", "class"), "class", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "class"))
-    several = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    placed = placed.join(several.select("shingle"), "shingle").checkpoint()
-    apart = (
-        placed.alias("x")
-        .join(placed.alias("y"), "shingle")
-        .filter((F.col("x.component") < F.col("y.component")) & _possible("x", "y"))
+    grouped = entries.join(groups.withColumnRenamed("node", "class"), "class", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "class"))
+    several = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    parities = described.filter(F.col("set").isNotNull()).groupBy("class").agg(F.first("parity").alias("parity"))
+    apart = grouped.join(several.select("shingle"), "shingle").join(parities, "class").checkpoint()
+    pairs = (
+        apart.alias("x")
+        .join(apart.alias("y"), "shingle")
+        .filter((F.col("x.component") < F.col("y.component")) & _possible("x", "y") & _possible_by_parity("x", "y"))
         .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
         .distinct()
-        .join(near, ["a", "b"], "left_anti")
     )
-    more = _verified(apart, sets).checkpoint()
+    more = _verified(pairs.join(near, ["a", "b"], "left_anti"), sets).checkpoint()
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
