@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
 
-#: From the texts of a chunk: the items, and for each item a second hash that picks its bucket.
-Items = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+#: From the documents of a chunk: the items, for each a second hash that picks its bucket, and what it counts for (None: 1).
+Items = Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray | None]]
+#: From the distinct items of a bucket and their counts: figures that can be added up over all buckets.
+Tally = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def text_bytes(docs: DataFrame, text: str) -> int:
@@ -47,27 +49,31 @@ def texts_of(table: pa.Table, text: str) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
-def _distinct(items: np.ndarray, spread: np.ndarray, buckets: int):
-    """Distinct items by bucket, then value: their places in ``np.unique``'s order, and each one's bucket."""
-    values, first, inverse, counts = np.unique(items, return_index=True, return_inverse=True, return_counts=True)
+def _distinct(items: np.ndarray, spread: np.ndarray, weights: np.ndarray | None, buckets: int):
+    """Distinct items by bucket, then value, with counts and buckets; also their order among all by value, and each item's place there."""
+    values, first, inverse = np.unique(items, return_index=True, return_inverse=True)
+    counts = np.bincount(inverse, weights=weights, minlength=len(values)).astype(np.int64)
     bucket = (spread[first] % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     return values[order], counts[order], bucket[order], order, inverse
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Counts less one as bytes grouped by significance, which compress to almost nothing when small."""
-    return (values - 1).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Counts as bytes grouped by significance, which compress to almost nothing when small."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
 def _from_planes(data: bytes) -> np.ndarray:
     planes = np.frombuffer(data, dtype=np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64) + 1
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
-def totals_by_chunk(chunks: DataFrame, text: str, items: Items, buckets: int, width: int = 8) -> DataFrame:
+def totals_by_chunk(chunks: DataFrame, items: Items, buckets: int, width: int = 8, tally: Tally | None = None) -> DataFrame:
     """Corpus-wide counts of the items of every chunk: ``_chunk``, ``_bucket``, ``_totals``.
 
+    With ``tally``, the array ``_tally`` holds its figures on one row of each
+    bucket and is null on the others.
+
     ``width`` is the number of bytes sent for each item.  With 8, two items of
     a bucket are confused with a chance of 2**-64, whatever the size of the
     corpus, since the bucket comes from another hash.  With 4, about one item
@@ -76,7 +82,7 @@ def totals_by_chunk(chunks: DataFrame, text: str, items: Items, buckets: int, wi
     kind = f"<u{width}"
 
     def send(table: pa.Table) -> pa.Table:
-        values, counts, bucket, _, _ = _distinct(*items(list(texts_of(table, text))), buckets)
+        values, counts, bucket, _, _ = _distinct(*items(table), buckets)
         edges = np.flatnonzero(np.diff(bucket, prepend=-1))
         ends = [*edges[1:], len(bucket)]
         return pa.table(
@@ -91,22 +97,25 @@ def totals_by_chunk(chunks: DataFrame, text: str, items: Items, buckets: int, wi
     def add_up(table: pa.Table) -> pa.Table:
         blobs = [np.frombuffer(x.as_py(), dtype=kind) for x in table.column("_items")]
         counts = np.concatenate([_from_planes(x.as_py()) for x in table.column("_counts")])
-        _, inverse = np.unique(np.concatenate(blobs), return_inverse=True)
-        totals = np.minimum(np.bincount(inverse, weights=counts), 2**32)[inverse].astype(np.int64)
-        answers = np.split(totals, np.cumsum([len(x) for x in blobs])[:-1])
-        return table.select(["_chunk", "_bucket"]).append_column(
-            "_totals", pa.array([_planes(x) for x in answers], pa.binary())
+        values, inverse = np.unique(np.concatenate(blobs), return_inverse=True)
+        totals = np.minimum(np.bincount(inverse, weights=counts), 2**32 - 1).astype(np.int64)
+        answers = np.split(totals[inverse], np.cumsum([len(x) for x in blobs])[:-1])
+        figures = [tally(values, totals).tolist() if tally else None] + [None] * (len(blobs) - 1)
+        return (
+            table.select(["_chunk", "_bucket"])
+            .append_column("_totals", pa.array([_planes(x) for x in answers], pa.binary()))
+            .append_column("_tally", pa.array(figures, pa.list_(pa.float64())))
         )
 
     sent = chunks.groupBy("_chunk").applyInArrow(send, "_chunk long, _bucket long, _items binary, _counts binary")
-    return sent.groupBy("_bucket").applyInArrow(add_up, "_chunk long, _bucket long, _totals binary")
+    return sent.groupBy("_bucket").applyInArrow(add_up, "_chunk long, _bucket long, _totals binary, _tally array<double>")
 
 
 def totals_of(items: np.ndarray, spread: np.ndarray, answers: pa.Table, buckets: int) -> np.ndarray:
     """The corpus-wide count of each item of a chunk, from the buckets' answers to that chunk."""
     if not len(items):
         return np.empty(0, dtype=np.int64)
-    _, _, _, order, inverse = _distinct(items, spread, buckets)
+    _, _, _, order, inverse = _distinct(items, spread, None, buckets)
     by_bucket = answers.sort_by("_bucket").column("_totals")
     totals = np.empty(len(order), dtype=np.int64)
     totals[order] = np.concatenate([_from_planes(x.as_py()) for x in by_bucket])

@@ -75,15 +75,14 @@ def _described(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFr
     buckets = parts_of(docs, total, BUCKET_BYTES)
     chunks = in_chunks(docs, [id_col, text_col], text_col, parts_of(docs, total, CHUNK_BYTES))
 
-    def spread(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return items, mix(items)
-
-    def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return spread(np.concatenate([shingle_hashes(x, size) for x in texts]))
+    def shingles(table: pa.Table) -> tuple[np.ndarray, np.ndarray, None]:
+        items = np.concatenate([shingle_hashes(x, size) for x in texts_of(table, text_col)])
+        return items, mix(items), None
 
     def describe(table: pa.Table, answers: pa.Table) -> pa.Table:
         sets = [shingle_hashes(x, size) for x in texts_of(table, text_col)]
-        totals = totals_of(*spread(np.concatenate(sets)), answers, buckets)
+        items = np.concatenate(sets)
+        totals = totals_of(items, mix(items), answers, buckets)
         rows, at = [], 0
         for own in sets:
             n, count = len(own), totals[at : at + len(own)]
@@ -129,7 +128,7 @@ def _described(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFr
             ("parity", pa.list_(pa.int64())),
         ]
     )
-    answers = totals_by_chunk(chunks, text_col, shingles, buckets, width=4)
+    answers = totals_by_chunk(chunks, shingles, buckets, width=4)
     return chunks.groupBy("_chunk").cogroup(answers.groupBy("_chunk")).applyInArrow(describe, schema)
 
 

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.llm.decontamination import find_benchmark_items
+from spendscope.llm.language_id import identify_languages, train_language_model
+from spendscope.llm.language_model import score_documents
 from spendscope.llm.line_dedup import apply_bitmaps, line_bitmaps
 from spendscope.llm.mixing import cycled_weights, mix_sources
 from spendscope.llm.ngram_join import near_duplicate_groups
 from spendscope.llm.quality_rules import judge, order_rules
 from spendscope.llm.substring_dedup import remove_repeated_passages
+from spendscope.llm.token_counts import count_tokens
+from spendscope.session import new_work_dir
 from spendscope.sources.tables import read_table
 
 
+def _fold(folds: int) -> Column:
+    """A stable fold of each document, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document once passages of 35 words found elsewhere are removed."""
     cut = remove_repeated_passages(read_table(spark, tables_dir, "documents"), window=35)
@@ -52,3 +63,27 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates of every document."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), size=5)
+
+
+def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a model learnt from nine tenths of them."""
+    scores = score_documents(read_table(spark, tables_dir, "documents"), _fold(10) != 0)
+    return scores.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_counts(spark: SparkSession, tables_dir: str, vocabulary: str | None = None, cache: str | None = None) -> DataFrame:
+    """Token counts of every document, and whether they exceed a context of 1,024 tokens.
+
+    The vocabulary defaults to the 50k byte-level one in the folder TOKENIZER_DIR;
+    without a cache folder, a new one is made for this run.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = count_tokens(read_table(spark, tables_dir, "documents"), vocabulary, cache or new_work_dir(spark, "token-counts"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, predicted by a model learnt from two thirds of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = identify_languages(docs, train_language_model(docs.filter(_fold(3) != 1)))
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")

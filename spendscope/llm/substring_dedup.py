@@ -49,15 +49,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     buckets = parts_of(docs, size, BUCKET_BYTES)
     chunks = in_chunks(docs, [id_col, text_col], text_col, parts_of(docs, size, CHUNK_BYTES))
 
-    def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words = [word_hashes(x) for x in texts]
-        return tuple(np.concatenate([window_hashes(x, window, family) for x in words]) for family in (0, 1))
+    def windows(table: pa.Table) -> tuple[np.ndarray, np.ndarray, None]:
+        words = [word_hashes(x) for x in texts_of(table, text_col)]
+        return *(np.concatenate([window_hashes(x, window, family) for x in words]) for family in (0, 1)), None
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = list(texts_of(table, text_col))
-        totals = totals_of(*windows(texts), answers, buckets)
+        totals = totals_of(*windows(table)[:2], answers, buckets)
         kept, n_words, removed, at = [], [], [], 0
-        for text in texts:
+        for text in texts_of(table, text_col):
             words = text.split()
             n = max(0, len(words) - window + 1)
             spans = covered(totals[at : at + n] > 1, window).tolist()
@@ -77,7 +76,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             }
         )
 
-    answers = totals_by_chunk(chunks, text_col, windows, buckets)
+    answers = totals_by_chunk(chunks, windows, buckets)
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType(
         [

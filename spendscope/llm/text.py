@@ -85,6 +85,17 @@ def _block_hashes(text: bytes, fold_case: bool) -> np.ndarray:
     return mix(np.add.reduceat(values, starts) * down[starts])
 
 
+def word_endings(text: bytes) -> np.ndarray:
+    """The last two bytes of each word of ``text``, letter case A-Z ignored, as a number; one-byte words have 0 before it."""
+    data = np.frombuffer(text, dtype=np.uint8)
+    space = _SPACE[data]
+    last = ~space
+    last[:-1] &= space[1:]
+    ends = np.flatnonzero(last)
+    before = np.where((ends > 0) & ~space[ends - 1], _FOLD[data[ends - 1]], 0) if len(ends) else ends
+    return before.astype(np.int64) * 256 + _FOLD[data[ends]]
+
+
 def window_hashes(words: np.ndarray, size: int, family: int = 0) -> np.ndarray:
     """Rabin-Karp hash of every window of ``size`` consecutive word hashes.
 
