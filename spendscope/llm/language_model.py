@@ -63,21 +63,23 @@ def features_of(tokens: np.ndarray) -> np.ndarray:
     return np.stack([(mix(x) % np.uint64(ROWS)).astype(np.int64) for x in seeds])
 
 
-def class_log_probabilities(weights: np.ndarray, features: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Natural logarithm of every class's probability, one row for each token; ``prior`` holds it without features."""
+def class_probabilities(weights: np.ndarray, features: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Every class's probability, one row for each token; ``prior`` holds their logarithms without features."""
     scores = weights[features[0]] + prior
     for rows in features[1:]:
         scores += weights[rows]
     scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
 
 
 def update(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray, prior: np.ndarray, rate: float) -> None:
     """One gradient step on a batch of tokens, with a step size for each weight that falls with its past gradients."""
-    gradient = np.exp(class_log_probabilities(weights, features, prior))
+    gradient = class_probabilities(weights, features, prior)
     gradient[np.arange(len(classes)), classes] -= 1
     for rows in features:
-        order = np.argsort(rows)
+        order = np.argsort(rows.astype(np.uint16), kind="stable")  # a radix sort, for 16 bits
         sorted_rows = rows[order]
         starts = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
         touched, sums = sorted_rows[starts], np.add.reduceat(gradient[order], starts)
@@ -181,8 +183,8 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text
         features = np.concatenate([features_of(x) for x in texts], axis=1)
         for at in range(0, len(tokens), _BATCH):
             part = slice(at, at + _BATCH)
-            chances = class_log_probabilities(weights, features[:, part], prior)
-            model[part] += chances[np.arange(len(chances)), kinds[part]] / np.log(10)
+            chances = class_probabilities(weights, features[:, part], prior)
+            model[part] += np.log10(np.maximum(chances[np.arange(len(chances)), kinds[part]], 1e-30))
         starts = np.cumsum([0, *map(len, texts[:-1])])
         columns = [
             table.column(id_col),
