@@ -234,3 +234,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = described.select(id_col, F.col("n").alias("n_shingles"), "class").join(named, "class", "left")
     own = F.when(F.col("class").isNull(), F.col(id_col)).otherwise(F.col("component_id"))
     return found.select(id_col, "n_shingles", own.alias("component_id"))
+
+
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5) -> DataFrame:
+    """The documents without near-duplicates of one that stays, with all their columns as they were.
+
+    The document with the smallest id of each group stays; ids should be
+    unique.  Rows with the same id stay or go together, and rows without an id
+    always stay.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col, size)
+    copies = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")).distinct()
+    return docs.join(copies, docs[id_col] == copies["_copy"], "left_anti")

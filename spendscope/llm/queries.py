@@ -13,6 +13,7 @@ from spendscope.llm.language_model import score_documents
 from spendscope.llm.line_dedup import apply_bitmaps, line_bitmaps
 from spendscope.llm.mixing import cycled_weights, mix_sources
 from spendscope.llm.ngram_join import near_duplicate_groups
+from spendscope.llm.personal_data import KINDS, find_personal_data
 from spendscope.llm.quality_rules import judge, order_rules
 from spendscope.llm.substring_dedup import remove_repeated_passages
 from spendscope.llm.token_counts import count_tokens
@@ -87,3 +88,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = identify_languages(docs, train_language_model(docs.filter(_fold(3) != 1)))
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds e-mail addresses, IP addresses, card numbers or phone numbers."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    counts = [F.size(F.filter(base, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
