@@ -46,6 +46,9 @@ JOBS = {
 JOBS["pareto"] = reports.pareto_table
 JOBS["procurement_features"] = reports.procurement_features_job
 
+#: Jobs that report on one saved view.
+ONE_VIEW = ("base_filter", "delivered_rows", "dashboard_refresh")
+
 
 def main(argv: list[str] | None = None) -> int:
     """Parse the arguments, run the job and print or write its result."""
@@ -56,10 +59,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", default=None, help="Spark master (default: the session's)")
+    parser.add_argument("--view-id", type=int, help=f"saved view to report on ({', '.join(ONE_VIEW)})")
     args = parser.parse_args(argv)
+    if args.view_id is not None and args.job not in ONE_VIEW:
+        parser.error(f"{args.job} does not take a saved view")
 
     spark = build_session(args.master)
-    df = JOBS[args.job](spark, args.tables_dir)
+    options = {} if args.view_id is None else {"view_id": args.view_id}
+    df = JOBS[args.job](spark, args.tables_dir, **options)
     if args.out:
         writer = df.write.mode("errorifexists")
         if args.format == "csv":

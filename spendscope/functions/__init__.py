@@ -4,6 +4,7 @@ from spendscope.functions.arithmetic import (
     distinct_with_null,
     nan_to_null,
     pct,
+    percent_true,
     safe_divide,
     share_true,
     sum_or_zero,
@@ -17,6 +18,7 @@ __all__ = [
     "parse_decimal",
     "parse_iso_date",
     "pct",
+    "percent_true",
     "safe_divide",
     "share_true",
     "sum_or_zero",

@@ -30,6 +30,11 @@ def share_true(flag: Column) -> Column:
     return F.avg(flag.cast("double"))
 
 
+def percent_true(flag: Column) -> Column:
+    """Aggregate: percentage of rows where a non-null boolean flag is true, exact for counts as the scaling comes first."""
+    return safe_divide(F.count_if(flag) * 100.0, F.count(flag).cast("double"))
+
+
 def sum_or_zero(c: Column) -> Column:
     """Aggregate: sum skipping nulls, 0.0 when there is nothing to add."""
     return F.coalesce(F.sum(c), F.lit(0.0))

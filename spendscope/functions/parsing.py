@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from spendscope.schema import MISSING_VALUE_TOKENS
 
 # A calendar date written exactly as yyyy-MM-dd with a year from 0001.
-_ISO_DATE = r"^(000[1-9]|00[1-9][0-9]|0[1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^(000[1-9]|00[1-9][0-9]|0[1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}\z"
 
 # A plain decimal number: optional sign, digits with an optional decimal
 # point (or a leading point), optional exponent.
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Infinity spelled inf / infinity (compared lower-cased), with an optional sign.
 _INFINITY = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]

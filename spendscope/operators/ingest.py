@@ -76,20 +76,10 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     """Each (source_file, line_no) once (both are never NULL).
 
     Lines read twice are exact copies, so keeping any one of them is exact.
-    Only the keys are shuffled to find repeats (two narrow columns); lines
-    whose key occurs once pass through without moving.  Repeated lines are
-    collapsed by an aggregation whose partial step keeps one copy per task,
-    so even a line copied very many times never gathers in one task.  The
-    repeated-key set is joined back by broadcast when adaptive execution
-    measures it under the broadcast threshold, by a shuffle join otherwise.
+    One aggregation over one scan: its partial step keeps one copy in each task,
+    so even a line copied very many times never gathers in one task.
     """
-    repeated = lines.groupBy(*LINE_KEY).count().filter(F.col("count") > 1).select(*LINE_KEY)
-    singles = lines.join(repeated, LINE_KEY, "left_anti")
-    copies = lines.join(repeated, LINE_KEY, "left_semi")
-    others = [c for c in lines.columns if c not in LINE_KEY]
-    one_copy = copies.groupBy(*LINE_KEY).agg(F.max(F.struct(*others)).alias("_line"))
-    one_copy = one_copy.select(*[F.col(c) if c in LINE_KEY else F.col(f"_line.{c}").alias(c) for c in lines.columns])
-    return singles.unionByName(one_copy)
+    return lines.dropDuplicates(LINE_KEY)
 
 
 def read_raw_lines(po_lines: DataFrame, po_files: DataFrame) -> DataFrame:

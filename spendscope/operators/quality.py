@@ -93,7 +93,7 @@ def _null_cells(columns: list[str]) -> Column:
 
 
 def _pct_or_zero(count: Column, total: Column) -> Column:
-    return F.coalesce(_rate(count, total) * 100.0, F.lit(0.0))
+    return F.coalesce(_rate(count * 100.0, total), F.lit(0.0))
 
 
 def dq_summary_columns(columns: list[str] = PROCESSED_COLUMNS) -> list[Column]:
@@ -127,7 +127,7 @@ def _unpivot_null_pct(one_row: DataFrame, columns: list[str], rows_col: str = "r
     )
     return stacked.select(
         "m.column_name",
-        F.round(_rate(F.col("m.nulls"), F.col("rows")) * 100.0, 2).alias("missing_pct"),
+        F.round(_rate(F.col("m.nulls") * 100.0, F.col("rows")), 2).alias("missing_pct"),
     )
 
 

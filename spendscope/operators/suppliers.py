@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions import pct, safe_divide, sum_or_zero
+from spendscope.functions import pct, percent_true, safe_divide, sum_or_zero
 
 SUPPLIER = "Supplier"
 
@@ -41,6 +41,7 @@ def supplier_stats(analysis: DataFrame, key: str = SUPPLIER) -> DataFrame:
             sum_or_zero(F.col("Savings")).alias("total_savings"),
             F.avg("Lead_Time_Days").alias("avg_lead"),
             F.avg(F.col("Is_Compliant").cast("double")).alias("compliance_rate"),
+            percent_true(F.col("Is_Compliant")).alias("compliance_pct"),
             F.avg("Defect_Rate").alias("defect_mean"),
         )
     )
@@ -91,7 +92,7 @@ def investigation_table(analysis: DataFrame, stats: DataFrame | None = None) ->
         F.round("avg_lead", 1).alias("avg_lead_time"),
         "orders",
         F.round("total_spend", 0).alias("spend"),
-        F.round(pct(F.col("compliance_rate")), 1).alias("compliance_pct"),
+        F.round("compliance_pct", 1).alias("compliance_pct"),
         F.round(pct(F.col("defect_mean")), 2).alias("defect_pct"),
     )
 
@@ -129,7 +130,9 @@ def pearson(x: Column, y: Column) -> Column:
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
     var_x, var_y = F.var_pop(xs), F.var_pop(ys)
-    ok = (F.count_if(both) >= 2) & (var_x > 0) & (var_y > 0)
+    # Merged partial variances of a constant can be slightly above 0, so the values themselves are compared.
+    varies = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
+    ok = (F.count_if(both) >= 2) & varies & (var_x > 0) & (var_y > 0)
     r = safe_divide(F.covar_pop(xs, ys), F.sqrt(var_x * var_y))
     return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
@@ -167,7 +170,7 @@ def supplier_scorecard(analysis: DataFrame, stats: DataFrame | None = None) -> D
         "total_spend",
         "total_savings",
         F.round("avg_lead", 1).alias("avg_lead_time"),
-        F.round(pct(F.col("compliance_rate")), 1).alias("compliance_rate"),
+        F.round("compliance_pct", 1).alias("compliance_rate"),
         F.round(pct(F.col("defect_mean")), 2).alias("defect_rate"),
     ).orderBy(F.col("total_spend").desc(), F.col(SUPPLIER))
 
@@ -238,3 +241,38 @@ def supplier_orders_approx(analysis: DataFrame, rsd: float = ORDERS_RSD) -> Data
         )
         .orderBy(F.col("total_spend").desc(), SUPPLIER)
     )
+
+
+def lead_time_drivers(analysis: DataFrame) -> DataFrame:
+    """Per supplier and category: mean lead time, and that of all other suppliers' lines of the category.
+
+    Lines are summed once per supplier and category; the totals of categories
+    and suppliers come from those sums.
+    """
+    rows = analysis.filter(F.col(SUPPLIER).isNotNull() & F.col("Item_Category").isNotNull() & F.col("Lead_Time_Days").isNotNull())
+    own = rows.groupBy(SUPPLIER, "Item_Category").agg(F.count("*").alias("lines"), F.sum("Lead_Time_Days").alias("days"))
+    category = own.groupBy("Item_Category").agg(F.sum("lines").alias("all_lines"), F.sum("days").alias("all_days"))
+    supplier = own.groupBy(SUPPLIER).agg((F.sum("days") / F.sum("lines")).alias("supplier_avg_lead_time"))
+    mean = F.col("days") / F.col("lines")
+    others = safe_divide((F.col("all_days") - F.col("days")).cast("double"), (F.col("all_lines") - F.col("lines")).cast("double"))
+    return own.join(category, "Item_Category").join(supplier, SUPPLIER).select(
+        SUPPLIER,
+        "Item_Category",
+        "lines",
+        mean.alias("avg_lead_time"),
+        others.alias("others_avg_lead_time"),
+        (mean - others).alias("gap_days"),
+        "supplier_avg_lead_time",
+    )
+
+
+def monthly_monitoring(analysis: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Orders, spend, lead time, compliance and defects of the ``chosen`` suppliers in each order month."""
+    rows = analysis.filter(F.col("Order_Date").isNotNull()).join(chosen.select(SUPPLIER), SUPPLIER, "left_semi")
+    return rows.groupBy(SUPPLIER, F.trunc("Order_Date", "MM").alias("month")).agg(
+        F.count_distinct("PO_ID").alias("orders"),
+        sum_or_zero(F.col("Total_Spend")).alias("total_spend"),
+        F.avg("Lead_Time_Days").alias("avg_lead_time"),
+        percent_true(F.col("Is_Compliant")).alias("compliance_pct"),
+        pct(F.avg("Defect_Rate")).alias("defect_pct"),
+    )

@@ -145,17 +145,19 @@ def _matched_stats(features: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
+def _view_totals(features: DataFrame, views: DataFrame, *keys: Column) -> DataFrame:
+    """Statistics per view (and key), straight from its lines: each task sends one row per view and key."""
+    in_analysis = ~F.col("delivered_only") | is_delivered_row()
+    return (
+        match_views(default_context(features), views)
+        .groupBy("view_id", *keys)
+        .agg(F.count("*").alias("n_base"), F.count_if(F.col("Is_Delivered")).alias("flag_n"), *_stat_aggs(in_analysis, ""))
+    )
+
+
 def saved_view_kpis(features: DataFrame, views: DataFrame) -> DataFrame:
     """Headline KPIs and base / analysis row counts for every saved view."""
-    per_view = (
-        _matched_stats(features, views)
-        .groupBy("view_id")
-        .agg(
-            F.sum("base_n").alias("n_base"),
-            F.sum("flag_n").alias("flag_n"),
-            *[F.sum(s).alias(s) for s in _STATS],
-        )
-    )
+    per_view = _view_totals(features, views)
     all_views = views.select("view_id").join(per_view, "view_id", "left")
     zero = F.lit(0)
     n_base = F.coalesce(F.col("n_base"), zero).cast("long")
@@ -254,7 +256,7 @@ def saved_view_scorecard(features: DataFrame, views: DataFrame) -> DataFrame:
         F.coalesce(F.col("spend"), F.lit(0.0)).alias("total_spend"),
         F.coalesce(F.col("savings"), F.lit(0.0)).alias("total_savings"),
         F.round(mean("lead_sum", "lead_n"), 1).alias("avg_lead_time"),
-        F.round(mean("compliant", "n") * 100.0, 1).alias("compliance_rate"),
+        F.round(safe_divide(F.col("compliant") * 100.0, F.col("n").cast("double")), 1).alias("compliance_rate"),
         F.round(mean("defect_sum", "defect_n") * 100.0, 2).alias("defect_rate"),
     ).orderBy("view_id", F.col("total_spend").desc(), "Supplier")
 
@@ -262,12 +264,13 @@ def saved_view_scorecard(features: DataFrame, views: DataFrame) -> DataFrame:
 def saved_view_monthly_trend(features: DataFrame, views: DataFrame) -> DataFrame:
     """Per view and order month, spend and savings of its analysis set."""
     return (
-        _matched_stats(features, views)
+        _view_totals(features, views, F.trunc("Order_Date", "MM").alias("month"))
         .filter(F.col("n") > 0)
-        .groupBy("view_id", F.trunc("Order_Date", "MM").alias("month"))
-        .agg(
-            F.coalesce(F.sum("spend"), F.lit(0.0)).alias("total_spend"),
-            F.coalesce(F.sum("savings"), F.lit(0.0)).alias("total_savings"),
+        .select(
+            "view_id",
+            "month",
+            F.coalesce("spend", F.lit(0.0)).alias("total_spend"),
+            F.coalesce("savings", F.lit(0.0)).alias("total_savings"),
         )
         .orderBy("view_id", "month")
     )

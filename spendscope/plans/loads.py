@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from spendscope.operators import ingest
 from spendscope.operators.features import add_features
-from spendscope.operators.latest import latest_per_po, merge_latest
+from spendscope.operators.latest import latest_per_po
+from spendscope.operators.latest import undelivered_orders as open_orders
 from spendscope.schema import PROCESSED_LINE_COLUMNS
-from spendscope.session import new_work_dir
-from spendscope.sources import processed
+from spendscope.session import new_work_dir, shared_dir
+from spendscope.sources import po_state, processed
 from spendscope.sources.csv_files import read_csv_drop
 from spendscope.sources.tables import read_po_files, read_po_lines
 
@@ -130,44 +131,46 @@ def load_prepared(
     return load_prepared_table(spark, *_inputs(spark, tables_dir), target, refresh=refresh)
 
 
-def upsert_latest_po_state(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_merge: int = 1
-) -> DataFrame:
-    """Merge the drops into one current row per PO_ID, in load order.
-
-    Each drop (``files_per_merge`` received files, one by default) is merged
-    into the table left by the previous ones.  Latest-wins merging is
-    associative, so merging a backlog several files at a time ends in the
-    same table.  The enriched lines are written once, partitioned by source
-    file, so each merge reads only its own drop.  The merged table is
-    written as a new version after every drop, which also cuts the lineage.
-    A rerun over the same state folder resumes from its newest complete
-    version: drops already merged are merged again harmlessly (latest wins).
+def merge_new_drops(po_lines: DataFrame, po_files: DataFrame, state_dir: str) -> None:
+    """Merge the lines of accepted files that the state at ``state_dir`` has not seen yet.
+
+    The names of merged files are recorded once their rows are written; after a
+    stop in between, the same files are merged again, which changes nothing.
+    """
+    spark = po_lines.sparkSession
+    shared_dir(spark)
+    merged = f"{state_dir.rstrip('/')}/merged_files"
+    new = po_lines.select("source_file").distinct().join(ingest.accepted_files(po_files), "source_file", "left_semi")
+    if done := processed.complete_folders(spark, merged):
+        new = new.join(spark.read.parquet(*done), "source_file", "left_anti")
+    new = new.checkpoint()
+    if new.isEmpty():
+        return
+    rows = ingest.build_features(po_lines.join(new, "source_file", "left_semi"), po_files)
+    po_state.add_drop(rows.select(*PROCESSED_LINE_COLUMNS), state_dir)
+    processed.write_version(new, merged)
+
+
+def upsert_latest_po_state(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the drops that are new to the state folder; returns one current row per PO_ID.
+
+    A run reads and writes only lines of files that earlier runs on the same
+    folder have not merged.  Latest-wins merging is associative, so drops merged
+    one at a time or all at once end in the same table.
     """
     work = state_dir or new_work_dir(spark, "po-state")
     lines, files = _inputs(spark, tables_dir)
-    staged = f"{work}/drops"
-    enriched = ingest.build_features(lines, files)
-    if processed.latest_complete_version(spark, staged) is None:
-        processed.write_version(enriched, staged, partition_by=["source_file"])
-    drops = processed.read_latest(spark, staged, schema=enriched.schema)
-    order = (
-        drops.select("source_file", "loaded_at")
-        .distinct()
-        .orderBy("loaded_at", "source_file")
-        .collect()
-    )
-    current_dir = f"{work}/current"
-    versions = processed.VersionWriter(spark, current_dir)
-    step = max(1, files_per_merge)
-    for start in range(0, len(order), step):
-        names = [row["source_file"] for row in order[start : start + step]]
-        batch = drops.filter(F.col("source_file").isin(names)).select(*PROCESSED_LINE_COLUMNS)
-        if processed.latest_complete_version(spark, current_dir) is None:
-            merged = latest_per_po(batch)
-        else:
-            merged = merge_latest(processed.read_latest(spark, current_dir), batch)
-        versions.write(merged.select(*PROCESSED_LINE_COLUMNS))
-    if processed.latest_complete_version(spark, current_dir) is None:
-        return latest_per_po(drops.select(*PROCESSED_LINE_COLUMNS))
-    return processed.read_latest(spark, current_dir)
+    merge_new_drops(lines, files, work)
+    current = po_state.read_current(spark, work)
+    if current is None:
+        return latest_per_po(ingest.build_features(lines, files).select(*PROCESSED_LINE_COLUMNS))
+    return current
+
+
+def undelivered_orders(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Orders still open after all drops, per supplier and status, as of the latest load."""
+    lines, files = _inputs(spark, tables_dir)
+    loaded = ingest.accepted_lines(lines, files).agg(F.max("loaded_at").alias("at"))
+    in_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("at").cast("timestamp_ntz"))
+    as_of = loaded.select(in_utc.cast("date")).scalar()
+    return open_orders(upsert_latest_po_state(spark, tables_dir, state_dir), as_of)

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendscope.operators import filters, kpis, pareto, quality, suppliers, views, warehouse
+from spendscope.operators import filters, ingest, kpis, pareto, quality, spellings, suppliers, views, warehouse
 from spendscope.operators.features import default_context, delivered, procurement_features
 from spendscope.session import new_work_dir
 from spendscope.sources.csv_files import export_csv
-from spendscope.sources.tables import read_procurement, read_saved_views
+from spendscope.sources.tables import read_po_files, read_po_lines, read_procurement, read_saved_views
 
 
 def features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,3 +312,23 @@ def saved_view_exports(spark: SparkSession, tables_dir: str, out_dir: str | None
     return views.export_views(
         features(spark, tables_dir), read_saved_views(spark, tables_dir), out_dir or new_work_dir(spark, "exports")
     )
+
+
+# Supplier follow-up ---------------------------------------------------------
+
+
+def core_supplier_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The suppliers that make up 80 percent of spend, month by month."""
+    rows = _notebook_rows(spark, tables_dir)
+    return suppliers.monthly_monitoring(rows, pareto.pareto_cut(pareto_table(spark, tables_dir)))
+
+
+def lead_time_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each supplier's lead time by item category, against what others need for the same."""
+    return suppliers.lead_time_drivers(_notebook_rows(spark, tables_dir))
+
+
+def supplier_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of every supplier name in the warehouse and the received lines."""
+    received = ingest.read_raw_lines(read_po_lines(spark, tables_dir), read_po_files(spark, tables_dir))
+    return spellings.supplier_spellings(read_procurement(spark, tables_dir).select("Supplier").unionByName(received.select("Supplier")))

@@ -33,22 +33,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def latest_complete_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest complete version of a processed table, or None."""
+def complete_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """Paths of all complete versions of a table, oldest first."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
-        return None
-    names = sorted(
-        (s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()),
-        reverse=True,
-    )
-    for name in names:
-        if not name.startswith(_VERSION_PREFIX):
-            continue
-        candidate = f"{table_dir.rstrip('/')}/{name}"
-        if path_exists(spark, f"{candidate}/{_SUCCESS}"):
-            return candidate
-    return None
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
+    paths = [f"{table_dir.rstrip('/')}/{name}" for name in names if name.startswith(_VERSION_PREFIX)]
+    return [path for path in paths if path_exists(spark, f"{path}/{_SUCCESS}")]
+
+
+def latest_complete_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest complete version of a processed table, or None."""
+    return next(reversed(complete_folders(spark, table_dir)), None)
 
 
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
@@ -73,27 +70,3 @@ def read_latest(spark: SparkSession, table_dir: str, schema: StructType | None =
         raise FileNotFoundError(f"no complete table under {table_dir}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
-
-
-class VersionWriter:
-    """Writes successive versions of one table and expires the ones it wrote itself.
-
-    Only versions written through this object in this run are ever removed,
-    and the newest ``keep`` of them always stay, so a reader that has just
-    picked the previous version can still finish.
-    """
-
-    def __init__(self, spark: SparkSession, table_dir: str, keep: int = 2):
-        self.spark = spark
-        self.table_dir = table_dir
-        self.keep = max(1, keep)
-        self.written: list[str] = []
-
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        path = write_version(df, self.table_dir, partition_by)
-        self.written.append(path)
-        while len(self.written) > self.keep:
-            old = self.written.pop(0)
-            fs, p = _fs(self.spark, old)
-            fs.delete(p, True)
-        return path

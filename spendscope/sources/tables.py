@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendscope.sources.processed import path_exists
+
 # Tables of the procurement domain.
 PO_LINES = "po_lines_csv"  # raw order lines from received CSV drops
 PO_FILES = "po_files"  # manifest of received files and their headers
@@ -55,7 +57,7 @@ def register_tables(spark: SparkSession, tables_dir: str, names: tuple[str, ...]
     """
     registered = []
     for name in names:
-        if os.path.exists(table_path(tables_dir, name)) or "://" in tables_dir:
+        if path_exists(spark, table_path(tables_dir, name)):
             read_table(spark, tables_dir, name).createOrReplaceTempView(name)
             registered.append(name)
     return registered

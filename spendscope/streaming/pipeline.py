@@ -19,16 +19,14 @@ Progress lives in the checkpoint folder, so a stopped job resumes where it
 left off without losing or repeating lines.  Late lines (old order dates)
 are ordinary input: no watermark ever drops a line for being late.
 
-The manifest is joined as a static DataFrame; its files are listed when a
-query starts.  Jobs started per arrival (``available_now=True``, the
-default) therefore always see the files received so far; a continuously
-running query must be restarted to see manifest rows added later.
-
-Line de-duplication keeps every (source_file, line_no) key it has seen.
-With ``dedup_within`` set (e.g. ``"7 days"``) the keys are kept only for
-that long in load time, bounding the state; a copy of a line that arrives
-later than that after a newer load would then be dropped as late, so the
-window must cover the longest redelivery delay.
+Lines can arrive before the manifest lists their file.  ``admit_lines`` stands
+before the other jobs: it passes on the lines of accepted files and keeps those of
+unlisted files waiting; each start first passes on what has been listed since.
+The manifest is read when a query starts, so jobs started per arrival
+(``available_now=True``, the default) see all files received so far.
+
+Line de-duplication keeps every (source_file, line_no) key it has seen, since
+nothing is dropped for being late.
 """
 
 from __future__ import annotations
@@ -40,10 +38,9 @@ from pyspark.sql.streaming import StreamingQuery
 from spendscope.operators.features import add_features, default_context, delivered
 from spendscope.operators.ingest import LINE_KEY, accepted_files, clean_tokens, coerce_types, validate_file_headers
 from spendscope.operators.kpis import is_delivered_row, kpi_columns
-from spendscope.operators.latest import latest_per_po, merge_latest
 from spendscope.functions import safe_divide, sum_or_zero
 from spendscope.schema import PROCESSED_LINE_COLUMNS, RAW_LINES_SCHEMA
-from spendscope.sources import processed
+from spendscope.sources import po_state, processed
 
 
 MANIFEST_SCHEMA = (
@@ -85,19 +82,50 @@ def line_drops(spark: SparkSession, landing_glob: str, files_per_batch: int | No
     return reader.parquet(landing_glob)
 
 
-def accepted_unique_lines(lines: DataFrame, po_files: DataFrame, dedup_within: str | None = None) -> DataFrame:
+def _sort_by_listing(lines: DataFrame, po_files: DataFrame, gate_dir: str) -> None:
+    """Pass on lines of accepted files, keep those of unlisted files waiting, leave out rejected ones."""
+    listed = po_files.select(F.col("file_name").alias("source_file"))
+    processed.write_version(lines.join(accepted_files(po_files), "source_file", "left_semi"), f"{gate_dir}/admitted")
+    waiting = lines.join(listed, "source_file", "left_anti")
+    if not waiting.isEmpty():
+        processed.write_version(waiting, f"{gate_dir}/waiting")
+
+
+def admit_lines(lines: DataFrame, po_files: DataFrame, gate_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Pass lines on to ``admitted_drops`` as soon as the manifest lists their file.
+
+    Lines that were waiting are looked at again at every start.  A stop at any
+    point can pass lines on twice, never lose them; the jobs behind it take
+    every line once.
+    """
+    spark = lines.sparkSession
+    seen = processed.complete_folders(spark, f"{gate_dir}/looked_at")
+    done = {r.path for r in spark.read.parquet(*seen).collect()} if seen else set()
+    waiting = [p for p in processed.complete_folders(spark, f"{gate_dir}/waiting") if p not in done]
+    if waiting:
+        _sort_by_listing(spark.read.schema(RAW_LINES_SCHEMA).parquet(*waiting), po_files, gate_dir)
+        processed.write_version(spark.createDataFrame([(p,) for p in waiting], "path string"), f"{gate_dir}/looked_at")
+
+    writer = lines.writeStream.option("checkpointLocation", f"{gate_dir}/progress").foreachBatch(
+        lambda batch, _: _sort_by_listing(batch, po_files, gate_dir)
+    )
+    return _run(writer, available_now)
+
+
+def admitted_drops(spark: SparkSession, gate_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Streaming DataFrame of the lines that ``admit_lines`` has passed on."""
+    return line_drops(spark, f"{gate_dir}/admitted/v-*/*.parquet", files_per_batch)
+
+
+def accepted_unique_lines(lines: DataFrame, po_files: DataFrame) -> DataFrame:
     """Lines of accepted files, each (source_file, line_no) once, missing-value tokens nulled."""
     accepted = lines.join(accepted_files(po_files), "source_file", "left_semi")
-    if dedup_within:
-        unique = accepted.withWatermark("loaded_at", dedup_within).dropDuplicatesWithinWatermark(LINE_KEY)
-    else:
-        unique = accepted.dropDuplicates(LINE_KEY)
-    return clean_tokens(unique)
+    return clean_tokens(accepted.dropDuplicates(LINE_KEY))
 
 
-def enriched_lines(lines: DataFrame, po_files: DataFrame, dedup_within: str | None = None) -> DataFrame:
+def enriched_lines(lines: DataFrame, po_files: DataFrame) -> DataFrame:
     """Accepted, unique lines, typed and with the derived columns (processed layout)."""
-    typed = coerce_types(accepted_unique_lines(lines, po_files, dedup_within))
+    typed = coerce_types(accepted_unique_lines(lines, po_files))
     return add_features(typed).select(*PROCESSED_LINE_COLUMNS)
 
 
@@ -109,10 +137,10 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 def ingest_processed(
     lines: DataFrame, po_files: DataFrame, table_dir: str, checkpoint_dir: str,
-    available_now: bool = True, dedup_within: str | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Append enriched lines to the processed table at ``table_dir`` (exactly once)."""
-    out = enriched_lines(lines, po_files, dedup_within)
+    out = enriched_lines(lines, po_files)
     writer = (
         out.writeStream.format("parquet")
         .outputMode("append")
@@ -127,10 +155,8 @@ def publish_versions(
 ) -> StreamingQuery:
     """Run a streaming aggregate in complete mode, writing each result as a new table version."""
 
-    versions = processed.VersionWriter(result.sparkSession, result_dir)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        versions.write(batch)
+        processed.write_version(batch, result_dir)
 
     writer = (
         result.writeStream.outputMode("complete")
@@ -172,13 +198,13 @@ _DQ_COLUMNS = {
 }
 
 
-def running_data_quality(lines: DataFrame, po_files: DataFrame, dedup_within: str | None = None) -> DataFrame:
+def running_data_quality(lines: DataFrame, po_files: DataFrame) -> DataFrame:
     """Row count, duplicate PO_ID rate and missing rates of the typed lines (one row).
 
     Two de-duplicated branches feed one aggregate: unique lines (for the
     counts) and first sightings of each PO_ID (for the distinct count).
     """
-    typed = coerce_types(accepted_unique_lines(lines, po_files, dedup_within))
+    typed = coerce_types(accepted_unique_lines(lines, po_files))
     line_rows = typed.select(
         F.lit(1).alias("line"),
         F.lit(0).alias("first_id"),
@@ -205,22 +231,15 @@ def running_data_quality(lines: DataFrame, po_files: DataFrame, dedup_within: st
 def merge_latest_state(
     enriched: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Merge every micro-batch into the current-state table by PO_ID (latest load wins).
+    """Merge every micro-batch into the state at ``state_dir`` by PO_ID (latest load wins).
 
-    Each merge writes a new complete version of the table; re-running a
-    batch after a failure merges the same lines again, which changes
-    nothing, so the merge is idempotent.
+    Each merge writes only the batch's own current rows; read the table with
+    ``sources.po_state.read_current``.  Re-running a batch after a failure
+    merges the same lines again, which changes nothing.
     """
 
-    versions = processed.VersionWriter(enriched.sparkSession, state_dir)
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = processed.latest_complete_version(batch.sparkSession, state_dir)
-        if current is None:
-            merged = latest_per_po(batch)
-        else:
-            merged = merge_latest(batch.sparkSession.read.parquet(current), batch)
-        versions.write(merged.select(*PROCESSED_LINE_COLUMNS))
+        po_state.add_drop(batch.select(*PROCESSED_LINE_COLUMNS), state_dir)
 
     writer = enriched.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     return _run(writer, available_now)

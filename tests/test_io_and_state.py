@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendscope.operators.latest import latest_per_po, merge_latest
 from spendscope.plans import loads
-from spendscope.sources import processed
+from spendscope.sources import po_state, processed
 from spendscope.sources.csv_files import export_csv, read_csv_drop
 
 HEADER = "PO_ID,Supplier,Order_Date,Delivery_Date,Item_Category,Order_Status,Quantity,Unit_Price,Negotiated_Price,Defective_Units,Compliance"
@@ -127,21 +127,25 @@ def test_tables_can_be_queried_with_sql(spark, sf0001):
     assert n == spark.read.parquet(os.path.join(sf0001, "procurement.parquet")).count()
 
 
-def test_version_writer_expires_only_its_own_old_versions(spark, scratch):
-    table = os.path.join(scratch, "versions")
-    foreign = processed.write_version(spark.range(1), table)
-    writer = processed.VersionWriter(spark, table, keep=2)
-    paths = [writer.write(spark.range(i + 2)) for i in range(4)]
-    left = sorted(p for p in os.listdir(table) if p.startswith("v-"))
-    assert [os.path.basename(p) for p in paths[-2:]] == left[-2:]
-    assert os.path.basename(foreign) in left and len(left) == 3
-    assert processed.read_latest(spark, table).count() == 5
-
-
-def test_upsert_in_larger_steps_gives_the_same_table(spark, sf0001, scratch):
-    one = loads.upsert_latest_po_state(spark, sf0001, os.path.join(scratch, "a"))
-    many = loads.upsert_latest_po_state(spark, sf0001, os.path.join(scratch, "b"), files_per_merge=5)
-    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_a_later_run_merges_only_new_drops(spark, sf0001, scratch):
+    lines, files = (spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")) for t in ("po_lines_csv", "po_files"))
+    names = sorted(r.source_file for r in lines.select("source_file").distinct().collect())
+    some, state = os.path.join(scratch, "some"), os.path.join(scratch, "state")
+    lines.filter(lines.source_file.isin(names[::2])).write.parquet(os.path.join(some, "po_lines_csv.parquet"))
+    files.write.parquet(os.path.join(some, "po_files.parquet"))
+    first = loads.upsert_latest_po_state(spark, some, state)
+    fresh = _rows(loads.upsert_latest_po_state(spark, sf0001, os.path.join(scratch, "fresh")))
+    assert 0 < first.count() < len(fresh)
+    assert _rows(loads.upsert_latest_po_state(spark, sf0001, state)) == fresh
+    written = processed.complete_folders(spark, state)
+    assert len(written) == 2 and spark.read.parquet(written[1]).filter(F.col("source_file").isin(names[::2])).isEmpty()
+    po_state.compact(spark, state)
+    assert _rows(loads.upsert_latest_po_state(spark, sf0001, state)) == fresh
+    assert processed.complete_folders(spark, state) == written
 
 
 def test_header_check_is_exact_and_null_safe(spark):

@@ -10,7 +10,7 @@ from spendscope.operators.features import default_context
 from spendscope.operators.kpis import kpi_headline
 from spendscope.operators.latest import latest_per_po
 from spendscope.schema import PROCESSED_LINE_COLUMNS, RAW_LINES_SCHEMA
-from spendscope.sources import processed
+from spendscope.sources import po_state, processed
 from spendscope.streaming import pipeline
 from tests.helpers import assert_rows_equal
 
@@ -82,7 +82,7 @@ def test_latest_state_ignores_stale_redelivery(spark, scratch):
     files = _manifest(spark)
     state, ck = os.path.join(scratch, "state"), os.path.join(scratch, "ck")
     _run_rounds(spark, scratch, lambda s: pipeline.merge_latest_state(pipeline.enriched_lines(s, files), state, ck))
-    got = processed.read_latest(spark, state)
+    got = po_state.read_current(spark, state)
     current = {r.PO_ID: (r.source_file, r.Quantity) for r in got.collect()}
     assert current["P1"] == ("b.csv", 5.0)  # the older copy delivered again did not win
     assert "P9" not in current and current["P4"] == ("b.csv", None)
@@ -111,3 +111,19 @@ def test_headers_are_checked_as_files_arrive(spark, scratch):
         pipeline.validate_arriving_files(stream, out, ck).awaitTermination()
     got = {r.file_name: (list(r.missing_columns), r.accepted) for r in spark.read.parquet(out).collect()}
     assert got == {"a.csv": ([], True), "b.csv": ([], True), "bad.csv": (["Compliance"], False)}
+
+
+def test_lines_wait_until_the_manifest_lists_their_file(spark, scratch):
+    files, landing, gate = _manifest(spark), os.path.join(scratch, "landing"), os.path.join(scratch, "gate")
+    table, ck = os.path.join(scratch, "processed"), os.path.join(scratch, "ck")
+    for i, rows in enumerate(_drops()):
+        spark.createDataFrame(rows, RAW_LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"drop-{i}"))
+    counts = []
+    for known in (files.filter("file_name = 'a.csv'"), files.filter("file_name = 'a.csv'"), files, files):
+        lines = pipeline.line_drops(spark, os.path.join(landing, "drop-*", "*.parquet"))
+        pipeline.admit_lines(lines, known, gate).awaitTermination()
+        pipeline.ingest_processed(pipeline.admitted_drops(spark, gate), known, table, ck).awaitTermination()
+        counts.append(spark.read.parquet(table).count())
+    assert counts == [2, 2, 5, 5]
+    assert_rows_equal([tuple(r) for r in spark.read.parquet(table).select(*PROCESSED_LINE_COLUMNS).collect()],
+                      [tuple(r) for r in _batch_lines(spark).select(*PROCESSED_LINE_COLUMNS).collect()])
