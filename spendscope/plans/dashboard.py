@@ -8,24 +8,23 @@ whole table: data quality, supplier deep-dive, correlation, executive
 summaries, scorecard and Pareto analysis.
 
 Panels are returned together in one long table (section, subject, metric,
-value) so a single action materialises them all.  The dashboard persists
+value) so a single action materialises them all.  The dashboard checkpoints
 its filtered lines once and shares them between panels, as the dashboard
 shares its filtered frame between widgets.  The notebook run instead
-persists its small intermediate results (one row per supplier, one per
+checkpoints its small intermediate results (one row per supplier, one per
 category) and derives every supplier panel, the summaries and the Pareto
 analysis from them, so the lines are read three times in all.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.operators import filters, kpis, pareto, quality, suppliers
 from spendscope.operators.features import delivered, procurement_features
 from spendscope.plans.reports import saved_view_filter
-from spendscope.session import new_work_dir
+from spendscope.session import new_work_dir, shared_dir
 from spendscope.sources.csv_files import export_csv
 from spendscope.sources.tables import read_procurement
 
@@ -48,11 +47,12 @@ def dashboard_refresh(
     spark: SparkSession, tables_dir: str, view_id: int | None = None, export_dir: str | None = None
 ) -> DataFrame:
     """Every dashboard panel for a saved view's selection (the first view when none is named)."""
+    shared_dir(spark)
     view = saved_view_filter(spark, tables_dir, view_id)
     raw = filters.raw_order_date_prefilter(read_procurement(spark, tables_dir), view)
-    base = filters.base_filter(procurement_features(raw), view).persist(StorageLevel.MEMORY_AND_DISK)
+    base = filters.base_filter(procurement_features(raw), view).checkpoint()
     analysis = delivered(base) if view.delivered_only else base
-    stats = suppliers.supplier_stats(analysis).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = suppliers.supplier_stats(analysis).checkpoint()
 
     exported = export_csv(analysis, export_dir or new_work_dir(spark, "dashboard-export"))
     export_panel = analysis.agg(F.count("*").alias("rows")).select(
@@ -85,10 +85,11 @@ def dashboard_refresh(
 
 def notebook_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ad-hoc analysis end to end over the whole processed table."""
+    shared_dir(spark)
     features = procurement_features(read_procurement(spark, tables_dir))
     rows = delivered(features)
-    stats = suppliers.supplier_stats(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    rates = suppliers.category_savings_rate(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = suppliers.supplier_stats(rows).checkpoint()
+    rates = suppliers.category_savings_rate(rows).checkpoint()
     table = pareto.pareto(rows, spend=stats)
 
     dq = quality.notebook_data_quality(features).select(
