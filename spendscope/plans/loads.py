@@ -21,7 +21,7 @@ from spendscope.operators.latest import undelivered_orders as open_orders
 from spendscope.schema import PROCESSED_LINE_COLUMNS
 from spendscope.session import new_work_dir, shared_dir
 from spendscope.sources import po_state, processed
-from spendscope.sources.csv_files import read_csv_drop
+from spendscope.sources.csv_files import read_csv_drop, read_received_files
 from spendscope.sources.tables import read_po_files, read_po_lines
 
 log = logging.getLogger(__name__)
@@ -98,6 +98,16 @@ def write_processed_table(po_lines: DataFrame, po_files: DataFrame, table_dir: s
     return processed.write_version(rows, table_dir)
 
 
+def load_received_files(spark: SparkSession, folder: str, po_files: DataFrame, table_dir: str) -> DataFrame:
+    """Load a folder of received CSV files into the processed table at ``table_dir``; returns the rows as written.
+
+    Headers are checked in the manifest before any file is opened, so only
+    accepted files are read.  Rejected ones are listed as ``write_processed_table`` does.
+    """
+    accepted = po_files.join(ingest.accepted_files(po_files).withColumnRenamed("source_file", "file_name"), "file_name", "left_semi")
+    return spark.read.parquet(write_processed_table(read_received_files(spark, folder, accepted), po_files, table_dir))
+
+
 def rejected_files(spark: SparkSession, table_dir: str) -> DataFrame:
     """The files rejected by the newest build of the processed table at ``table_dir``."""
     return processed.read_latest(spark, table_dir.rstrip("/") + REJECTED_SUFFIX)

@@ -70,3 +70,20 @@ def test_files_of_every_layout_read_back_as_their_lines(spark, data_root, scratc
     want = loaded.join(keys, ["source_file", "line_no"], "left_semi").select(*cols)
     assert want.count() > 0
     assert_rows_equal([tuple(r) for r in got.select(*cols).collect()], [tuple(r) for r in want.collect()])
+
+
+def test_received_files_reach_the_processed_table(spark, sf0001, scratch):
+    from spendscope.plans import loads
+
+    folder = os.path.join(scratch, "received")
+    os.makedirs(folder)
+    _write_files(spark, sf0001, folder)
+    files = spark.read.parquet(os.path.join(sf0001, "po_files.parquet"))
+    rows = loads.load_received_files(spark, folder, files, os.path.join(scratch, "table"))
+    accepted = {r.file_name: r.received_at for r in files.join(loads.validate_file_headers(spark, sf0001).filter("accepted"), "file_name").collect()}
+    got = rows.groupBy("source_file").agg({"line_no": "max", "loaded_at": "max", "*": "count"}).collect()
+    assert got and all(r["max(loaded_at)"] == accepted[r.source_file] and r["max(line_no)"] == r["count(1)"] + 1 for r in got)
+    # Compared by content: lines that a file's encoding can't hold are missing, which moves later line numbers.
+    key = ["source_file", "PO_ID", "Order_Date", "Quantity", "Total_Spend", "Is_Delivered", "Notes"]
+    want = {tuple(r) for r in loads.build_features(spark, sf0001).select(*key).collect()}
+    assert {tuple(r) for r in rows.select(*key).collect()} <= want
