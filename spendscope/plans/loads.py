@@ -10,12 +10,14 @@ folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.operators import ingest
 from spendscope.operators.features import add_features
+from spendscope.operators.history import loaded_lines, order_history
 from spendscope.operators.latest import latest_per_po
 from spendscope.operators.latest import undelivered_orders as open_orders
 from spendscope.schema import PROCESSED_LINE_COLUMNS
@@ -141,10 +143,11 @@ def load_prepared(
     return load_prepared_table(spark, *_inputs(spark, tables_dir), target, refresh=refresh)
 
 
-def merge_new_drops(po_lines: DataFrame, po_files: DataFrame, state_dir: str) -> None:
+def merge_new_drops(po_lines: DataFrame, po_files: DataFrame, state_dir: str, add: Callable[[DataFrame, str], str] = po_state.add_drop) -> None:
     """Merge the lines of accepted files that the state at ``state_dir`` has not seen yet.
 
-    The names of merged files are recorded once their rows are written; after a
+    ``add`` writes the processed lines of the new files into the state.  The
+    names of merged files are recorded once their rows are written; after a
     stop in between, the same files are merged again, which changes nothing.
     """
     spark = po_lines.sparkSession
@@ -157,7 +160,7 @@ def merge_new_drops(po_lines: DataFrame, po_files: DataFrame, state_dir: str) ->
     if new.isEmpty():
         return
     rows = ingest.build_features(po_lines.join(new, "source_file", "left_semi"), po_files)
-    po_state.add_drop(rows.select(*PROCESSED_LINE_COLUMNS), state_dir)
+    add(rows.select(*PROCESSED_LINE_COLUMNS), state_dir)
     processed.write_version(new, merged)
 
 
@@ -177,6 +180,21 @@ def upsert_latest_po_state(spark: SparkSession, tables_dir: str, state_dir: str
     return current
 
 
+def po_state_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Every state that each purchase order had in successive drops, and from when to when it held.
+
+    The folder keeps one line per order and load.  A run adds the lines of
+    files that earlier runs on it have not merged, and writes nothing else.
+    """
+    work = history_dir or new_work_dir(spark, "po-history")
+    lines, files = _inputs(spark, tables_dir)
+    merge_new_drops(lines, files, work, lambda new, folder: processed.write_version(loaded_lines(new), folder))
+    parts = processed.complete_folders(spark, work)
+    stored = spark.read.parquet(*parts) if parts else ingest.build_features(lines, files)
+    # An interrupted run can have stored some lines twice, and one load can span several runs.
+    return order_history(loaded_lines(stored))
+
+
 def undelivered_orders(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Orders still open after all drops, per supplier and status, as of the latest load."""
     lines, files = _inputs(spark, tables_dir)
