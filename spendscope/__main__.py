@@ -9,8 +9,10 @@ result into a new folder (it must not exist yet).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
+from spendscope.operators.filters import ViewFilter
 from spendscope.plans import dashboard, loads, reports
 from spendscope.session import build_session
 
@@ -36,10 +38,10 @@ JOBS = {
             loads,
             [
                 "validate_file_headers", "read_raw_lines", "coerce_raw_types", "build_features", "coercion_failures",
-                "file_load_audit",
+                "file_load_audit", "po_state_history", "undelivered_orders",
             ],
         ),
-        (dashboard, ["dashboard_refresh", "notebook_report"]),
+        (dashboard, ["dashboard_refresh", "notebook_report", "processed_dashboard"]),
     )
     for name in names
 }
@@ -60,12 +62,26 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", default=None, help="Spark master (default: the session's)")
     parser.add_argument("--view-id", type=int, help=f"saved view to report on ({', '.join(ONE_VIEW)})")
+    chosen = parser.add_argument_group("selection of processed_dashboard", "without a list, every value is selected")
+    chosen.add_argument("--supplier", action="append", help="supplier to select (repeatable)")
+    chosen.add_argument("--category", action="append", help="item category to select (repeatable)")
+    chosen.add_argument("--status", action="append", help="order status to select (repeatable)")
+    chosen.add_argument("--start-date", type=dt.date.fromisoformat, help="first order date")
+    chosen.add_argument("--end-date", type=dt.date.fromisoformat, help="last order date")
+    chosen.add_argument("--all-lines", action="store_true", help="analyse undelivered lines too")
+    chosen.add_argument("--table-dir", help="stored processed table; built there when absent")
+    chosen.add_argument("--export-dir", help="new folder for the selected lines as CSV")
     args = parser.parse_args(argv)
     if args.view_id is not None and args.job not in ONE_VIEW:
         parser.error(f"{args.job} does not take a saved view")
+    selection = ViewFilter(args.supplier, args.category, args.status, args.start_date, args.end_date, not args.all_lines)
+    if args.job != "processed_dashboard" and (selection != ViewFilter() or args.table_dir or args.export_dir):
+        parser.error(f"{args.job} does not take a selection")
 
     spark = build_session(args.master)
     options = {} if args.view_id is None else {"view_id": args.view_id}
+    if args.job == "processed_dashboard":
+        options = {"selection": selection, "table_dir": args.table_dir, "export_dir": args.export_dir}
     df = JOBS[args.job](spark, args.tables_dir, **options)
     if args.out:
         writer = df.write.mode("errorifexists")

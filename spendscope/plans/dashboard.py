@@ -14,15 +14,22 @@ shares its filtered frame between widgets.  The notebook run instead
 checkpoints its small intermediate results (one row per supplier, one per
 category) and derives every supplier panel, the summaries and the Pareto
 analysis from them, so the lines are read three times in all.
+
+``processed_dashboard`` reports on the stored processed table instead, for a
+selection that the caller makes.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendscope.functions import nan_to_null
 from spendscope.operators import filters, kpis, pareto, quality, suppliers
 from spendscope.operators.features import delivered, procurement_features
+from spendscope.plans.loads import load_prepared
 from spendscope.plans.reports import saved_view_filter
 from spendscope.session import new_work_dir, shared_dir
 from spendscope.sources.csv_files import export_csv
@@ -83,6 +90,47 @@ def dashboard_refresh(
     return out
 
 
+def _panel(df: DataFrame, panel: str, subject: str | None = None) -> DataFrame:
+    """A panel's rows in long form: every column but the subject is a metric, NaN is NULL."""
+    named = df.select(F.lit("").alias("_subject") if subject is None else F.col(subject).cast("string").alias("_subject"), *[c for c in df.columns if c != subject])
+    metrics = [F.struct(F.lit(c).alias("metric"), nan_to_null(F.col(c).cast("double")).alias("value")) for c in named.columns[1:]]
+    return named.select(F.lit(panel).alias("panel"), F.col("_subject").alias("subject"), F.inline(F.array(*metrics)))
+
+
+def processed_dashboard(
+    spark: SparkSession,
+    tables_dir: str,
+    selection: filters.ViewFilter = filters.ViewFilter(),
+    table_dir: str | None = None,
+    export_dir: str | None = None,
+) -> DataFrame:
+    """The dashboard of a selection, reported from the processed table at ``table_dir``.
+
+    The table is built first where none is complete.  The selected lines are
+    written as CSV to ``export_dir``.  Each panel scans only its own columns of
+    the stored table; the supplier panels share one aggregation.
+    """
+    stored = load_prepared(spark, tables_dir, table_dir)
+    base = filters.base_filter(stored, selection)
+    analysis = filters.analysis_set(stored, selection)
+    export_csv(analysis, export_dir or new_work_dir(spark, "dashboard-export"))
+
+    stats = suppliers.supplier_stats(analysis)
+    # Infinite amounts can add up to NaN, which Spark would rank first.
+    numbers = {c: nan_to_null(F.col(c)) for c, kind in stats.dtypes if kind == "double"}
+    stats = stats.withColumns(numbers).checkpoint()
+    panels = [
+        _panel(kpis.kpi_headline(base, selection.delivered_only), "kpi_headline"),
+        _panel(suppliers.top_spend(analysis, stats=stats), "top_spend", "Supplier"),
+        _panel(suppliers.top_lead_time(analysis, stats=stats), "top_lead_time", "Supplier"),
+        _panel(kpis.monthly_trend(analysis), "monthly_trend", "month"),
+        _panel(suppliers.suppliers_to_investigate(analysis, stats=stats), "suppliers_to_investigate", "Supplier"),
+        _panel(quality.dq_summary(base), "dq_summary"),
+        _panel(quality.missing_by_column(base), "missing_by_column", "column_name"),
+    ]
+    return reduce(DataFrame.unionByName, panels)
+
+
 def notebook_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ad-hoc analysis end to end over the whole processed table."""
     shared_dir(spark)
