@@ -25,15 +25,15 @@ _LOCAL, _LABEL = "A-Za-z0-9._%+-", "A-Za-z0-9-"
 _PATTERNS = {
     "email": rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[{_LABEL}]++\.[{_LABEL}.]++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9][\x20\-0-9]++",
+    "card": r"[0-9][\x20\-0-9]{12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = tuple(_PATTERNS)
 #: One character for one, so that places stay the same.  Nested repetitions would
 #: exhaust the stack of Java's regular expressions on long texts.
 _MASKS = {
-    "email": (rf"\.(?![{_LABEL}])|(?<![{_LABEL}])\.", "_"),
-    "card": (r"[\x20\-](?![0-9])|(?<![0-9])[\x20\-]", "x"),
+    "email": (rf"\.(?![{_LABEL}])|(?<![{_LABEL}])\.", "%"),
+    "card": (r"[\x20\-](?![0-9])|(?<![0-9])[\x20\-]", "."),
 }
 _OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 #: Common top-level domains, private networks, card issuers' first digits, frequent calling codes.
@@ -50,6 +50,7 @@ _CUES = {
     "phone": r"(?i)(?:phone|tel|call|mobile|fax)\W*$",
 }
 _AROUND = 24
+_BLOCK_SPANS = 64
 
 
 def _digits(value: Column) -> Column:
@@ -84,22 +85,30 @@ def _spans(kind: str, text: Column) -> Column:
     masked = F.regexp_replace(text, *_MASKS[kind]) if kind in _MASKS else text
     found = F.regexp_extract_all(masked, F.lit(_PATTERNS[kind]), F.lit(0))
     gaps = F.split(masked, _PATTERNS[kind], -1)
-    steps = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    steps = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap"), F.right(gap, F.lit(_AROUND)).alias("before")))
+    steps = F.zip_with(steps, F.slice(gaps, 2, F.size(found)), lambda step, gap: F.struct(step["value"].alias("value"), step["gap"].alias("gap"), step["before"].alias("before"), F.left(gap, F.lit(1)).alias("after")))
+    fields = "start:int,end:int,value:string,before:string,after:string"
+    none, no_blocks = F.array().cast(f"array<struct<{fields}>>"), F.array().cast(f"array<array<struct<{fields}>>>")
 
+    # Appending copies an array, so spans gather in short blocks: texts with very many stay affordable.
     def place(done: Column, step: Column) -> Column:
         start = done["end"] + step["gap"]
         end = start + F.length(step["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"))
-        return F.struct(end.alias("end"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        span = F.array(F.struct(start.alias("start"), end.alias("end"), *[step[name].alias(name) for name in ("value", "before", "after")]))
+        full = F.size(done["block"]) == _BLOCK_SPANS
+        return F.struct(
+            end.alias("end"),
+            F.when(full, span).otherwise(F.concat(done["block"], span)).alias("block"),
+            F.when(full, F.concat(done["blocks"], F.array(done["block"]))).otherwise(done["blocks"]).alias("blocks"),
+        )
 
-    placed = F.aggregate(steps, F.struct(F.lit(0).alias("end"), empty.alias("spans")), place)["spans"]
+    start = F.struct(F.lit(0).alias("end"), none.alias("block"), no_blocks.alias("blocks"))
+    placed = F.aggregate(steps, start, place, lambda done: F.flatten(F.concat(done["blocks"], F.array(done["block"]))))
     if kind == "card":
         placed = F.filter(placed, lambda s: F.length(_digits(s["value"])).between(13, 19))
 
     def vote(span: Column) -> Column:
-        before = F.substring(text, F.greatest(span["start"] - _AROUND, F.lit(0)) + 1, F.least(span["start"], F.lit(_AROUND)))
-        after = F.substring(text, span["end"] + 1, F.lit(1))
+        before, after = span["before"], span["after"]
         around = F.when(before.rlike(_CUES[kind]), 1).when(before.rlike(r"[\p{L}\p{N}]$") | after.rlike(r"^[\p{L}\p{N}]"), -1).otherwise(0)
         return F.struct(
             F.lit(kind).alias("kind"),

@@ -41,6 +41,7 @@ def test_rules_match_plain_statement(spark):
     parts = ["a", "b.c", "@", ".", "..", "_", "x-y", " ", "é", "\n", "-", "+", "1", "255", "0256", "4111 1111 1111 1111", "4111-1111-1111-1112", "(12)", "7", "\U0001f600", "10.0.0.1", "me@x.org", "+1 (017) 555-7713", "+49", "  "]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 30))) for _ in range(3000)]
     texts += [None, "", "a@b.c_d@e.f", "a@b..c", "1.2.3.4.5.6.7.8", "9" * 50_000, "a" * 100_000 + "@", "1 " * 30_000, "a@" + "b." * 9_000 + "c", "+1" + " " * 20_000]
+    texts += [" , ".join(f"10.0.{i % 256}.{i % 200}" for i in range(5_000)), "\n".join(str(i) for i in range(30_000))]
     docs = spark.createDataFrame([(i if i % 5 else None, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
     rows = find_personal_data(docs.coalesce(1)).collect()
     assert len(rows) == len(texts)
