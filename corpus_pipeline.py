@@ -16,14 +16,15 @@ from spendscope.llm.decontamination import drop_contaminated
 from spendscope.llm.line_dedup import apply_bitmaps, line_bitmaps
 from spendscope.llm.mixing import cycled_weights, mix_sources
 from spendscope.llm.ngram_join import keep_one_of_each_group
-from spendscope.llm.quality_rules import keep_good, order_rules
+from spendscope.llm.quality_rules import keep_good
+from spendscope.llm.queries import corpus_rules
 from spendscope.session import new_work_dir
 from spendscope.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return keep_good(docs, order_rules(docs))
+    return keep_good(docs, corpus_rules(spark, docs, tables_dir))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

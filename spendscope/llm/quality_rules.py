@@ -4,10 +4,14 @@ A document is kept if it passes every rule, so the order of the rules changes
 the work, not the outcome.  The rules are timed on a sample, together with
 the share of documents that each rejects, and then run in descending order of
 rejections per second; a document's first failure ends its evaluation.
+
+Abusive words differ by language and inflect, so where some documents are
+labelled, ``abuse_rule`` learns how such words begin.
 """
 
 from __future__ import annotations
 
+import re
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -26,6 +30,9 @@ SYMBOLS = "#*$%&|<>"
 #: Insults that mark abusive text.
 INSULTS = frozenset("clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
 
+_LETTERS = re.compile(r"[^\W\d_]+")
+_BEGINNINGS = range(4, 9)
+
 _SYMBOL_BYTES = np.isin(np.arange(256), list(SYMBOLS.encode()))
 _SPACE_BYTES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
@@ -76,6 +83,11 @@ class Measured:
         repeated[1] |= repeated[0]
         return int(np.count_nonzero(repeated))
 
+    @cached_property
+    def letter_words(self) -> Counter[str]:
+        """Runs of letters in lower case, with how often each occurs."""
+        return Counter(_LETTERS.findall(self.text.lower()))
+
     @cached_property
     def n_insults(self) -> int:
         words = self.text.lower()
@@ -106,6 +118,50 @@ RULES = (
 )
 
 
+def abusive_beginnings(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 50_000
+) -> frozenset[str]:
+    """Word beginnings of four to eight letters that mark abusive texts, learned from labelled documents.
+
+    A beginning counts if at least five abusive documents have it, and ten
+    times as many as others.  It is learned from about ``sample_rows`` labelled
+    documents, picked by a hash of their id.  Null labels and ids are left out;
+    without abusive documents there is nothing to learn.
+    """
+    known = labels.filter(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("_label"))
+    share = min(1.0, sample_rows / max(1, known.count()))
+    chosen = known.filter(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = (Counter(), Counter())
+        for batch in batches:
+            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+                words = Measured(text.as_py()).letter_words
+                seen[label != 0].update({word[:n] for word in words for n in _BEGINNINGS if len(word) >= n})
+        marks = list(seen[0].keys() | seen[1].keys())
+        yield pa.RecordBatch.from_pydict({"mark": pa.array(marks, pa.string()), "abusive": pa.array([seen[1][m] for m in marks], pa.int64()), "other": pa.array([seen[0][m] for m in marks], pa.int64())})
+
+    texts = docs.select(id_col, text_col).join(chosen, id_col).select(text_col, "_label")
+    counts = texts.mapInArrow(count, "mark string, abusive long, other long").groupBy("mark").agg(F.sum("abusive").alias("abusive"), F.sum("other").alias("other"))
+    return frozenset(row.mark for row in counts.filter("abusive >= 5 AND abusive >= 10 * other").select("mark").collect())
+
+
+def abuse_rule(beginnings: frozenset[str]) -> Rule:
+    """Rejects texts in which two words or more begin in one of the given ways."""
+    sizes = sorted({len(mark) for mark in beginnings})
+
+    def fails(text: Measured) -> bool:
+        found = 0
+        for word, times in text.letter_words.items() if sizes else ():
+            if any(word[:n] in beginnings for n in sizes):
+                found += times
+                if found >= 2:
+                    return True
+        return False
+
+    return Rule("abusive words", fails)
+
+
 def order_rules(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> tuple[Rule, ...]:
     """The rules by rejections per second, highest first, as measured on about ``sample_rows`` documents.
 

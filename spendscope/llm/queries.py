@@ -14,11 +14,12 @@ from spendscope.llm.line_dedup import apply_bitmaps, line_bitmaps
 from spendscope.llm.mixing import cycled_weights, mix_sources
 from spendscope.llm.ngram_join import near_duplicate_groups
 from spendscope.llm.personal_data import KINDS, find_personal_data
-from spendscope.llm.quality_rules import judge, order_rules
+from spendscope.llm.quality_rules import RULES, Rule, abuse_rule, abusive_beginnings, judge, order_rules
 from spendscope.llm.substring_dedup import remove_repeated_passages
 from spendscope.llm.token_counts import count_tokens
 from spendscope.session import new_work_dir
-from spendscope.sources.tables import read_table
+from spendscope.sources.processed import path_exists
+from spendscope.sources.tables import read_table, table_path
 
 
 def _fold(folds: int) -> Column:
@@ -32,11 +33,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
 
 
+def corpus_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> tuple[Rule, ...]:
+    """The quality rules in the order to apply them, with one learned from the ``labels`` table where the folder has it."""
+    rules = RULES
+    if path_exists(spark, table_path(tables_dir, "labels")):
+        rules = (*RULES, abuse_rule(abusive_beginnings(docs, read_table(spark, tables_dir, "labels"))))
+    return order_rules(docs, rules=rules)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document and whether it passes the quality rules."""
     docs = read_table(spark, tables_dir, "documents")
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = judge(docs, order_rules(docs), report=measures)
+    judged = judge(docs, corpus_rules(spark, docs, tables_dir), report=measures)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", *measures, failed.alias("base_failed"), "kept")
 

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from spendscope.llm.quality_rules import RULES, Measured, Rule, judge, keep_good, order_rules
+from spendscope.llm.quality_rules import RULES, Measured, Rule, abuse_rule, abusive_beginnings, judge, keep_good, order_rules
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -55,6 +55,21 @@ def test_rules_are_ordered_by_rejections_per_second(spark):
     assert [r.name for r in order_rules(docs, rules=(never, slow, quick))] == ["quick", "slow", "never"]
 
 
+def test_abusive_words_are_learned_from_labels(spark):
+    # Invented words stand for abuse; their endings vary.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(3, 9)))
+    text = lambda bad: " ".join([word() for _ in range(60)] + ["Zwuxel" + word() for _ in range(3 * bad)])
+    rows = [(i, text(i % 4 == 0), "x") for i in range(400)] + [(None, text(1), "x"), (900, None, "x"), (901, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0), "y") for i in range(0, 200)] + [(900, None, "y"), (None, 1, "y"), (901, 0, "y")], "doc_id long, toxic int, text string")
+    rule = abuse_rule(abusive_beginnings(docs, labels))
+    held_out = {r.doc_id: r.kept for r in judge(docs, (rule,)).collect() if r.doc_id is not None and r.doc_id >= 200}
+    assert {i for i, kept in held_out.items() if not kept} == set(range(200, 400, 4))
+    assert abusive_beginnings(docs, labels.limit(0)) == abusive_beginnings(docs.limit(0), labels) == frozenset()
+    assert not abuse_rule(frozenset()).fails(Measured("any text"))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert order_rules(docs) == RULES
