@@ -125,10 +125,13 @@ def abusive_beginnings(
 
     A beginning counts if at least five abusive documents have it, and ten
     times as many as others.  It is learned from about ``sample_rows`` labelled
-    documents, picked by a hash of their id.  Null labels and ids are left out;
-    without abusive documents there is nothing to learn.
+    documents, picked by a hash of their id; as ids are taken once, that many
+    ids and labels are small enough to broadcast, and no texts are shuffled.
+    An id labelled more than once is abusive if any label says so.  Null labels
+    and ids are left out; without abusive documents there is nothing to learn.
     """
-    known = labels.filter(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("_label"))
+    known = labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+    known = known.groupBy(id_col).agg(F.max(F.col(label_col).cast("int")).alias("_label"))
     share = min(1.0, sample_rows / max(1, known.count()))
     chosen = known.filter(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
 
@@ -141,7 +144,7 @@ def abusive_beginnings(
         marks = list(seen[0].keys() | seen[1].keys())
         yield pa.RecordBatch.from_pydict({"mark": pa.array(marks, pa.string()), "abusive": pa.array([seen[1][m] for m in marks], pa.int64()), "other": pa.array([seen[0][m] for m in marks], pa.int64())})
 
-    texts = docs.select(id_col, text_col).join(chosen, id_col).select(text_col, "_label")
+    texts = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(text_col, "_label")
     counts = texts.mapInArrow(count, "mark string, abusive long, other long").groupBy("mark").agg(F.sum("abusive").alias("abusive"), F.sum("other").alias("other"))
     return frozenset(row.mark for row in counts.filter("abusive >= 5 AND abusive >= 10 * other").select("mark").collect())
 
