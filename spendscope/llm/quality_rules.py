@@ -118,35 +118,66 @@ RULES = (
 )
 
 
+def _level(sizes: list[int], total: int) -> float:
+    """The largest number of rows to take from each group so that all together give ``total``; smaller groups are whole."""
+    left = total
+    for done, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - done) >= left:
+            return left / (len(sizes) - done)
+        left -= size
+    return max(sizes, default=0)
+
+
 def abusive_beginnings(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 50_000
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", lang_col: str = "lang", sample_rows: int = 50_000
 ) -> frozenset[str]:
     """Word beginnings of four to eight letters that mark abusive texts, learned from labelled documents.
 
     A beginning counts if at least five abusive documents have it, and ten
-    times as many as others.  It is learned from about ``sample_rows`` labelled
-    documents, picked by a hash of their id; as ids are taken once, that many
-    ids and labels are small enough to broadcast, and no texts are shuffled.
+    times as many as others.  Two are enough where it is, after smoothing, 90
+    times as common in a language's abusive documents as in others, so
+    languages with few of them are learned too.  At most about ``sample_rows``
+    labelled documents are read, as many from each language and label; those
+    with fewer are read whole.  Their ids are few enough to broadcast, and no
+    texts are shuffled.  Without a language column all documents are of one.
     An id labelled more than once is abusive if any label says so.  Null labels
     and ids are left out; without abusive documents there is nothing to learn.
     """
     known = labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-    known = known.groupBy(id_col).agg(F.max(F.col(label_col).cast("int")).alias("_label"))
-    share = min(1.0, sample_rows / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
+    known = known.groupBy(id_col).agg((F.max(F.col(label_col).cast("int")) != 0).alias("_abusive"))
+    lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("")) if lang_col in docs.columns else F.lit("")
+    known = docs.select(id_col, lang.alias("_lang")).join(known, id_col)
+    sizes = {(r["_lang"], r["_abusive"]): r["count"] for r in known.groupBy("_lang", "_abusive").count().collect()}
+    level = _level(list(sizes.values()), sample_rows)
+    taken = {key: min(size, level) for key, size in sizes.items()}
+    others = sum(n for (_, abusive), n in taken.items() if not abusive)
+    if not any(abusive for _, abusive in taken):
+        return frozenset()
+    groups = [(*key, n / sizes[key], taken.get((key[0], True), 0) / max(others, 1)) for key, n in taken.items()]
+    shares = docs.sparkSession.createDataFrame(groups, "_lang string, _abusive boolean, _share double, _odds double")
+    chosen = known.join(F.broadcast(shares), ["_lang", "_abusive"]).filter(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < F.col("_share") * 1_000_000)
+    chosen = chosen.dropDuplicates([id_col])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = (Counter(), Counter())
+        seen: dict[tuple, Counter[str]] = {}
         for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+            for text, *group in zip(batch.column(0), *(x.to_pylist() for x in batch.columns[1:])):
                 words = Measured(text.as_py()).letter_words
-                seen[label != 0].update({word[:n] for word in words for n in _BEGINNINGS if len(word) >= n})
-        marks = list(seen[0].keys() | seen[1].keys())
-        yield pa.RecordBatch.from_pydict({"mark": pa.array(marks, pa.string()), "abusive": pa.array([seen[1][m] for m in marks], pa.int64()), "other": pa.array([seen[0][m] for m in marks], pa.int64())})
-
-    texts = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(text_col, "_label")
-    counts = texts.mapInArrow(count, "mark string, abusive long, other long").groupBy("mark").agg(F.sum("abusive").alias("abusive"), F.sum("other").alias("other"))
-    return frozenset(row.mark for row in counts.filter("abusive >= 5 AND abusive >= 10 * other").select("mark").collect())
+                seen.setdefault(tuple(group), Counter()).update({word[:n] for word in words for n in _BEGINNINGS if len(word) >= n})
+        for (lang, abusive, share, odds), marks in seen.items():
+            numbers = np.fromiter(marks.values(), dtype=np.int64, count=len(marks))
+            same = lambda value, kind: pa.array([value] * len(marks), kind)
+            columns = [pa.array(marks.keys(), pa.string()), same(lang, pa.string()), same(odds, pa.float64())]
+            columns += [pa.array(numbers * abusive), pa.array(numbers * (not abusive)), pa.array(numbers * ((1 if abusive else -10) / share))]
+            yield pa.RecordBatch.from_arrays(columns, ["mark", "lang", "odds", "abusive", "other", "balance"])
+
+    texts = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(text_col, "_lang", "_abusive", "_share", "_odds")
+    counts = texts.mapInArrow(count, "mark string, lang string, odds double, abusive long, other long, balance double")
+    sums = [F.sum(name).alias(name) for name in ("abusive", "other", "balance")]
+    by_lang = counts.groupBy("mark", "lang").agg(F.max("odds").alias("odds"), *sums)
+    by_mark = by_lang.groupBy("mark").agg(*sums, F.collect_list(F.when(F.col("abusive") >= 2, F.struct("abusive", "odds"))).alias("langs"))
+    telling = F.exists("langs", lambda x: x["abusive"] + 3 * x["odds"] >= 90 * x["odds"] * (F.col("other") + 3))
+    return frozenset(row.mark for row in by_mark.filter(((F.col("abusive") >= 5) & (F.col("balance") >= 0)) | telling).select("mark").collect())
 
 
 def abuse_rule(beginnings: frozenset[str]) -> Rule:

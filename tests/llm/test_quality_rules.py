@@ -70,6 +70,20 @@ def test_abusive_words_are_learned_from_labels(spark):
     assert not abuse_rule(frozenset()).fails(Measured("any text"))
 
 
+def test_abusive_words_of_a_rare_language_are_learned(spark):
+    # Invented words stand for abuse; four labelled documents of the rare language have them.
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(3, 9)))
+    text = lambda mark: " ".join([word() for _ in range(60)] + [mark + word() for _ in range(3 if mark else 0)])
+    rows = [(i, text("zwuxel" if i % 4 == 0 else ""), "common") for i in range(3000)]
+    rows += [(i, text("qyrrov" if i % 10 == 0 else ""), "rare") for i in range(3000, 3080)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % (4 if i < 3000 else 10) == 0)) for i in range(3040)], "doc_id long, toxic int")
+    rule = abuse_rule(abusive_beginnings(docs, labels, sample_rows=1000))
+    rejected = {r.doc_id for r in judge(docs, (rule,)).collect() if not r.kept}
+    assert rejected == {*range(0, 3000, 4), *range(3000, 3080, 10)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert order_rules(docs) == RULES
