@@ -5,7 +5,9 @@ number of digits), a gazetteer of well-known beginnings or endings, and the
 text around it.  Expectation-maximisation over the votes of the whole corpus
 estimates how reliable each labeler is and how likely each span is real; a
 naive Bayes classifier fitted to these estimates then decides about spans
-whose rule fails.  Spans whose rule holds are always reported.  Only DataFrame
+whose rule fails, and about wider candidates: addresses written with "at" in
+brackets, and numbers without a country code after a word such as "phone".
+Spans of the plain patterns whose rule holds are always reported.  Only DataFrame
 functions touch the texts; the driver sees a count for each combination of votes.
 """
 
@@ -29,6 +31,12 @@ _PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = tuple(_PATTERNS)
+#: Wider candidates, each with the kind it is reported as.  They can't overlap a span of that kind's own pattern.
+_WIDER = {"written email": "email", "local phone": "phone"}
+_PATTERNS |= {
+    "written email": rf"(?<![{_LOCAL}@])[{_LOCAL}]++\x20?[\[(]\x20?(?i:at)\x20?[\])]\x20?[{_LABEL}]++(?:\.[{_LABEL}]++){{1,8}}+(?![{_LOCAL}]*+@)",
+    "local phone": r"(?<=\b(?i:phone|telephone|telefon|tel|call|mobile|fax)(?i:\x20number|\x20no)?[\x20.:]{1,3})\(?[0-9][\x20()/.0-9-]{4,20}[0-9](?![0-9])",
+}
 #: One character for one, so that places stay the same.  Nested repetitions would
 #: exhaust the stack of Java's regular expressions on long texts.
 _MASKS = {
@@ -42,12 +50,16 @@ _GAZETTEER = {
     "ip": r"^(?:10|127|172|192)\.",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)",
     "phone": r"^\+(?:1|33|34|44|49)",
+    "written email": r"\.(?:com|org|net|edu|gov|de|fr|es|uk|eu|io)$",
+    "local phone": r"^\(?0",
 }
 _CUES = {
     "email": r"(?i)(?:e-?mail|contact|write)\W*$",
     "ip": r"(?i)(?:ip|address|host|server)\W*$",
     "card": r"(?i)(?:card|visa|credit|payment)\W*$",
     "phone": r"(?i)(?:phone|tel|call|mobile|fax)\W*$",
+    "written email": r"(?i)(?:e-?mail|contact|write)\W*$",
+    "local phone": r"(?i)(?:phone|telefon|tel|call|mobile|fax|number|no)\W*$",
 }
 _AROUND = 24
 _BLOCK_SPANS = 64
@@ -77,6 +89,8 @@ def _holds(kind: str, value: Column) -> Column:
         "ip": value.rlike(rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"),
         "card": F.when(F.length(digits).between(13, 19), _luhn(digits)).otherwise(False),
         "phone": F.length(digits).between(9, 15),
+        "written email": value.rlike(r"\.[A-Za-z]{2,}$"),
+        "local phone": F.length(digits).between(7, 15),
     }[kind]
 
 
@@ -193,13 +207,20 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     nothing = F.array().cast("array<struct<kind:string,start:int,end:int,rule:int,known:int,around:int,length:int>>")
     number = text.rlike("[0-9]")
     worth = {"email": F.contains(text, F.lit("@")), "ip": number, "card": number, "phone": F.contains(text, F.lit("+"))}
-    spans = F.concat(*[F.when(worth[kind], _spans(kind, text)).otherwise(nothing) for kind in KINDS])
+    worth |= {"written email": text.rlike(r"(?i)[\[(]\x20?at\x20?[\])]"), "local phone": text.rlike(r"(?i)(?:phone|telefon|tel|call|mobile|fax)[a-z\x20.:]{1,10}\(?[0-9]")}
+    spans = F.concat(*[F.when(worth[kind], _spans(kind, text)).otherwise(nothing) for kind in _PATTERNS])
     found = docs.select(id_col, spans.alias("_spans")).checkpoint()
 
     key = ("kind", *_VOTES, "length")
     counts = found.select(F.inline("_spans")).groupBy(*key).count().collect()
     good = [":".join(map(str, x)) for x in accepted(counts)]
     spell = lambda s: F.concat_ws(":", *[s[name].cast("string") for name in key])
-    kept = F.filter("_spans", lambda s: (s["rule"] == 1) | F.array_contains(F.lit(good).cast("array<string>"), spell(s)))
-    shown = F.transform(kept, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), (s["rule"] == 1).alias("base")))
-    return found.select(id_col, shown.alias("spans"))
+    base = lambda s: (s["rule"] == 1) & s["kind"].isin(*KINDS)
+    kept = F.filter("_spans", lambda s: base(s) | F.array_contains(F.lit(good).cast("array<string>"), spell(s)))
+
+    def shown(kind: str) -> Column:
+        names = [kind, *(wider for wider, of in _WIDER.items() if of == kind)]
+        own = F.filter(kept, lambda s: s["kind"].isin(*names))
+        return F.array_sort(F.transform(own, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), base(s).alias("base"))))
+
+    return found.select(id_col, F.concat(*map(shown, KINDS)).alias("spans"))

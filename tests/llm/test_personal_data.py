@@ -49,6 +49,21 @@ def test_rules_match_plain_statement(spark):
         assert [(s.kind, s.start, s.end) for s in row.spans if s.base] == plain(text), repr(text)[:300]
 
 
+def test_written_out_addresses_and_numbers_without_country_code(spark):
+    # Addresses and numbers are made up for the test.
+    texts = ["Tel. 030 1234567 or me@x.org", "write to name [at] example.org, or a@b.org", "hotel 030 1234567", "call 12 34 5", "phone: +49 30 1234567", "a@b.c [at] d.org@e.org"]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).collect()
+    found = [[(s.kind, texts[r.doc_id][s.start : s.end], s.base) for s in r.spans] for r in rows]
+    assert found == [
+        [("email", "me@x.org", True), ("phone", "030 1234567", False)],
+        [("email", "name [at] example.org", False), ("email", "a@b.org", True)],
+        [],
+        [],
+        [("phone", "+49 30 1234567", True)],
+        [("email", "a@b.c", True), ("email", "d.org@e.org", True)],
+    ]
+
+
 def test_unreliable_labeler_is_found_out():
     # The first two labelers agree with each other, the third votes at random.
     counts = [((a, a, c), 500) for a in (-1, 1) for c in (-1, 0, 1)] + [((1, 0, 0), 5), ((-1, 1, -1), 5)]
