@@ -175,7 +175,7 @@ def _packed(columns: np.ndarray) -> bytes:
 def _unpacked(blob: bytes, width: int) -> np.ndarray:
     rows = int.from_bytes(blob[:4], "little")
     planes = np.frombuffer(pa.Codec("zstd").decompress(blob[4:], 4 * width * rows, asbytes=True), dtype=np.uint8)
-    columns = np.ascontiguousarray(planes.reshape(width, 4, rows).transpose(0, 2, 1)).view("<u4")[..., 0]
+    columns = planes.reshape(width, 4, rows).transpose(0, 2, 1).copy().view("<u4")[..., 0]
     columns[0] = np.cumsum(columns[0], dtype=np.uint32)
     return columns
 
