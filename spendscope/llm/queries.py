@@ -13,6 +13,7 @@ from spendscope.llm.language_model import score_documents
 from spendscope.llm.line_dedup import apply_bitmaps, line_bitmaps
 from spendscope.llm.mixing import cycled_weights, mix_sources
 from spendscope.llm.ngram_join import near_duplicate_groups
+from spendscope.llm.packing import pack_documents
 from spendscope.llm.personal_data import KINDS, find_personal_data
 from spendscope.llm.quality_rules import RULES, Rule, abuse_rule, abusive_beginnings, judge, order_rules
 from spendscope.llm.substring_dedup import remove_repeated_passages
@@ -81,13 +82,18 @@ def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def _vocabulary() -> str:
+    """The 50k byte-level vocabulary in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def token_counts(spark: SparkSession, tables_dir: str, vocabulary: str | None = None, cache: str | None = None) -> DataFrame:
     """Token counts of every document, and whether they exceed a context of 1,024 tokens.
 
     The vocabulary defaults to the 50k byte-level one in the folder TOKENIZER_DIR;
     without a cache folder, a new one is made for this run.
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary = vocabulary or _vocabulary()
     counts = count_tokens(read_table(spark, tables_dir, "documents"), vocabulary, cache or new_work_dir(spark, "token-counts"))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
 
@@ -107,3 +113,10 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.transform(base, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """All documents packed into training sequences of 256, 512 and 1,024 tokens; one row for each piece of a document."""
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), vocabulary or _vocabulary(), tiers=(256, 512, 1024))
+    place = ("doc_tokens", "sequence_id", "offset", "window", "step")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place)

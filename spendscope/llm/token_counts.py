@@ -28,7 +28,7 @@ _GAP = re.compile(r"(?<=\S)(?=[ \t\n\r])")
 Counter = Callable[[list[str]], list[int]]
 
 
-def _splits_at_spaces(settings: dict) -> bool:
+def splits_at_spaces(settings: dict) -> bool:
     """Whether no token of a tokenizer reaches from a word into the white space after it."""
     before = settings.get("pre_tokenizer") or {}
     return (
@@ -62,7 +62,7 @@ def token_counter(name: str, data: bytes) -> Counter:
     def whole(texts: list[str]) -> list[int]:
         return [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    if not _splits_at_spaces(json.loads(data)):
+    if not splits_at_spaces(json.loads(data)):
         return whole
     memo: dict[str, int] = {}
 
