@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendscope.llm.collocations import collocations
 from spendscope.llm.decontamination import find_benchmark_items
 from spendscope.llm.language_id import identify_languages, train_language_model
 from spendscope.llm.language_model import score_documents
@@ -120,3 +121,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str, vocabulary: str | Non
     pieces = pack_documents(read_table(spark, tables_dir, "documents"), vocabulary or _vocabulary(), tiers=(256, 512, 1024))
     place = ("doc_tokens", "sequence_id", "offset", "window", "step")
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two to four words of each language whose words occur mostly together."""
+    return collocations(read_table(spark, tables_dir, "documents"), "lang", top=2000).withColumnRenamed("group", "lang")
