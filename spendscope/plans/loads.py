@@ -10,15 +10,16 @@ folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.operators import ingest
+from spendscope.operators import ingest, ledger
 from spendscope.operators.features import add_features
 from spendscope.operators.history import loaded_lines, order_history
-from spendscope.operators.latest import latest_per_po
+from spendscope.operators.latest import RECENCY, latest_per_po
 from spendscope.operators.latest import undelivered_orders as open_orders
 from spendscope.schema import PROCESSED_LINE_COLUMNS
 from spendscope.session import new_work_dir, shared_dir
@@ -143,6 +144,14 @@ def load_prepared(
     return load_prepared_table(spark, *_inputs(spark, tables_dir), target, refresh=refresh)
 
 
+def _unmerged_files(po_lines: DataFrame, po_files: DataFrame, merged: list[str]) -> DataFrame:
+    """The accepted files with lines that none of the tables ``merged`` names."""
+    new = po_lines.select("source_file").distinct().join(ingest.accepted_files(po_files), "source_file", "left_semi")
+    if merged:
+        new = new.join(po_lines.sparkSession.read.parquet(*merged), "source_file", "left_anti")
+    return new.checkpoint()
+
+
 def merge_new_drops(po_lines: DataFrame, po_files: DataFrame, state_dir: str, add: Callable[[DataFrame, str], str] = po_state.add_drop) -> None:
     """Merge the lines of accepted files that the state at ``state_dir`` has not seen yet.
 
@@ -153,10 +162,7 @@ def merge_new_drops(po_lines: DataFrame, po_files: DataFrame, state_dir: str, ad
     spark = po_lines.sparkSession
     shared_dir(spark)
     merged = f"{state_dir.rstrip('/')}/merged_files"
-    new = po_lines.select("source_file").distinct().join(ingest.accepted_files(po_files), "source_file", "left_semi")
-    if done := processed.complete_folders(spark, merged):
-        new = new.join(spark.read.parquet(*done), "source_file", "left_anti")
-    new = new.checkpoint()
+    new = _unmerged_files(po_lines, po_files, processed.complete_folders(spark, merged))
     if new.isEmpty():
         return
     rows = ingest.build_features(po_lines.join(new, "source_file", "left_semi"), po_files)
@@ -202,3 +208,59 @@ def undelivered_orders(spark: SparkSession, tables_dir: str, state_dir: str | No
     in_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("at").cast("timestamp_ntz"))
     as_of = loaded.select(in_utc.cast("date")).scalar()
     return open_orders(upsert_latest_po_state(spark, tables_dir, state_dir), as_of)
+
+
+def _committed(spark: SparkSession, store: str, part: str) -> list[str]:
+    """Folders of one part (state, ledger or files) of every update that is on record."""
+    records = processed.complete_folders(spark, f"{store.rstrip('/')}/updates")
+    names = [row.name for row in spark.read.parquet(*records).collect()] if records else []
+    return [f"{store.rstrip('/')}/{name}/{part}" for name in names]
+
+
+def update_scorecard(po_lines: DataFrame, po_files: DataFrame, store: str) -> None:
+    """Bring the scorecard at ``store`` up to date with the files that it has not seen yet.
+
+    An update stores the new states of the orders in those files and, for
+    each supplier, what they add to its figures, less what the same orders'
+    earlier states had added.  Lines of earlier files are not read again.  An
+    update counts once its name is on record, which is the last step: after a
+    stop anywhere before, the same files are taken again and the unfinished
+    update is ignored.  One process at a time may update a store.
+    """
+    spark = po_lines.sparkSession
+    shared_dir(spark)
+    new = _unmerged_files(po_lines, po_files, _committed(spark, store, "files"))
+    if new.isEmpty():
+        return
+    columns = ["PO_ID", *RECENCY, *ledger.ORDER_COLUMNS]
+    rows = ingest.build_features(po_lines.join(new, "source_file", "left_semi"), po_files)
+    fresh = latest_per_po(rows.select(*columns)).checkpoint()
+    name = f"update-{uuid.uuid4().hex}"
+    place = f"{store.rstrip('/')}/{name}"
+    current, moves = fresh, fresh.withColumn("sign", F.lit(1))
+    if stored := _committed(spark, store, "state"):
+        before = latest_per_po(spark.read.parquet(*stored).join(fresh.select("PO_ID"), "PO_ID", "left_semi").select(*columns)).checkpoint()
+        current = latest_per_po(before.unionByName(fresh))
+        moves = current.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    current.write.parquet(f"{place}/state")
+    ledger.supplier_ledger(moves).write.parquet(f"{place}/ledger")
+    new.write.parquet(f"{place}/files")
+    processed.write_version(spark.createDataFrame([(name,)], "name string"), f"{store.rstrip('/')}/updates")
+
+
+def maintain_supplier_scorecard(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The scorecard of every supplier over the latest state of all received orders, kept in ``store`` between runs.
+
+    A run reads only the lines of files that are new to the store and the
+    stored states of the orders in them; the figures come from the stored sums.
+    """
+    store = store or new_work_dir(spark, "scorecard")
+    update_scorecard(*_inputs(spark, tables_dir), store)
+    sums = _committed(spark, store, "ledger")
+    empty = "Supplier string, measure string, scale int, amount decimal(38,0)"
+    return ledger.scorecard(spark.read.parquet(*sums) if sums else spark.createDataFrame([], empty))
+
+
+def spend_development(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, spend and savings of each order month as they were known at the end of each load month."""
+    return ledger.spend_development(ingest.build_features(*_inputs(spark, tables_dir)))
