@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions import safe_divide, sum_or_zero
+from spendscope.functions import nan_to_null, safe_divide, sum_or_zero
 from spendscope.operators.running import running_total
 
 THRESHOLD = 0.80
@@ -53,6 +53,20 @@ def pareto(analysis: DataFrame, spend: DataFrame | None = None) -> DataFrame:
     )
 
 
+def pareto_of_any_amounts(spend: DataFrame) -> DataFrame:
+    """As :func:`pareto`, for suppliers whose spend may be infinite or null.
+
+    A supplier without a share has no cumulative share either; those after it
+    go on from the shares before.
+    """
+    total = spend.agg(nan_to_null(F.sum("total_spend"))).scalar()
+    shares = spend.select("Supplier", "total_spend", safe_divide(F.col("total_spend"), total).alias("spend_share"))
+    order = [F.col("total_spend").desc_nulls_last(), F.col("Supplier").asc()]
+    ranked = running_total(shares, order, "spend_share", "_running", "position")
+    cum_share = F.when(F.col("spend_share").isNotNull(), F.col("_running"))
+    return ranked.select("Supplier", "total_spend", "spend_share", cum_share.alias("cum_share"), "position")
+
+
 def _n_80(table: DataFrame, threshold: float) -> F.Column:
     return table.agg((F.count_if(F.col("cum_share") <= threshold) + 1).alias("n_80")).scalar()
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions import pct, percent_true, safe_divide, sum_or_zero
+from spendscope.functions import nan_to_null, pct, percent_true, safe_divide, sum_or_zero
 
 SUPPLIER = "Supplier"
 
@@ -276,3 +276,22 @@ def monthly_monitoring(analysis: DataFrame, chosen: DataFrame) -> DataFrame:
         percent_true(F.col("Is_Compliant")).alias("compliance_pct"),
         pct(F.avg("Defect_Rate")).alias("defect_pct"),
     )
+
+
+def consolidated_scorecard(analysis: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The unrounded scorecard of every supplier, its spellings taken together.
+
+    ``spellings`` names the ``supplier_key`` and ``preferred`` spelling of each
+    ``Supplier`` text; lines without a supplier are left out.
+    """
+    named = analysis.join(spellings.select(SUPPLIER, "supplier_key", "preferred"), SUPPLIER)
+    return named.groupBy("supplier_key").agg(
+        F.max("preferred").alias(SUPPLIER),
+        F.count_distinct(SUPPLIER).alias("spellings"),
+        F.count_distinct("PO_ID").alias("orders"),
+        nan_to_null(sum_or_zero(F.col("Total_Spend"))).alias("total_spend"),
+        nan_to_null(sum_or_zero(F.col("Savings"))).alias("total_savings"),
+        F.avg("Lead_Time_Days").alias("avg_lead_time"),
+        percent_true(F.col("Is_Compliant")).alias("compliance_rate"),
+        nan_to_null(pct(F.avg("Defect_Rate"))).alias("defect_rate"),
+    )

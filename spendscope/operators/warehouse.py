@@ -24,6 +24,7 @@ def _month_of(ts: str) -> Column:
 def _line_money(df: DataFrame) -> DataFrame:
     q, unit, neg = F.col("Quantity"), F.col("Unit_Price"), F.col("Negotiated_Price")
     return df.select(
+        "PO_ID",
         _month_of("Order_Date").alias("month"),
         "Supplier",
         "Item_Category",
@@ -62,6 +63,30 @@ def spend_savings_monthly(procurement: DataFrame) -> DataFrame:
     )
 
 
+def spend_subtotals(procurement: DataFrame) -> DataFrame:
+    """Spend, savings and orders by month, supplier and category, with every subtotal and the grand total.
+
+    All eight levels come from one scan.  ``level`` names the grouped columns, so
+    a NULL month, supplier or category is told apart from a subtotal over all of them.
+    """
+    keys = ["month", "Supplier", "Item_Category"]
+    sums = _line_money(procurement).cube(*keys).agg(
+        F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in keys]).alias("level"),
+        F.count_distinct("PO_ID").alias("orders"),
+        F.sum("spend").alias("total_spend"),
+        F.sum("savings").alias("total_savings"),
+        F.sum("list_spend").alias("list_spend"),
+    )
+    return sums.select(
+        F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"),
+        *keys,
+        "orders",
+        "total_spend",
+        "total_savings",
+        safe_divide(F.col("total_savings"), F.col("list_spend")).alias("savings_rate"),
+    )
+
+
 def delivered_with_dates(procurement: DataFrame) -> DataFrame:
     """Warehouse rows with status 'delivered' (any case, untrimmed) and both dates."""
     return procurement.filter(
@@ -73,7 +98,7 @@ def delivered_with_dates(procurement: DataFrame) -> DataFrame:
 
 def _signed_lead(df: DataFrame) -> DataFrame:
     lead = F.date_diff(F.col("Delivery_Date").cast("date"), F.col("Order_Date").cast("date"))
-    return delivered_with_dates(df).select("Supplier", lead.alias("lead"))
+    return delivered_with_dates(df).select("Supplier", _month_of("Order_Date").alias("month"), lead.alias("lead"))
 
 
 def lead_time_sql(procurement: DataFrame) -> DataFrame:
@@ -93,6 +118,28 @@ def lead_time_sql(procurement: DataFrame) -> DataFrame:
     )
 
 
+def lead_time_rolling(procurement: DataFrame, months: int = 12) -> DataFrame:
+    """Mean and exact median lead time per supplier over the ``months`` up to each of its order months.
+
+    ``previous_median_days`` is the median over as many months before those.
+    Lines are first counted per supplier, month and number of days; only
+    these counts are carried to the later months that they belong to.
+    """
+    days = _signed_lead(procurement).groupBy("Supplier", "month", "lead").agg(F.count("*").alias("n"))
+    later = days.withColumn("after", F.explode(F.sequence(F.lit(0), F.lit(2 * months - 1))))
+    now = F.col("after") < months
+    in_period, before = F.when(now, F.col("lead")), F.when(~now, F.col("lead"))
+    lines = F.sum(F.when(now, F.col("n")))
+    periods = later.groupBy("Supplier", F.add_months("month", F.col("after")).alias("month")).agg(
+        F.min("after").alias("nearest"),
+        lines.alias("lines"),
+        (F.sum(in_period * F.col("n")) / lines).alias("avg_lead_time_days"),
+        F.percentile(in_period, 0.5, F.col("n")).alias("median_lead_time_days"),
+        F.percentile(before, 0.5, F.col("n")).alias("previous_median_days"),
+    )
+    return periods.filter("nearest = 0").drop("nearest")
+
+
 def lead_time_median_approx(procurement: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Average and approximate median lead time per supplier (bounded-memory quantile sketch)."""
     return (

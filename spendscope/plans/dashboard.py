@@ -31,6 +31,7 @@ from spendscope.operators import filters, kpis, pareto, quality, suppliers
 from spendscope.operators.features import delivered, procurement_features
 from spendscope.plans.loads import load_prepared
 from spendscope.plans.reports import saved_view_filter
+from spendscope.schema import PROCESSED_COLUMNS
 from spendscope.session import new_work_dir, shared_dir
 from spendscope.sources.csv_files import export_csv
 from spendscope.sources.tables import read_procurement
@@ -172,3 +173,40 @@ def notebook_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in panels[1:]:
         out = out.unionByName(p)
     return out
+
+
+def processed_notebook(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The ad-hoc analysis, reported from the processed table at ``table_dir`` (built first where none is complete).
+
+    Supplier and category figures are computed once and shared by the sections
+    that need them, so the stored table is read three times in all.
+    """
+    shared_dir(spark)
+    stored = load_prepared(spark, tables_dir, table_dir).select(*PROCESSED_COLUMNS)
+    rows = delivered(stored)
+    numbered = lambda df: df.withColumns({c: nan_to_null(F.col(c)) for c, kind in df.dtypes if kind == "double"}).checkpoint()
+    stats, rates = numbered(suppliers.supplier_stats(rows)), numbered(suppliers.category_savings_rate(rows))
+    table = pareto.pareto_of_any_amounts(stats)
+    listed = {
+        "notebook_data_quality": quality.notebook_data_quality(stored).select(F.col("column_name").alias("subject"), F.col("measure").alias("metric"), "value"),
+        "executive_summary": suppliers.executive_summary(rows, stats=stats, rates=rates),
+        "executive_summary_scorecard": suppliers.executive_summary_scorecard(rows, stats=stats, rates=rates),
+    }
+    named = lambda df, section: df.select(
+        F.lit(section).alias("section"), F.coalesce("subject", F.lit("")).alias("subject"), "metric", nan_to_null(F.col("value").cast("double")).alias("value")
+    )
+    by_supplier = {
+        "top_spend": suppliers.top_spend(rows, stats=stats),
+        "top_savings": suppliers.top_savings(rows, stats=stats),
+        "worst_lead": suppliers.worst_lead(rows, stats=stats),
+        "supplier_metrics": suppliers.supplier_metrics(rows, stats=stats),
+        "supplier_scorecard": suppliers.supplier_scorecard(rows, stats=stats),
+        "pareto_cut": pareto.pareto_cut(table),
+        "pareto": table.drop("position"),
+        "pareto_curve": pareto.pareto_curve(table).drop("position"),
+    }
+    overall = {"lead_compliance_corr": suppliers.lead_compliance_corr(rows, stats=stats), "pareto_summary": pareto.pareto_summary(table)}
+    sections = [named(df, section) for section, df in listed.items()]
+    sections += [_panel(df, section, "Supplier").withColumnRenamed("panel", "section") for section, df in by_supplier.items()]
+    sections += [_panel(df, section).withColumnRenamed("panel", "section") for section, df in overall.items()]
+    return reduce(DataFrame.unionByName, sections)

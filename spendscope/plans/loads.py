@@ -13,19 +13,18 @@ import logging
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.operators import ingest, ledger
-from spendscope.operators.features import add_features
+from spendscope.operators import ingest, latest, ledger, spellings, suppliers
+from spendscope.operators.features import add_features, delivered, procurement_features
 from spendscope.operators.history import loaded_lines, order_history
 from spendscope.operators.latest import RECENCY, latest_per_po
-from spendscope.operators.latest import undelivered_orders as open_orders
 from spendscope.schema import PROCESSED_LINE_COLUMNS
 from spendscope.session import new_work_dir, shared_dir
 from spendscope.sources import po_state, processed
 from spendscope.sources.csv_files import read_csv_drop, read_received_files
-from spendscope.sources.tables import read_po_files, read_po_lines
+from spendscope.sources.tables import read_po_files, read_po_lines, read_procurement
 
 log = logging.getLogger(__name__)
 
@@ -201,13 +200,40 @@ def po_state_history(spark: SparkSession, tables_dir: str, history_dir: str | No
     return order_history(loaded_lines(stored))
 
 
+def _latest_load(lines: DataFrame, files: DataFrame) -> Column:
+    """The date (UTC) of the latest load of an accepted file."""
+    loaded = ingest.accepted_lines(lines, files).agg(F.max("loaded_at").alias("at"))
+    in_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("at").cast("timestamp_ntz"))
+    return loaded.select(in_utc.cast("date")).scalar()
+
+
 def undelivered_orders(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Orders still open after all drops, per supplier and status, as of the latest load."""
+    as_of = _latest_load(*_inputs(spark, tables_dir))
+    return latest.undelivered_orders(upsert_latest_po_state(spark, tables_dir, state_dir), as_of)
+
+
+def orders_to_chase(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every order still open after all drops, with its age against the lead times of its supplier."""
+    as_of = _latest_load(*_inputs(spark, tables_dir))
+    return latest.orders_to_chase(upsert_latest_po_state(spark, tables_dir, state_dir), as_of)
+
+
+def quarantine_lines(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write the lines that can't be loaded whole to a table of their own, with the reason; returns them as written."""
+    faulty = ingest.quarantine_lines(*_inputs(spark, tables_dir))
+    return spark.read.parquet(processed.write_version(faulty, table_dir or new_work_dir(spark, "quarantine")))
+
+
+def consolidated_scorecard(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One scorecard over the warehouse lines and the received orders, with a supplier's spellings taken together."""
     lines, files = _inputs(spark, tables_dir)
-    loaded = ingest.accepted_lines(lines, files).agg(F.max("loaded_at").alias("at"))
-    in_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("at").cast("timestamp_ntz"))
-    as_of = loaded.select(in_utc.cast("date")).scalar()
-    return open_orders(upsert_latest_po_state(spark, tables_dir, state_dir), as_of)
+    warehouse = read_procurement(spark, tables_dir)
+    names = warehouse.select("Supplier").unionByName(ingest.read_raw_lines(lines, files).select("Supplier"))
+    columns = ["Supplier", "PO_ID", "Total_Spend", "Savings", "Lead_Time_Days", "Is_Compliant", "Defect_Rate"]
+    orders = delivered(upsert_latest_po_state(spark, tables_dir, state_dir)).select(*columns)
+    rows = delivered(procurement_features(warehouse)).select(*columns).unionByName(orders)
+    return suppliers.consolidated_scorecard(rows, spellings.supplier_spellings(names))
 
 
 def _committed(spark: SparkSession, store: str, part: str) -> list[str]:

@@ -249,6 +249,16 @@ def lead_time_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.lead_time_sql(read_procurement(spark, tables_dir))
 
 
+def lead_time_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and median lead time per supplier over a moving year, with the median of the year before."""
+    return warehouse.lead_time_rolling(read_procurement(spark, tables_dir))
+
+
+def spend_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend, savings and orders by month, supplier and category, with all subtotals."""
+    return warehouse.spend_subtotals(read_procurement(spark, tables_dir))
+
+
 def lead_time_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and approximate median lead time per supplier, for very many suppliers."""
     return warehouse.lead_time_median_approx(read_procurement(spark, tables_dir))

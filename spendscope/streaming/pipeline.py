@@ -117,13 +117,22 @@ def admitted_drops(spark: SparkSession, gate_dir: str, files_per_batch: int | No
     return line_drops(spark, f"{gate_dir}/admitted/v-*/*.parquet", files_per_batch)
 
 
-def accepted_unique_lines(lines: DataFrame, po_files: DataFrame) -> DataFrame:
+def _accepted(lines: DataFrame, po_files: DataFrame | None) -> DataFrame:
+    """Lines of the files that the manifest accepts.
+
+    The manifest is read once, when the stream starts.  Lines from
+    ``admitted_drops`` have been checked against the current one: pass None
+    for them, or those of files listed later would be lost.
+    """
+    return lines if po_files is None else lines.join(accepted_files(po_files), "source_file", "left_semi")
+
+
+def accepted_unique_lines(lines: DataFrame, po_files: DataFrame | None = None) -> DataFrame:
     """Lines of accepted files, each (source_file, line_no) once, missing-value tokens nulled."""
-    accepted = lines.join(accepted_files(po_files), "source_file", "left_semi")
-    return clean_tokens(accepted.dropDuplicates(LINE_KEY))
+    return clean_tokens(_accepted(lines, po_files).dropDuplicates(LINE_KEY))
 
 
-def enriched_lines(lines: DataFrame, po_files: DataFrame) -> DataFrame:
+def enriched_lines(lines: DataFrame, po_files: DataFrame | None = None) -> DataFrame:
     """Accepted, unique lines, typed and with the derived columns (processed layout)."""
     typed = coerce_types(accepted_unique_lines(lines, po_files))
     return add_features(typed).select(*PROCESSED_LINE_COLUMNS)
@@ -136,7 +145,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 
 def ingest_processed(
-    lines: DataFrame, po_files: DataFrame, table_dir: str, checkpoint_dir: str,
+    lines: DataFrame, po_files: DataFrame | None, table_dir: str, checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append enriched lines to the processed table at ``table_dir`` (exactly once)."""
@@ -198,7 +207,7 @@ _DQ_COLUMNS = {
 }
 
 
-def running_data_quality(lines: DataFrame, po_files: DataFrame) -> DataFrame:
+def running_data_quality(lines: DataFrame, po_files: DataFrame | None = None) -> DataFrame:
     """Row count, duplicate PO_ID rate and missing rates of the typed lines (one row).
 
     Two de-duplicated branches feed one aggregate: unique lines (for the
@@ -210,8 +219,7 @@ def running_data_quality(lines: DataFrame, po_files: DataFrame) -> DataFrame:
         F.lit(0).alias("first_id"),
         *[F.col(c).isNull().cast("int").alias(c) for c in _DQ_COLUMNS],
     )
-    accepted = lines.join(accepted_files(po_files), "source_file", "left_semi")
-    ids = clean_tokens(accepted).filter(F.col("PO_ID").isNotNull()).dropDuplicates(["PO_ID"])
+    ids = clean_tokens(_accepted(lines, po_files)).filter(F.col("PO_ID").isNotNull()).dropDuplicates(["PO_ID"])
     id_rows = ids.select(
         F.lit(0).alias("line"), F.lit(1).alias("first_id"), *[F.lit(0).alias(c) for c in _DQ_COLUMNS]
     )

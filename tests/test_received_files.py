@@ -6,6 +6,8 @@ import csv
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from spendscope.operators.ingest import clean_tokens
 from spendscope.sources.csv_files import read_received_files
@@ -87,3 +89,31 @@ def test_received_files_reach_the_processed_table(spark, sf0001, scratch):
     key = ["source_file", "PO_ID", "Order_Date", "Quantity", "Total_Spend", "Is_Delivered", "Notes"]
     want = {tuple(r) for r in loads.build_features(spark, sf0001).select(*key).collect()}
     assert {tuple(r) for r in rows.select(*key).collect()} <= want
+
+
+def test_any_file_name_and_line_breaks_in_fields(spark, scratch):
+    names = ["with space.csv", "a#b.csv", "50%25.csv", "p[1].csv", "{x}*.csv", "ça+b.csv", "plain.csv", "what?.csv"]
+    header = [*REQUIRED_COLUMNS, "Notes"]
+    for number, name in enumerate(names):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as out:
+            rows = csv.writer(out, lineterminator="\n")
+            rows.writerow(header)
+            for i in range(400):
+                note = 'two\nlines, "quoted"' if number % 2 and i == 7 else f"note {i}"
+                rows.writerow([f"PO-{i}", *[""] * (len(header) - 2), note])
+    entries = [(name, None, header, ",", "utf-8") for name in names]
+    files = spark.createDataFrame(entries, "file_name string, received_at timestamp, header array<string>, delimiter string, encoding string")
+    files = files.withColumn("received_at", F.timestamp_seconds(F.lit(0)))
+    # Small blocks, so that several tasks share the files that can be split.
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        got = read_received_files(spark, scratch, files).select("source_file", "line_no", "PO_ID", "Notes").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.source_file, r.line_no) for r in got) == sorted((name, i + 2) for name in names for i in range(400))
+    assert all(r.PO_ID == f"PO-{r.line_no - 2}" for r in got)
+    assert sum(r.Notes == 'two\nlines, "quoted"' for r in got) == 4
+    missing = files.limit(1).withColumn("file_name", F.lit("absent.csv"))
+    with pytest.raises(AnalysisException):
+        read_received_files(spark, scratch, missing).count()

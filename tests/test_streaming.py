@@ -122,7 +122,7 @@ def test_lines_wait_until_the_manifest_lists_their_file(spark, scratch):
     for known in (files.filter("file_name = 'a.csv'"), files.filter("file_name = 'a.csv'"), files, files):
         lines = pipeline.line_drops(spark, os.path.join(landing, "drop-*", "*.parquet"))
         pipeline.admit_lines(lines, known, gate).awaitTermination()
-        pipeline.ingest_processed(pipeline.admitted_drops(spark, gate), known, table, ck).awaitTermination()
+        pipeline.ingest_processed(pipeline.admitted_drops(spark, gate), None, table, ck).awaitTermination()
         counts.append(spark.read.parquet(table).count())
     assert counts == [2, 2, 5, 5]
     assert_rows_equal([tuple(r) for r in spark.read.parquet(table).select(*PROCESSED_LINE_COLUMNS).collect()],
