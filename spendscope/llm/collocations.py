@@ -69,7 +69,11 @@ def collocations(
     apart = scored.join(_parts_within(phrases), ["group", "phrase"], "left")
     covered = 100 * exact("longer_n") >= inside_percent * exact("a")
     apart = apart.filter(F.col("longer_n").isNull() | ~covered)
-    order = Window.partitionBy("group").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = apart.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    # One group may hold nearly all phrases: only the best of each of its parts are ranked together.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    within = Window.partitionBy("group", F.pmod(F.hash("phrase"), F.lit(parts))).orderBy(*best)
+    leading = apart.withColumn("rank", F.row_number().over(within)).filter(F.col("rank") <= top)
+    ranked = leading.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy(*best))).filter(F.col("rank") <= top)
     named = ranked.join(groups.withColumnRenamed("words", "n"), "group")
     return named.select("group", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -59,13 +59,16 @@ def _distinct(items: np.ndarray, spread: np.ndarray, weights: np.ndarray | None,
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Counts as bytes grouped by significance, which compress to almost nothing when small."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Counts as bytes grouped by significance, as many for each count as the largest needs; their number comes first."""
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, dtype=np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+    planes = np.frombuffer(data, dtype=np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    values[:, : len(planes)] = planes.T
+    return values.view("<i8").ravel()
 
 
 def totals_by_chunk(chunks: DataFrame, items: Items, buckets: int, width: int = 8, tally: Tally | None = None) -> DataFrame:
@@ -98,7 +101,7 @@ def totals_by_chunk(chunks: DataFrame, items: Items, buckets: int, width: int =
         blobs = [np.frombuffer(x.as_py(), dtype=kind) for x in table.column("_items")]
         counts = np.concatenate([_from_planes(x.as_py()) for x in table.column("_counts")])
         values, inverse = np.unique(np.concatenate(blobs), return_inverse=True)
-        totals = np.minimum(np.bincount(inverse, weights=counts), 2**32 - 1).astype(np.int64)
+        totals = np.bincount(inverse, weights=counts).astype(np.int64)
         answers = np.split(totals[inverse], np.cumsum([len(x) for x in blobs])[:-1])
         figures = [tally(values, totals).tolist() if tally else None] + [None] * (len(blobs) - 1)
         return (

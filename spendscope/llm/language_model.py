@@ -161,7 +161,7 @@ class _Followers:
         self.place = np.empty(len(order), dtype=np.int64)
         self.place[order] = np.arange(len(order))
         self.place = self.place[inverse]
-        self.columns = [x[self.first].astype("<u4") for x in (context, other, words & np.uint64(0xFFFFFF), totals)]
+        self.columns = [x[self.first].astype("<u4") for x in (context, other, words & np.uint64(0xFFFFFF), totals, totals >> 32)]
 
 
 def _packed(columns: np.ndarray) -> bytes:
@@ -256,8 +256,9 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text
             return pa.table(columns, names=["_chunk", "_bucket", "_rows"])
 
         def learn(table: pa.Table) -> pa.Table:
-            blobs = [_unpacked(x.as_py(), 5) for x in table.column("_rows")]
-            context, other, words, totals, counts = np.concatenate(blobs, axis=1)
+            blobs = [_unpacked(x.as_py(), 6) for x in table.column("_rows")]
+            context, other, words, totals, more, counts = np.concatenate(blobs, axis=1)
+            totals = totals + (more.astype(np.int64) << 32)
             words = words | (totals.astype(np.uint64) << np.uint64(24))  # a word's frequency also tells it from others
             steps, part = np.empty(len(words), dtype="<i2"), context % np.uint32(1 + len(words) // _ROWS)
             order = np.argsort(part, kind="stable")

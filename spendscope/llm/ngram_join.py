@@ -11,11 +11,14 @@ behind the prefix rule out further pairs before sets are compared.
 A large group of near copies would give a pair for any two members.  Since
 only the groups are wanted, members are first compared with the most typical
 one that shares a prefix shingle with them; after that, only pairs that are not
-yet connected are compared, each once.
+yet connected are compared, each once.  Members of those pairs meet only if the size of
+one is in reach of what the other has in common with any text, so short texts made from
+one template, each with a word of its own, do not meet at all.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -42,6 +45,8 @@ from spendscope.session import new_work_dir
 #: Similarity is compared as a fraction of whole numbers.
 SHARE, WHOLE = 75, 100
 _WORDS = 16
+#: Set sizes that differ by less than this factor share a band.
+_BAND = 1.1
 
 
 def least_overlap(n: int, m: int) -> int:
@@ -156,6 +161,24 @@ def _possible_by_parity(one: str, other: str) -> Column:
     return n + m - differ >= 2 * _least_overlap(n, m)
 
 
+def _band(n: Column) -> Column:
+    return F.floor(F.log(n.cast("double")) / math.log(_BAND)).cast("int")
+
+
+def _meeting(entries: DataFrame) -> DataFrame:
+    """Pairs of entries ``x`` and ``y`` that share a shingle, ``y`` having the smaller set or one of the same size.
+
+    A set of size n, of whose shingles c occur elsewhere at all, can only be
+    similar to sets of sizes that need an overlap of c at most.
+    """
+    n, common = F.col("n"), F.col("n") - F.col("unique")
+    least = F.ceil(SHARE * n / F.lit(float(WHOLE)) - 1e-9)
+    most = F.least(n, F.floor((WHOLE + SHARE) * common / F.lit(float(SHARE)) + 1e-9) - n)
+    larger = entries.filter(most >= least).withColumn("band", F.explode(F.sequence(_band(least), _band(most))))
+    smaller = entries.filter(_least_overlap(n, n) <= common).withColumn("band", _band(n))
+    return larger.alias("x").join(smaller.alias("y"), ["shingle", "band"]).filter(F.col("y.n") <= F.col("x.n"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those pairs of classes whose sets are similar enough."""
 
@@ -217,9 +240,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     parities = described.filter(F.col("set").isNotNull()).groupBy("class").agg(F.first("parity").alias("parity"))
     apart = grouped.join(several.select("shingle"), "shingle").join(parities, "class").checkpoint()
     pairs = (
-        apart.alias("x")
-        .join(apart.alias("y"), "shingle")
-        .filter((F.col("x.component") < F.col("y.component")) & _possible("x", "y") & _possible_by_parity("x", "y"))
+        _meeting(apart)
+        .filter((F.col("x.component") != F.col("y.component")) & _possible("x", "y") & _possible_by_parity("x", "y"))
         .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
         .distinct()
     )

@@ -27,8 +27,6 @@ from pyspark.sql import types as T
 from spendscope.llm.text import window_hashes, word_hashes
 
 SYMBOLS = "#*$%&|<>"
-#: Insults that mark abusive text.
-INSULTS = frozenset("clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = range(4, 9)
@@ -88,13 +86,6 @@ class Measured:
         """Runs of letters in lower case, with how often each occurs."""
         return Counter(_LETTERS.findall(self.text.lower()))
 
-    @cached_property
-    def n_insults(self) -> int:
-        words = self.text.lower()
-        if not any(w in words for w in INSULTS):
-            return 0
-        return sum(w.strip(".,;:!?\"'()" + SYMBOLS) in INSULTS for w in words.split())
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -114,7 +105,6 @@ RULES = (
     Rule("many symbols", lambda t: 10 * t.n_symbols > t.n_words),
     Rule("odd word length", lambda t: not 2.5 * t.n_words <= t.word_chars <= 12 * t.n_words),
     Rule("repeated lines", lambda t: 10 * t.n_dup_lines > 3 * (1 + t.data.count(b"\n"))),
-    Rule("insults", lambda t: t.n_insults >= 2),
 )
 
 

@@ -37,7 +37,7 @@ def test_measures_match_plain_statements():
 def test_order_changes_no_verdict_and_columns_pass_through(spark):
     rows = [(i if i % 9 else None, t, "x") for i, t in enumerate(texts())]
     good = " ".join(f"word{i} of" for i in range(60))
-    rows += [(1000, good, "x"), (1001, good + " you idiot, you stupid", "x"), (1002, good.replace(" ", " ## "), "x")]
+    rows += [(1000, good, "x"), (1001, good + "\nsame" * 60, "x"), (1002, good.replace(" ", " ## "), "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
     ordered = order_rules(docs)
     assert sorted(r.name for r in ordered) == sorted(r.name for r in RULES)
