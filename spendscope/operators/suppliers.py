@@ -243,6 +243,21 @@ def supplier_orders_approx(analysis: DataFrame, rsd: float = ORDERS_RSD) -> Data
     )
 
 
+# Base-2 logarithm of the number of buckets in a stored sketch: a standard error of about 0.8 %.
+SKETCH_SIZE = 14
+
+
+def order_sketches(lines: DataFrame) -> DataFrame:
+    """A sketch of the distinct orders that each supplier delivered; sketches of several drops can be put together."""
+    rows = lines.filter(F.col(SUPPLIER).isNotNull() & F.col("PO_ID").isNotNull())
+    return rows.groupBy(SUPPLIER).agg(F.hll_sketch_agg("PO_ID", SKETCH_SIZE).alias("orders"))
+
+
+def orders_from_sketches(sketches: DataFrame) -> DataFrame:
+    """About how many distinct orders each supplier delivered in all drops together."""
+    return sketches.groupBy(SUPPLIER).agg(F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"))
+
+
 def lead_time_drivers(analysis: DataFrame) -> DataFrame:
     """Per supplier and category: mean lead time, and that of all other suppliers' lines of the category.
 

@@ -237,14 +237,14 @@ def consolidated_scorecard(spark: SparkSession, tables_dir: str, state_dir: str
 
 
 def _committed(spark: SparkSession, store: str, part: str) -> list[str]:
-    """Folders of one part (state, ledger or files) of every update that is on record."""
+    """Folders of one part, such as ``state`` or ``files``, of every update that is on record."""
     records = processed.complete_folders(spark, f"{store.rstrip('/')}/updates")
     names = [row.name for row in spark.read.parquet(*records).collect()] if records else []
     return [f"{store.rstrip('/')}/{name}/{part}" for name in names]
 
 
 def update_scorecard(po_lines: DataFrame, po_files: DataFrame, store: str) -> None:
-    """Bring the scorecard at ``store`` up to date with the files that it has not seen yet.
+    """Bring the supplier figures at ``store`` up to date with the files that it has not seen yet.
 
     An update stores the new states of the orders in those files and, for
     each supplier, what they add to its figures, less what the same orders'
@@ -259,8 +259,8 @@ def update_scorecard(po_lines: DataFrame, po_files: DataFrame, store: str) -> No
     if new.isEmpty():
         return
     columns = ["PO_ID", *RECENCY, *ledger.ORDER_COLUMNS]
-    rows = ingest.build_features(po_lines.join(new, "source_file", "left_semi"), po_files)
-    fresh = latest_per_po(rows.select(*columns)).checkpoint()
+    rows = ingest.build_features(po_lines.join(new, "source_file", "left_semi"), po_files).select(*columns).checkpoint()
+    fresh = latest_per_po(rows).checkpoint()
     name = f"update-{uuid.uuid4().hex}"
     place = f"{store.rstrip('/')}/{name}"
     current, moves = fresh, fresh.withColumn("sign", F.lit(1))
@@ -270,21 +270,40 @@ def update_scorecard(po_lines: DataFrame, po_files: DataFrame, store: str) -> No
         moves = current.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
     current.write.parquet(f"{place}/state")
     ledger.supplier_ledger(moves).write.parquet(f"{place}/ledger")
+    ledger.lead_time_ledger(moves).write.parquet(f"{place}/lead_times")
+    suppliers.order_sketches(delivered(rows)).write.parquet(f"{place}/orders")
     new.write.parquet(f"{place}/files")
     processed.write_version(spark.createDataFrame([(name,)], "name string"), f"{store.rstrip('/')}/updates")
 
 
+def _maintained(spark: SparkSession, tables_dir: str, store: str | None, part: str, schema: str) -> DataFrame:
+    """One part of the supplier figures at ``store``, brought up to date first."""
+    store = store or new_work_dir(spark, "suppliers")
+    update_scorecard(*_inputs(spark, tables_dir), store)
+    stored = _committed(spark, store, part)
+    return spark.read.parquet(*stored) if stored else spark.createDataFrame([], schema)
+
+
 def maintain_supplier_scorecard(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The scorecard of every supplier over the latest state of all received orders, kept in ``store`` between runs.
 
     A run reads only the lines of files that are new to the store and the
     stored states of the orders in them; the figures come from the stored sums.
     """
-    store = store or new_work_dir(spark, "scorecard")
-    update_scorecard(*_inputs(spark, tables_dir), store)
-    sums = _committed(spark, store, "ledger")
-    empty = "Supplier string, measure string, scale int, amount decimal(38,0)"
-    return ledger.scorecard(spark.read.parquet(*sums) if sums else spark.createDataFrame([], empty))
+    return ledger.scorecard(_maintained(spark, tables_dir, store, "ledger", "Supplier string, measure string, scale int, amount decimal(38,0)"))
+
+
+def maintain_lead_times(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Mean and exact median lead time of every supplier over the latest state of all received orders.
+
+    They come from numbers of deliveries by days, kept in the same ``store`` and corrected in the same way as the scorecard.
+    """
+    return ledger.lead_times(_maintained(spark, tables_dir, store, "lead_times", "Supplier string, days int, deliveries long"))
+
+
+def orders_delivered_approx(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """About how many distinct orders each supplier delivered in any received line, from one stored sketch for each drop."""
+    return suppliers.orders_from_sketches(_maintained(spark, tables_dir, store, "orders", "Supplier string, orders binary"))
 
 
 def spend_development(spark: SparkSession, tables_dir: str) -> DataFrame:
