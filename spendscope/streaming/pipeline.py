@@ -41,6 +41,7 @@ from spendscope.operators.kpis import is_delivered_row, kpi_columns
 from spendscope.functions import safe_divide, sum_or_zero
 from spendscope.schema import PROCESSED_LINE_COLUMNS, RAW_LINES_SCHEMA
 from spendscope.sources import po_state, processed
+from spendscope.streaming.line_intervals import first_arrivals
 
 
 MANIFEST_SCHEMA = (
@@ -127,14 +128,19 @@ def _accepted(lines: DataFrame, po_files: DataFrame | None) -> DataFrame:
     return lines if po_files is None else lines.join(accepted_files(po_files), "source_file", "left_semi")
 
 
-def accepted_unique_lines(lines: DataFrame, po_files: DataFrame | None = None) -> DataFrame:
-    """Lines of accepted files, each (source_file, line_no) once, missing-value tokens nulled."""
-    return clean_tokens(_accepted(lines, po_files).dropDuplicates(LINE_KEY))
+def accepted_unique_lines(lines: DataFrame, po_files: DataFrame | None = None, by_interval: bool = False) -> DataFrame:
+    """Lines of accepted files, each (source_file, line_no) once, missing-value tokens nulled.
+
+    ``by_interval`` remembers intervals of line numbers instead of every line,
+    which keeps the state small; it needs the RocksDB state store.
+    """
+    accepted = _accepted(lines, po_files)
+    return clean_tokens(first_arrivals(accepted) if by_interval else accepted.dropDuplicates(LINE_KEY))
 
 
-def enriched_lines(lines: DataFrame, po_files: DataFrame | None = None) -> DataFrame:
+def enriched_lines(lines: DataFrame, po_files: DataFrame | None = None, by_interval: bool = False) -> DataFrame:
     """Accepted, unique lines, typed and with the derived columns (processed layout)."""
-    typed = coerce_types(accepted_unique_lines(lines, po_files))
+    typed = coerce_types(accepted_unique_lines(lines, po_files, by_interval))
     return add_features(typed).select(*PROCESSED_LINE_COLUMNS)
 
 
@@ -146,10 +152,10 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 def ingest_processed(
     lines: DataFrame, po_files: DataFrame | None, table_dir: str, checkpoint_dir: str,
-    available_now: bool = True,
+    available_now: bool = True, by_interval: bool = False,
 ) -> StreamingQuery:
     """Append enriched lines to the processed table at ``table_dir`` (exactly once)."""
-    out = enriched_lines(lines, po_files)
+    out = enriched_lines(lines, po_files, by_interval)
     writer = (
         out.writeStream.format("parquet")
         .outputMode("append")
