@@ -31,17 +31,18 @@ JOBS = {
                 "pareto_summary", "pareto_curve", "spend_savings_monthly", "lead_time_sql", "lead_time_median_approx",
                 "compliance_defects", "supplier_rank_monthly", "dq_summary_sql", "duplicate_po_ids",
                 "duplicate_rate_approx", "saved_view_kpis", "saved_view_top_suppliers", "saved_view_monthly_trend",
-                "saved_view_data_quality", "saved_view_scorecard",
+                "saved_view_data_quality", "saved_view_scorecard", "spend_subtotals", "lead_time_rolling",
             ],
         ),
         (
             loads,
             [
                 "validate_file_headers", "read_raw_lines", "coerce_raw_types", "build_features", "coercion_failures",
-                "file_load_audit", "po_state_history", "undelivered_orders",
+                "file_load_audit", "po_state_history", "undelivered_orders", "orders_to_chase", "quarantine_lines",
+                "spend_development", "consolidated_scorecard",
             ],
         ),
-        (dashboard, ["dashboard_refresh", "notebook_report", "processed_dashboard"]),
+        (dashboard, ["dashboard_refresh", "notebook_report", "processed_dashboard", "processed_notebook"]),
     )
     for name in names
 }
