@@ -1,17 +1,18 @@
 """Reports for every saved dashboard view in one run.
 
 A line belongs to each view whose selection it passes, so per-view figures
-are a join of lines with views on the filter predicate.  To keep that join
-cheap, lines are first pre-aggregated on the columns the predicate reads
-(supplier, category, status, order date) into additive statistics; the
-join then runs on those groups and the per-view totals are sums of group
-statistics.  Views are broadcast only behind a count check; a larger view
-table is processed in broadcast chunks of bounded size.
+are a join of lines with views on the filter predicate, followed by sums that
+each task begins on its own lines.  Views with short selection lists are
+broadcast behind a check of their number and size, in several chunks where
+there are many.  A long list (a view of a million suppliers, say) is never
+broadcast nor looked through for each line: an index from value to views finds
+the view by an equality join.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,8 +28,11 @@ from spendscope.sources.csv_files import csv_writer
 # broadcast in one join.
 MAX_BROADCAST_VIEWS = 10_000
 MAX_BROADCAST_VALUES = 1_000_000
+# Longest selection list that is looked through for each line.
+MAX_LISTED_VALUES = 1_000
 
-FILTER_DIMS = ["Supplier", "Item_Category", "Order_Status", "Order_Date"]
+# The selection lists of a view and the columns they select on.
+_LISTS = {"suppliers": "Supplier", "categories": "Item_Category", "statuses": "Order_Status"}
 
 _VIEW_COLS = ["view_id", "suppliers", "categories", "statuses", "start_date", "end_date", "delivered_only"]
 
@@ -75,86 +79,83 @@ def _view_chunks(views: DataFrame) -> list[DataFrame]:
     return [keyed.filter(F.col("_chunk") == i).drop("_chunk") for i in range(k)]
 
 
+def _match_broadcast(lines: DataFrame, views: DataFrame, same_view: Column | None = None) -> DataFrame:
+    """Pairs (line, view) found by the filter predicate, with the views broadcast in chunks of bounded size."""
+    selected = view_condition("l.", "v.") if same_view is None else same_view & view_condition("l.", "v.")
+    parts = [
+        lines.alias("l").join(F.broadcast(chunk.alias("v")), selected).select("l.*", "v.view_id", "v.delivered_only")
+        for chunk in _view_chunks(views)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _match_long_lists(lines: DataFrame, views: DataFrame, long_lists: list[str]) -> DataFrame:
+    """Pairs (line, view) for views whose ``long_lists`` are long: equality joins on their values, then the rest of the predicate."""
+
+    def index(name: str) -> DataFrame:
+        return views.select(F.col("view_id").alias("_view"), F.explode(name).alias(_LISTS[name])).distinct()
+
+    found = lines.join(index(long_lists[0]), _LISTS[long_lists[0]])
+    for name in long_lists[1:]:
+        found = found.join(index(name), ["_view", _LISTS[name]], "left_semi")
+    rest = views.withColumns({name: F.lit(None).cast("array<string>") for name in long_lists})
+    matched = _match_broadcast(found, rest, F.col("l._view") == F.col("v.view_id"))
+    return matched.select(*lines.columns, "view_id", "delivered_only")
+
+
 def match_views(lines: DataFrame, views: DataFrame) -> DataFrame:
     """Pairs (line, view) for every view whose selection the line passes.
 
-    Adds the view columns (view_id, delivered_only, ...) to each line.
+    Adds ``view_id`` and ``delivered_only`` of the view to each line.
     """
-    out = None
-    for chunk in _view_chunks(views):
-        joined = lines.alias("l").join(F.broadcast(chunk.alias("v")), view_condition("l.", "v."), "inner")
-        joined = joined.select("l.*", *[F.col(f"v.{c}") for c in _VIEW_COLS])
-        out = joined if out is None else out.unionByName(joined)
-    return out
+    too_long = [F.when(F.size(name) > MAX_LISTED_VALUES, F.lit(name)) for name in _LISTS]
+    views = views.select(*_VIEW_COLS, F.concat_ws(",", *too_long).alias("_long"))
+    # The lists that are long in some view: seven combinations at most.
+    combinations = {row["_long"] for row in views.filter("_long != ''").select("_long").distinct().collect()}
+    parts = [_match_broadcast(lines, views.filter("_long = ''"))]
+    parts += [_match_long_lists(lines, views.filter(F.col("_long") == names), names.split(",")) for names in sorted(combinations)]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _stat_aggs(scope: Column, prefix: str) -> list[Column]:
+def _stat_aggs(scope: Column) -> list[Column]:
     """Additive statistics of the rows in ``scope`` (sums and counts)."""
 
     def w(c: str) -> Column:
         return F.when(scope, F.col(c))
 
     return [
-        F.count_if(scope).alias(f"{prefix}n"),
-        F.sum(w("Total_Spend")).alias(f"{prefix}spend"),
-        F.sum(w("Savings")).alias(f"{prefix}savings"),
-        F.sum(w("Lead_Time_Days").cast("double")).alias(f"{prefix}lead_sum"),
-        F.count(w("Lead_Time_Days")).alias(f"{prefix}lead_n"),
-        F.count_if(scope & F.col("Is_Compliant")).alias(f"{prefix}compliant"),
-        F.sum(w("Defect_Rate")).alias(f"{prefix}defect_sum"),
-        F.count(w("Defect_Rate")).alias(f"{prefix}defect_n"),
-        F.count(w("PO_ID")).alias(f"{prefix}id_n"),
+        F.count_if(scope).alias("n"),
+        F.sum(w("Total_Spend")).alias("spend"),
+        F.sum(w("Savings")).alias("savings"),
+        F.sum(w("Lead_Time_Days").cast("double")).alias("lead_sum"),
+        F.count(w("Lead_Time_Days")).alias("lead_n"),
+        F.count_if(scope & F.col("Is_Compliant")).alias("compliant"),
+        F.sum(w("Defect_Rate")).alias("defect_sum"),
+        F.count(w("Defect_Rate")).alias("defect_n"),
+        F.count(w("PO_ID")).alias("id_n"),
     ]
 
 
-_STATS = ["n", "spend", "savings", "lead_sum", "lead_n", "compliant", "defect_sum", "defect_n", "id_n"]
-
-
-def _group_stats(features: DataFrame) -> DataFrame:
-    """Pre-aggregate lines of the default context on the filter columns.
-
-    ``all_*`` statistics cover every line of a group, ``dlv_*`` only its
-    delivered lines; ``base_n`` and ``flag_n`` feed the delivered rate.
-    """
-    return (
-        default_context(features)
-        .groupBy(*FILTER_DIMS)
-        .agg(
-            F.count("*").alias("base_n"),
-            F.count_if(F.col("Is_Delivered")).alias("flag_n"),
-            *_stat_aggs(F.lit(True), "all_"),
-            *_stat_aggs(is_delivered_row(), "dlv_"),
-        )
-    )
-
-
-def _analysis_stat(name: str) -> Column:
-    """The statistic of a view's analysis set: delivered lines or all, per the view."""
-    return F.when(F.col("delivered_only"), F.col(f"dlv_{name}")).otherwise(F.col(f"all_{name}"))
-
-
-def _matched_stats(features: DataFrame, views: DataFrame) -> DataFrame:
-    """Group statistics paired with each view they belong to, reduced to that view's analysis set."""
-    matched = match_views(_group_stats(features), views)
-    return matched.select(
-        "view_id",
-        *FILTER_DIMS,
-        "base_n",
-        "flag_n",
-        *[_analysis_stat(s).alias(s) for s in _STATS],
-    )
+def _in_analysis() -> Column:
+    """Whether a line paired with a view is in that view's analysis set: delivered lines or all, per the view."""
+    return ~F.col("delivered_only") | is_delivered_row()
 
 
 def _view_totals(features: DataFrame, views: DataFrame, *keys: Column) -> DataFrame:
     """Statistics per view (and key), straight from its lines: each task sends one row per view and key."""
-    in_analysis = ~F.col("delivered_only") | is_delivered_row()
     return (
         match_views(default_context(features), views)
         .groupBy("view_id", *keys)
-        .agg(F.count("*").alias("n_base"), F.count_if(F.col("Is_Delivered")).alias("flag_n"), *_stat_aggs(in_analysis, ""))
+        .agg(F.count("*").alias("n_base"), F.count_if(F.col("Is_Delivered")).alias("flag_n"), *_stat_aggs(_in_analysis()))
     )
 
 
+def _lines_of_repeated_ids(context: DataFrame) -> DataFrame:
+    """Lines whose PO_ID is on two lines or more; only these can repeat inside a view."""
+    ids = context.filter(F.col("PO_ID").isNotNull()).groupBy("PO_ID").count().filter(F.col("count") > 1).select("PO_ID")
+    return context.join(ids, "PO_ID", "left_semi")
+
+
 def saved_view_kpis(features: DataFrame, views: DataFrame) -> DataFrame:
     """Headline KPIs and base / analysis row counts for every saved view."""
     per_view = _view_totals(features, views)
@@ -183,17 +184,7 @@ def saved_view_top_suppliers(features: DataFrame, views: DataFrame, n: int = 10)
     Spark keep each task's own best n before the shuffle, so a view never
     gathers all of its suppliers in one task.
     """
-    per_supplier = (
-        _matched_stats(features, views)
-        .groupBy("view_id", "Supplier")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("spend").alias("spend"),
-            F.sum("lead_sum").alias("lead_sum"),
-            F.sum("lead_n").alias("lead_n"),
-        )
-        .filter(F.col("n") > 0)
-    )
+    per_supplier = _view_totals(features, views, F.col("Supplier")).filter(F.col("n") > 0)
     spend = F.coalesce(F.col("spend"), F.lit(0.0))
     lead = safe_divide(F.col("lead_sum"), F.col("lead_n").cast("double"))
     stacked = per_supplier.select(
@@ -215,34 +206,18 @@ def saved_view_scorecard(features: DataFrame, views: DataFrame) -> DataFrame:
     """Per view and supplier of its analysis set: orders, spend, savings, lead time, compliance, defects.
 
     The supplier scorecard of every view in one run, rounded as the
-    scorecard is.  Additive figures come from the pre-aggregated groups.
-    Distinct orders are the lines with an id minus the repeats of ids inside
+    scorecard is.  Distinct orders are the lines with an id minus the repeats of ids inside
     the (view, supplier); only ids on two or more lines anywhere can repeat,
     so only their lines are carried at id level through the join with the views.
     """
-    per_supplier = (
-        _matched_stats(features, views)
-        .groupBy("view_id", "Supplier")
-        .agg(*[F.sum(c).alias(c) for c in _STATS])
-        .filter(F.col("n") > 0)
-    )
-    context = default_context(features)
-    repeated_ids = (
-        context.filter(F.col("PO_ID").isNotNull()).groupBy("PO_ID").count().filter(F.col("count") > 1).select("PO_ID")
-    )
-    repeated_lines = (
-        context.join(repeated_ids, "PO_ID", "left_semi")
-        .groupBy(*FILTER_DIMS, "PO_ID")
-        .agg(F.count("*").alias("all_n"), F.count_if(is_delivered_row()).alias("dlv_n"))
-    )
+    per_supplier = _view_totals(features, views, F.col("Supplier")).filter(F.col("n") > 0)
     repeats = (
-        match_views(repeated_lines, views)
-        .select("view_id", "Supplier", "PO_ID", _analysis_stat("n").alias("n"))
+        match_views(_lines_of_repeated_ids(default_context(features)), views)
+        .filter(_in_analysis())
         .groupBy("view_id", "Supplier", "PO_ID")
-        .agg(F.sum("n").alias("n"))
-        .filter(F.col("n") > 1)
+        .count()
         .groupBy("view_id", "Supplier")
-        .agg(F.sum(F.col("n") - 1).alias("id_repeats"))
+        .agg(F.sum(F.col("count") - 1).alias("id_repeats"))
     )
     card = per_supplier.join(repeats, ["view_id", "Supplier"], "left")
 
@@ -279,8 +254,7 @@ def saved_view_monthly_trend(features: DataFrame, views: DataFrame) -> DataFrame
 def saved_view_data_quality(features: DataFrame, views: DataFrame, columns: list[str] = PROCESSED_COLUMNS) -> DataFrame:
     """Dashboard data-quality figures of every view's filter context.
 
-    Row, null-cell and missing-row counts come from lines pre-aggregated on
-    the filter columns.  A view's repeated PO_IDs are its rows minus its
+    A view's repeated PO_IDs are its rows minus its
     distinct ids (NULL counting as one id); only ids that occur on two or
     more lines anywhere can repeat inside a view, so only their lines are
     carried at PO_ID level through the join with the views.
@@ -291,40 +265,23 @@ def saved_view_data_quality(features: DataFrame, views: DataFrame, columns: list
         null_cells = null_cells + F.col(c).isNull().cast("int")
         any_null = any_null | F.col(c).isNull()
     context = default_context(features)
-    grouped = context.groupBy(*FILTER_DIMS).agg(
-        F.count("*").alias("rows"),
-        F.sum(null_cells).alias("null_cells"),
-        F.count_if(any_null).alias("rows_with_null"),
-        F.count_if(F.col("PO_ID").isNull()).alias("null_ids"),
-    )
+    counted = context.select(*_LISTS.values(), "Order_Date", "PO_ID", null_cells.alias("_null_cells"), any_null.alias("_any_null"))
     per_view = (
-        match_views(grouped, views)
+        match_views(counted, views)
         .groupBy("view_id")
         .agg(
-            F.sum("rows").alias("rows"),
-            F.sum("null_cells").alias("null_cells"),
-            F.sum("rows_with_null").alias("rows_with_null"),
-            F.sum("null_ids").alias("null_ids"),
+            F.count("*").alias("rows"),
+            F.sum("_null_cells").alias("null_cells"),
+            F.count_if("_any_null").alias("rows_with_null"),
+            F.count_if(F.col("PO_ID").isNull()).alias("null_ids"),
         )
     )
-    repeated_ids = (
-        context.filter(F.col("PO_ID").isNotNull())
-        .groupBy("PO_ID")
-        .count()
-        .filter(F.col("count") > 1)
-        .select("PO_ID")
-    )
-    repeated_lines = (
-        context.join(repeated_ids, "PO_ID", "left_semi")
-        .groupBy(*FILTER_DIMS, "PO_ID")
-        .agg(F.count("*").alias("rows"))
-    )
     repeats = (
-        match_views(repeated_lines, views)
+        match_views(_lines_of_repeated_ids(context), views)
         .groupBy("view_id", "PO_ID")
-        .agg(F.sum("rows").alias("rows"))
+        .count()
         .groupBy("view_id")
-        .agg(F.sum(F.col("rows") - 1).alias("id_repeats"))
+        .agg(F.sum(F.col("count") - 1).alias("id_repeats"))
     )
     all_views = views.select("view_id").join(per_view, "view_id", "left").join(repeats, "view_id", "left")
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
@@ -345,10 +302,7 @@ def saved_view_data_quality(features: DataFrame, views: DataFrame, columns: list
 
 def analysis_lines_of_views(features: DataFrame, views: DataFrame) -> DataFrame:
     """Every view's analysis-set lines, tagged with view_id (a line may appear for several views)."""
-    matched = match_views(default_context(features), views)
-    in_analysis = ~F.col("delivered_only") | is_delivered_row()
-    return matched.filter(in_analysis).select("view_id", *PROCESSED_COLUMNS)
-
+    return match_views(default_context(features), views).filter(_in_analysis()).select("view_id", *PROCESSED_COLUMNS)
 
 
 def export_views(features: DataFrame, views: DataFrame, out_dir: str) -> DataFrame:

@@ -101,6 +101,30 @@ def test_large_view_tables_are_broadcast_in_bounded_chunks(spark, monkeypatch):
     assert by_values == whole
 
 
+def test_views_with_long_lists_are_found_by_equality(spark, monkeypatch):
+    df = spark.createDataFrame(LINES, SCHEMA)
+    more = [
+        (7, "u", "repeats in lists", ["Acme", "Bolt", "Acme", None], ["Tools", "Tools", "Paper"], None, None, None, False),
+        (8, "u", "long categories", None, ["Tools", "Paper", "Desks"], ["Delivered"], dt.date(2023, 1, 6), None, False),
+        (9, "u", "all long", ["Acme", "Bolt"], ["Tools", "Paper"], ["Delivered", "Pending"], None, dt.date(2023, 1, 7), True),
+    ]
+    saved = spark.createDataFrame(SAVED + more, VIEWS)
+    reports = (views.saved_view_kpis, views.saved_view_scorecard, views.saved_view_data_quality, views.analysis_lines_of_views)
+    listed = [sorted(map(str, report(df, saved).collect())) for report in reports]
+    for longest in (1, 0):
+        monkeypatch.setattr(views, "MAX_LISTED_VALUES", longest)
+        assert [sorted(map(str, report(df, saved).collect())) for report in reports] == listed
+
+
+def test_list_over_the_limit(spark):
+    df = spark.createDataFrame(LINES, SCHEMA)
+    many = spark.range(views.MAX_LISTED_VALUES + 1).agg(F.collect_list(F.concat(F.lit("Supplier "), F.col("id"))).alias("many")).first().many
+    saved = spark.createDataFrame([(1, "u", "many", [*many, "Acme"], None, None, None, None, False)], VIEWS)
+    matched = views.match_views(df, saved)
+    assert sorted(r.PO_ID for r in matched.collect()) == ["1", "3", "4"]
+    assert matched.columns == [*df.columns, "view_id", "delivered_only"]
+
+
 def test_raw_date_prefilter_ignores_time_zones(spark):
     ts = [dt.datetime(2023, 1, 1, 0, 0), dt.datetime(2023, 1, 31, 23, 59), dt.datetime(2023, 2, 1), dt.datetime(2022, 12, 31, 23)]
     df = spark.createDataFrame([(t,) for t in ts], "Order_Date timestamp_ntz")
