@@ -109,9 +109,9 @@ def processed_dashboard(
 
     The table is built first where none is complete.  The selected lines are
     written as CSV to ``export_dir``.  Each panel scans only its own columns of
-    the stored table; the supplier panels share one aggregation.
+    the selected months in the stored table; the supplier panels share one aggregation.
     """
-    stored = load_prepared(spark, tables_dir, table_dir)
+    stored = load_prepared(spark, tables_dir, table_dir, start=selection.start_date, end=selection.end_date)
     base = filters.base_filter(stored, selection)
     analysis = filters.analysis_set(stored, selection)
     export_csv(analysis, export_dir or new_work_dir(spark, "dashboard-export"))

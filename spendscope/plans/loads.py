@@ -9,6 +9,7 @@ folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 from collections.abc import Callable
@@ -96,8 +97,7 @@ def write_processed_table(po_lines: DataFrame, po_files: DataFrame, table_dir: s
     """
     rejected = report_rejected(po_files)
     processed.write_version(rejected, table_dir.rstrip("/") + REJECTED_SUFFIX)
-    rows = ingest.build_features(po_lines, po_files).select(*PROCESSED_LINE_COLUMNS)
-    return processed.write_version(rows, table_dir)
+    return processed.write_lines_by_month(ingest.build_features(po_lines, po_files), table_dir)
 
 
 def load_received_files(spark: SparkSession, folder: str, po_files: DataFrame, table_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def load_received_files(spark: SparkSession, folder: str, po_files: DataFrame, t
     accepted files are read.  Rejected ones are listed as ``write_processed_table`` does.
     """
     accepted = po_files.join(ingest.accepted_files(po_files).withColumnRenamed("source_file", "file_name"), "file_name", "left_semi")
-    return spark.read.parquet(write_processed_table(read_received_files(spark, folder, accepted), po_files, table_dir))
+    return processed.read_lines(spark, write_processed_table(read_received_files(spark, folder, accepted), po_files, table_dir))
 
 
 def rejected_files(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -121,26 +121,34 @@ def load_prepared_table(
     po_files: DataFrame,
     table_dir: str,
     refresh: bool = False,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
 ) -> DataFrame:
-    """The processed table at ``table_dir``, built first only when absent, incomplete or refreshed."""
-    if refresh or processed.latest_complete_version(spark, table_dir) is None:
-        write_processed_table(po_lines, po_files, table_dir)
-    return processed.read_latest(spark, table_dir)
+    """The processed table at ``table_dir``, built first only when absent, incomplete or refreshed.
+
+    With ``start`` or ``end``, only the order months from that of ``start`` to that of ``end``.
+    """
+    version = None if refresh else processed.latest_complete_version(spark, table_dir)
+    return processed.read_lines(spark, version or write_processed_table(po_lines, po_files, table_dir), start, end)
 
 
 def build_processed_table(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Build the processed table from the drops and return the rows as written."""
     target = table_dir or new_work_dir(spark, "processed")
-    path = write_processed_table(*_inputs(spark, tables_dir), target)
-    return spark.read.parquet(path)
+    return processed.read_lines(spark, write_processed_table(*_inputs(spark, tables_dir), target))
 
 
 def load_prepared(
-    spark: SparkSession, tables_dir: str, table_dir: str | None = None, refresh: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    table_dir: str | None = None,
+    refresh: bool = False,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
 ) -> DataFrame:
-    """Return the processed table, reusing a complete one at ``table_dir`` when present."""
+    """Return the processed table (or some order months of it), reusing a complete one at ``table_dir`` when present."""
     target = table_dir or new_work_dir(spark, "processed")
-    return load_prepared_table(spark, *_inputs(spark, tables_dir), target, refresh=refresh)
+    return load_prepared_table(spark, *_inputs(spark, tables_dir), target, refresh, start, end)
 
 
 def _unmerged_files(po_lines: DataFrame, po_files: DataFrame, merged: list[str]) -> DataFrame:

@@ -84,3 +84,9 @@ RAW_LINES_SCHEMA = T.StructType(
         T.StructField("loaded_at", T.TimestampType()),
     ]
 )
+
+_DERIVED_TYPES = {"Lead_Time_Days": T.IntegerType(), "Is_Compliant": T.BooleanType(), "Is_Delivered": T.BooleanType()}
+PROCESSED_LINES_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.DateType() if f.name in DATE_COLUMNS else T.DoubleType() if f.name in NUMERIC_COLUMNS else f.dataType) for f in RAW_LINES_SCHEMA]
+    + [T.StructField(c, _DERIVED_TYPES.get(c, T.DoubleType())) for c in DERIVED_COLUMNS]
+)

@@ -7,18 +7,26 @@ the newest version that has ``_SUCCESS``, so they never see a partly written
 table, a build that was stopped midway is simply ignored, and replacing the
 table is a single step from the reader's point of view.  Older versions
 are left in place for the owner of the folder to expire.
+
+Processed order lines are stored by order month, so that a report on some
+months reads only their folders.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
+
+from spendscope.schema import PROCESSED_LINE_COLUMNS, PROCESSED_LINES_SCHEMA
 
 _VERSION_PREFIX = "v-"
 _SUCCESS = "_SUCCESS"
+_MONTH = "order_month"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -70,3 +78,32 @@ def read_latest(spark: SparkSession, table_dir: str, schema: StructType | None =
         raise FileNotFoundError(f"no complete table under {table_dir}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+def write_lines_by_month(lines: DataFrame, table_dir: str) -> str:
+    """Write processed order lines as a new version with a folder for each order month; returns its path.
+
+    Lines of a month are brought together first, so that it has few files; Spark
+    splits a month with very many lines over several tasks.  Lines without an
+    order date have a folder of their own.
+    """
+    monthly = lines.select(*PROCESSED_LINE_COLUMNS, F.trunc("Order_Date", "MM").alias(_MONTH))
+    return write_version(monthly.hint("rebalance", _MONTH), table_dir, [_MONTH])
+
+
+def read_lines(spark: SparkSession, version: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """The processed order lines of a table version, from the month of ``start`` to the month of ``end``.
+
+    Folders of other months are not read.  Lines without an order date come
+    only where neither date is given.  Versions without month folders, as written
+    by earlier releases, are read whole.
+    """
+    schema = StructType([*PROCESSED_LINES_SCHEMA, StructField(_MONTH, DateType())])
+    lines = spark.read.schema(schema).parquet(version)
+    fs, root = _fs(spark, version)
+    if any(s.getPath().getName().startswith(f"{_MONTH}=") for s in fs.listStatus(root)):
+        if start is not None:
+            lines = lines.filter(F.col(_MONTH) >= F.lit(start.replace(day=1)))
+        if end is not None:
+            lines = lines.filter(F.col(_MONTH) <= F.lit(end))
+    return lines.select(*PROCESSED_LINE_COLUMNS)

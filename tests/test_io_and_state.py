@@ -8,8 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from spendscope.operators.ingest import build_features
 from spendscope.operators.latest import latest_per_po, merge_latest
 from spendscope.plans import loads
+from spendscope.schema import PROCESSED_LINE_COLUMNS, PROCESSED_LINES_SCHEMA
 from spendscope.sources import po_state, processed
 from spendscope.sources.csv_files import export_csv, read_csv_drop
 
@@ -177,3 +179,22 @@ def test_processed_build_lists_every_rejected_file(spark, sf001, scratch):
     assert len(rejected) > 0
     assert rows.filter(rows.source_file.isin(list(rejected))).count() == 0
     assert rows.groupBy("source_file", "line_no").count().filter("count > 1").count() == 0
+
+
+def test_processed_table_is_read_by_month(spark, sf0001, scratch):
+    lines, files = (spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")) for t in ("po_lines_csv", "po_files"))
+    features = build_features(lines, files).select(*PROCESSED_LINE_COLUMNS)
+    assert [(f.name, f.dataType) for f in features.schema] == [(f.name, f.dataType) for f in PROCESSED_LINES_SCHEMA]
+    version = processed.write_lines_by_month(features, scratch)
+    day = processed.read_lines(spark, version).agg(F.min("Order_Date")).first()[0] + dt.timedelta(days=70)
+    month = processed.read_lines(spark, version, day, day)
+    folders = {os.path.basename(os.path.dirname(f)) for f in month.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]}
+    assert folders == {f"order_month={day.replace(day=1)}"}
+    assert "PartitionFilters: [isnotnull(order_month" in month._jdf.queryExecution().toString()
+    in_month = features.filter(F.trunc("Order_Date", "MM") == F.lit(day.replace(day=1)))
+    assert sorted(map(str, month.collect())) == sorted(map(str, in_month.collect()))
+    assert sorted(map(str, processed.read_lines(spark, version).collect())) == sorted(map(str, features.collect()))
+    flat = processed.write_version(features, scratch)
+    assert processed.read_lines(spark, flat, day, day).count() == features.count()
+    empty = processed.write_lines_by_month(features.limit(0), scratch)
+    assert processed.read_lines(spark, empty, day).count() == 0
