@@ -1,16 +1,17 @@
 """Removal of lines that many documents share, with DataFrame functions only.
 
-Lines are range-partitioned by hash and document and sorted, within that, by
-document and position, largest document first.  Each task reads its range as
-a stream and leaves one row for each line and document; a line that half the
-corpus holds is a long range, which is spread over many tasks.  The result is
-one run-length compressed keep bitmap for each document; texts are not moved
-to find it.
+Lines are range-partitioned by hash and sorted, within that, by document and
+position, largest document first.  Each task then reads its ranges as a stream:
+the first document of a line keeps it, those that follow lose it.  The few
+lines that make up a good part of the corpus each would be too much for one
+task; their documents are counted beforehand and they take no part in the
+ranges.  The result is one run-length compressed keep bitmap for each document;
+texts are not moved to find it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.session import shared_dir
@@ -24,7 +25,21 @@ def _with_lines(docs: DataFrame, id_col: str, text_col: str, *more: str) -> Data
     return docs.select(*more, F.col(id_col).alias("_id"), F.xxhash64(text).alias("_text"), F.split(text, "\n").alias("_lines"))
 
 
-def line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20, min_docs: int = 3) -> DataFrame:
+def _frequent_keys(lines: DataFrame, share: int) -> DataFrame:
+    """``_docs`` and ``_keeper`` (largest id) of keys that hold about one in ``share`` of all lines or more.
+
+    There are fewer than ``share`` such hashes.  A sketch finds them, so one near
+    the limit may be missing; what is returned is counted exactly.
+    """
+    top = lines.agg(F.expr(f"approx_top_k(_hash, {share}, {10 * share})").alias("_top"), F.count("*").alias("_all"))
+    hashes = top.select("_all", F.inline("_top")).filter(F.col("count") * share >= F.col("_all")).select(F.col("item").alias("_hash"))
+    documents = lines.join(F.broadcast(hashes), "_hash", "left_semi").select("_hash", "_check", "_id").distinct()
+    return documents.groupBy("_hash", "_check").agg(F.count("*").alias("_docs"), F.max("_id").alias("_keeper")).checkpoint()
+
+
+def line_bitmaps(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20, min_docs: int = 3, share: int = 1_000
+) -> DataFrame:
     """Which lines to keep of every document that loses any.
 
     A line's key is the line without white space at its ends and with A-Z in
@@ -34,7 +49,8 @@ def line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``_text`` (hash of the text, which tells rows with the same id apart),
     ``n_dropped`` and ``kept_lines``, the keep bitmap as runs (first, length)
     counted from 0.  Rows with the same id count as one document; a null id is
-    below all others.  Null and empty texts have one empty line.
+    below all others.  Null and empty texts have one empty line.  Lines that
+    make up one in ``share`` of all or more are handled apart, to the same result.
     """
     lines = _with_lines(docs, id_col, text_col).select(
         "_id", "_text", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("_at", "_line")
@@ -45,20 +61,20 @@ def line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Two hashes, since 64 bits alone would confuse some lines of a very large corpus.
     lines = lines.select("_id", "_text", "_n", "_at", F.xxhash64("_key").alias("_hash"), F.hash("_key").alias("_check"))
     shared_dir(docs.sparkSession)
-    lines = lines.checkpoint()  # texts are split once: range partitioning reads its input twice, and two results follow
-
-    ranged = lines.repartitionByRange("_hash", "_check", F.col("_id").desc_nulls_last())
-    ranged = ranged.sortWithinPartitions("_hash", "_check", F.col("_id").desc_nulls_last(), "_at")
-    held = ranged.groupBy("_hash", "_check", "_id").agg(F.collect_list(F.struct("_text", "_n", "_at")).alias("_places"))
-    shared = (
-        held.groupBy("_hash", "_check")
-        .agg(F.count("*").alias("_docs"), F.max("_id").alias("_keeper"))
-        .filter(F.col("_docs") >= min_docs)
-        .checkpoint()  # so that the join below can split a line that very many documents hold
-    )
-    dropped = held.join(shared, ["_hash", "_check"]).filter(~F.col("_id").eqNullSafe(F.col("_keeper")))
-    places = dropped.select("_id", F.inline("_places")).distinct()
-    by_document = places.groupBy("_id", "_text").agg(F.max("_n").alias("_n"), F.sort_array(F.collect_list("_at")).alias("_gone"))
+    lines = lines.checkpoint()  # texts are split once; their lines are read several times
+
+    frequent = F.broadcast(_frequent_keys(lines, share))
+    lost = lines.join(frequent, ["_hash", "_check"]).filter((F.col("_docs") >= min_docs) & ~F.col("_id").eqNullSafe(F.col("_keeper")))
+
+    largest_first = F.col("_id").desc_nulls_last()
+    ranged = lines.join(frequent, ["_hash", "_check"], "left_anti").repartitionByRange("_hash", "_check")
+    ranged = ranged.sortWithinPartitions("_hash", "_check", largest_first, "_at")
+    same_line = Window.partitionBy("_hash", "_check")
+    ranked = ranged.withColumn("_rank", F.dense_rank().over(same_line.orderBy(largest_first)))
+    repeated = ranked.withColumn("_docs", F.max("_rank").over(same_line)).filter((F.col("_docs") >= min_docs) & (F.col("_rank") > 1))
+
+    places = repeated.select("_id", "_text", "_n", "_at").unionByName(lost.select("_id", "_text", "_n", "_at"))
+    by_document = places.groupBy("_id", "_text").agg(F.max("_n").alias("_n"), F.sort_array(F.collect_set("_at")).alias("_gone"))
     edges = by_document.withColumn("_edges", F.concat(F.array(F.lit(-1)), "_gone", F.array("_n")))
     runs = F.transform(
         "_edges", lambda x, i: F.struct((x + 1).alias("first"), (F.get("_edges", i + 1) - x - 1).alias("length"))

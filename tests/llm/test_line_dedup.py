@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from spendscope.llm.line_dedup import apply_bitmaps, line_bitmaps
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -28,14 +30,16 @@ def plain(rows, min_chars, min_docs):
     return Counter(out)
 
 
-def test_matches_plain_statement_with_odd_rows(spark):
+@pytest.mark.parametrize("share", [1, 20, 1000])  # no line, some or all are handled as frequent ones
+def test_matches_plain_statement_with_odd_rows(spark, share):
     rng = random.Random(3)
     pool = [f"shared line {i} {'é' * (i % 5)}" for i in range(12)]
     texts = ["\n".join(rng.choice(pool + ["x", "", " own %d" % rng.random()]) for _ in range(rng.randint(1, 9))) for _ in range(50)]
     texts += [None, "", "\n\n", f"  {pool[1].upper()}\t\n{pool[1]}", "\x1f" + pool[1], pool[2] + "\r\n" + pool[2]]
+    texts += ["\n".join(f"line {i % 700} of a very long text" for i in range(20_000))]
     rows = [(i, t) for i, t in enumerate(texts)] + [(None, pool[3]), (7, texts[7]), (7, pool[4])]
     docs = spark.createDataFrame([(a, b, "extra") for a, b in rows], "doc_id long, text string, _lines string")
-    got = apply_bitmaps(docs, line_bitmaps(docs, min_chars=12, min_docs=3))
+    got = apply_bitmaps(docs, line_bitmaps(docs, min_chars=12, min_docs=3, share=share))
     assert got.columns == ["doc_id", "text", "_lines", "n_lines", "n_dropped"]
     assert {r._lines for r in got.collect()} == {"extra"}
     assert Counter((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in got.collect()) == plain(rows, 12, 3)

@@ -6,7 +6,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from spendscope.llm import mixing
 from spendscope.llm.mixing import cycled_weights, mix_sources
 
 
@@ -50,6 +52,28 @@ def test_targets_and_words_taken(spark):
     assert sorted((str(r.doc), r.copies) for r in again) == sorted((str(r.doc), r.copies) for r in got)
 
 
+@pytest.mark.parametrize("limit", [mixing.MAX_BROADCAST_ROWS, 0])
+def test_chances_fall_with_length(spark, monkeypatch, limit):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_ROWS", limit)
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.repeat(F.lit("w "), F.element_at(F.array(*map(F.lit, (1, 15, 255))), (F.col("id") % 3 + 1).cast("int"))).alias("text"))
+    weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
+    for share, full in ((0.4, 0), (1.3, 1), (2.0, 3)):
+        mixed = mix_sources(docs, weights, share=share, length_power=0.25)
+        short, middle, long = (r.mean for r in mixed.groupBy("size").agg(F.mean("copies").alias("mean")).orderBy("size").collect())
+        assert (short + 15 * middle + 255 * long) / 271 == pytest.approx(share, abs=0.001)
+        assert [short, middle, long][:full] == [2.0] * full
+        if full < 3:
+            assert middle / long == pytest.approx(2.0 if share == 0.4 else min(2.0, 2.0 / long), rel=0.06)
+        if full == 0:
+            assert short / long == pytest.approx(2 ** (7 / 4), rel=0.06)
+
+
+def test_one_very_long_text(spark):
+    docs = spark.createDataFrame([(0, "w " * 1_000_000, "a")] + [(i, "x y z", "a") for i in range(1, 2_000)], "doc_id long, text string, source string")
+    got = mix_sources(docs, cycled_weights(docs, "source", (1.0,)), share=1.5).select("doc.doc_id", "size", "copies").collect()
+    assert {r.copies for r in got if r.doc_id} == {2} and [r["copies"] for r in got if r.doc_id == 0][0] in (1, 2)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_sources(docs, cycled_weights(docs, "source", (1.0,))).count() == 0
