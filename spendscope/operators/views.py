@@ -30,6 +30,8 @@ MAX_BROADCAST_VIEWS = 10_000
 MAX_BROADCAST_VALUES = 1_000_000
 # Longest selection list that is looked through for each line.
 MAX_LISTED_VALUES = 1_000
+# Files that one task of an export writes at the same time.
+MAX_OPEN_EXPORTS = 100
 
 # The selection lists of a view and the columns they select on.
 _LISTS = {"suppliers": "Supplier", "categories": "Item_Category", "statuses": "Order_Status"}
@@ -310,8 +312,19 @@ def export_views(features: DataFrame, views: DataFrame, out_dir: str) -> DataFra
 
     One write job covers all views (partitioned by view_id), so views with
     no rows get no folder.  Returns rows_written and written per view.
+
+    A line is written once for every view that selects it, so the files are
+    compressed (gzip, which CSV readers open as they are).  Each task keeps a file
+    open for every view it meets, up to ``MAX_OPEN_EXPORTS``; only lines of further
+    views are sorted by view first.
     """
     lines = analysis_lines_of_views(features, views)
-    csv_writer(lines).partitionBy("view_id").csv(out_dir)
+    conf, option = lines.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(option)
+    conf.set(option, MAX_OPEN_EXPORTS)
+    try:
+        csv_writer(lines).option("compression", "gzip").partitionBy("view_id").csv(out_dir)
+    finally:
+        conf.set(option, before)
     counts = saved_view_kpis(features, views).select("view_id", F.col("n_analysis").alias("rows_written"))
     return counts.select("view_id", "rows_written", (F.col("rows_written") > 0).alias("written"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 from pyspark.sql import functions as F
@@ -72,3 +73,13 @@ def test_every_view_export_counts_rows(spark, sf001, scratch):
         if r.written:
             n = spark.read.option("header", True).csv(os.path.join(out, f"view_id={v}")).count()
             assert n == r.rows_written
+
+
+def test_view_exports_are_compressed_csv_files_with_a_header(spark, sf001, scratch):
+    out = os.path.join(scratch, "all-views")
+    reports.saved_view_exports(spark, sf001, out_dir=out)
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(out) for name in names if name.startswith("part-")]
+    texts = [gzip.open(path, "rt", encoding="utf-8", newline="").read() for path in files]
+    assert texts and all(text.split("\n", 1)[0] == ",".join(PROCESSED_COLUMNS) for text in texts)
+    assert sum(map(os.path.getsize, files)) < 0.5 * sum(len(text) for text in texts)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
