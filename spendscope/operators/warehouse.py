@@ -66,21 +66,30 @@ def spend_savings_monthly(procurement: DataFrame) -> DataFrame:
 def spend_subtotals(procurement: DataFrame) -> DataFrame:
     """Spend, savings and orders by month, supplier and category, with every subtotal and the grand total.
 
-    All eight levels come from one scan.  ``level`` names the grouped columns, so
-    a NULL month, supplier or category is told apart from a subtotal over all of them.
+    ``level`` names the grouped columns, so a NULL month, supplier or category is
+    told apart from a subtotal over all of them.  Orders are the lines with an id
+    minus the repeats of ids; only lines whose id is on two lines or more can
+    repeat, so only these are carried through all eight levels one by one.
     """
     keys = ["month", "Supplier", "Item_Category"]
-    sums = _line_money(procurement).cube(*keys).agg(
-        F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in keys]).alias("level"),
-        F.count_distinct("PO_ID").alias("orders"),
+    lines = _line_money(procurement)
+    level = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in keys]).alias("level")
+    sums = lines.cube(*keys).agg(
+        level,
+        F.count("PO_ID").alias("ids"),
         F.sum("spend").alias("total_spend"),
         F.sum("savings").alias("total_savings"),
         F.sum("list_spend").alias("list_spend"),
     )
-    return sums.select(
+    ids = lines.filter(F.col("PO_ID").isNotNull()).groupBy("PO_ID").count().filter("count > 1")
+    repeated = lines.select(*keys, "PO_ID").join(ids.select("PO_ID"), "PO_ID", "left_semi")
+    repeats = repeated.cube(*keys).agg(level, (F.count("PO_ID") - F.count_distinct("PO_ID")).alias("repeats"))
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"r.{c}")) for c in ("level", *keys)]
+    joined = sums.alias("s").join(repeats.alias("r"), same, "left").select("s.*", "r.repeats")
+    return joined.select(
         F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"),
         *keys,
-        "orders",
+        (F.col("ids") - F.coalesce("repeats", F.lit(0))).alias("orders"),
         "total_spend",
         "total_savings",
         safe_divide(F.col("total_savings"), F.col("list_spend")).alias("savings_rate"),
