@@ -198,3 +198,12 @@ def test_processed_table_is_read_by_month(spark, sf0001, scratch):
     assert processed.read_lines(spark, flat, day, day).count() == features.count()
     empty = processed.write_lines_by_month(features.limit(0), scratch)
     assert processed.read_lines(spark, empty, day).count() == 0
+
+
+def test_state_of_a_single_drop_is_read_without_a_shuffle(spark, sf0001, scratch):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    current = loads.upsert_latest_po_state(spark, sf0001, scratch)
+    assert "Exchange" not in plan(current)
+    assert current.count() == current.select("PO_ID").distinct().count() > 0
+    po_state.add_drop(current, scratch)
+    assert "Exchange" in plan(po_state.read_current(spark, scratch))
