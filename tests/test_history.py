@@ -67,3 +67,8 @@ def test_adding_drops_in_parts_gives_the_whole_history(spark, sf0001, scratch):
     last = loads.po_state_history(spark, sf0001, folder).filter("valid_to IS NULL").select("PO_ID", *STATE_COLUMNS)
     current = loads.upsert_latest_po_state(spark, sf0001).select("PO_ID", *STATE_COLUMNS)
     assert sorted(map(tuple, last.collect()), key=repr) == sorted(map(tuple, current.collect()), key=repr)
+
+
+def test_history_of_a_single_run_takes_the_stored_lines_as_they_are(spark, sf0001, scratch):
+    history = loads.po_state_history(spark, sf0001, scratch)
+    assert "max_by" not in history._jdf.queryExecution().executedPlan().toString()
