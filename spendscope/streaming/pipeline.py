@@ -31,7 +31,7 @@ nothing is dropped for being late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -84,12 +84,17 @@ def line_drops(spark: SparkSession, landing_glob: str, files_per_batch: int | No
 
 
 def _sort_by_listing(lines: DataFrame, po_files: DataFrame, gate_dir: str) -> None:
-    """Pass on lines of accepted files, keep those of unlisted files waiting, leave out rejected ones."""
-    listed = po_files.select(F.col("file_name").alias("source_file"))
-    processed.write_version(lines.join(accepted_files(po_files), "source_file", "left_semi"), f"{gate_dir}/admitted")
-    waiting = lines.join(listed, "source_file", "left_anti")
-    if not waiting.isEmpty():
-        processed.write_version(waiting, f"{gate_dir}/waiting")
+    """Pass on lines of accepted files, keep those of unlisted files waiting, leave out rejected ones.
+
+    Waiting lines are counted while the others are written, so the lines are read
+    a second time only where some have to wait.
+    """
+    listed = validate_file_headers(po_files).groupBy(F.col("file_name").alias("source_file")).agg(F.bool_or("accepted").alias("_accepted"))
+    counts = Observation()
+    judged = lines.join(listed, "source_file", "left").observe(counts, F.count_if(F.col("_accepted").isNull()).alias("waiting"))
+    processed.write_version(judged.filter("_accepted").select(*lines.columns), f"{gate_dir}/admitted")
+    if counts.get["waiting"]:
+        processed.write_version(lines.join(listed, "source_file", "left_anti"), f"{gate_dir}/waiting")
 
 
 def admit_lines(lines: DataFrame, po_files: DataFrame, gate_dir: str, available_now: bool = True) -> StreamingQuery:

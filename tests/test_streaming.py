@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from spendscope.operators import ingest
 from spendscope.operators.features import default_context
 from spendscope.operators.kpis import kpi_headline
@@ -127,3 +129,19 @@ def test_lines_wait_until_the_manifest_lists_their_file(spark, scratch):
     assert counts == [2, 2, 5, 5]
     assert_rows_equal([tuple(r) for r in spark.read.parquet(table).select(*PROCESSED_LINE_COLUMNS).collect()],
                       [tuple(r) for r in _batch_lines(spark).select(*PROCESSED_LINE_COLUMNS).collect()])
+
+
+def test_the_gate_reads_lines_once_unless_some_wait(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(line_no):
+        read.add(1)
+        return True
+
+    rows = [r for rows in _drops() for r in rows]
+    lines = spark.createDataFrame(rows, RAW_LINES_SCHEMA).filter(counted("line_no"))
+    pipeline._sort_by_listing(lines, _manifest(spark), scratch)
+    assert read.value == len(rows)
+    assert spark.read.parquet(*processed.complete_folders(spark, f"{scratch}/admitted")).count() == len(rows) - 1  # bad.csv
+    assert processed.complete_folders(spark, f"{scratch}/waiting") == []
