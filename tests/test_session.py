@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from spendscope.session import shared_dir
+from spendscope.session import session_for_small_files, shared_dir
 
 
 class _Context:
@@ -56,3 +56,21 @@ def test_cluster_session_without_setting_is_refused():
 
 def test_real_session_has_a_folder(spark):
     assert shared_dir(spark)
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    folders = max(40, 3 * cores)
+    spark.range(folders).selectExpr("id", "id AS f").repartition(4, "f").write.partitionBy("f").parquet(str(tmp_path / "t"))
+    own = session_for_small_files(spark)
+    spark.sparkContext.setJobGroup("listing", "list folders")
+    try:
+        rows = own.read.schema("id long").parquet(*[str(tmp_path / "t" / f"f={i}") for i in range(folders)])
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+        assert [tracker.getStageInfo(s).numTasks for s in stages] == [2 * cores]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == folders
+    assert rows.rdd.getNumPartitions() > cores  # by default, one share to a core
+    assert own.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
