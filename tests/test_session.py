@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from spendscope.plans import loads
 from spendscope.session import session_for_small_files, shared_dir
 
 
@@ -74,3 +75,12 @@ def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
     assert rows.count() == folders
     assert rows.rdd.getNumPartitions() > cores  # by default, one share to a core
     assert own.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+
+
+def test_more_lines_make_more_tasks_and_not_larger_ones(spark, sf0001):
+    small = spark.newSession()
+    small.conf.set("spark.sql.shuffle.partitions", "2")
+    small.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    small.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+    assert loads.build_features(small, sf0001).rdd.getNumPartitions() > 8
+    assert small.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
