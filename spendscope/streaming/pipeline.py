@@ -6,8 +6,8 @@ Manifest entries of received files can be streamed on their own:
 Drops land as Parquet files of raw lines (the ``po_lines_csv`` layout) in a
 landing folder, oldest load first.  Every job here reads them with the file
 stream source, keeps only lines of files whose header passed the check (a
-stream-static semi-join with the manifest), de-duplicates lines on
-(source_file, line_no) in the state store, and then:
+stream-static semi-join with the manifest), takes each line once by its
+(source_file, line_no), and then:
 
 * appends enriched lines to the processed table (exactly-once file sink);
 * keeps running aggregates (KPIs, monthly trend, supplier spend, data
@@ -143,10 +143,21 @@ def accepted_unique_lines(lines: DataFrame, po_files: DataFrame | None = None, b
     return clean_tokens(first_arrivals(accepted) if by_interval else accepted.dropDuplicates(LINE_KEY))
 
 
+def _enriched(cleaned: DataFrame) -> DataFrame:
+    return add_features(coerce_types(cleaned)).select(*PROCESSED_LINE_COLUMNS)
+
+
 def enriched_lines(lines: DataFrame, po_files: DataFrame | None = None, by_interval: bool = False) -> DataFrame:
     """Accepted, unique lines, typed and with the derived columns (processed layout)."""
-    typed = coerce_types(accepted_unique_lines(lines, po_files, by_interval))
-    return add_features(typed).select(*PROCESSED_LINE_COLUMNS)
+    return _enriched(accepted_unique_lines(lines, po_files, by_interval))
+
+
+def received_lines(lines: DataFrame, po_files: DataFrame | None = None) -> DataFrame:
+    """The same lines as often as they arrive, which needs no state.
+
+    For ``merge_latest_state``, which copies of a line do not change.
+    """
+    return _enriched(clean_tokens(_accepted(lines, po_files)))
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -252,6 +263,7 @@ def merge_latest_state(
 ) -> StreamingQuery:
     """Merge every micro-batch into the state at ``state_dir`` by PO_ID (latest load wins).
 
+    Copies of a line change nothing, so ``received_lines`` will do, without state.
     Each merge writes only the batch's own current rows; read the table with
     ``sources.po_state.read_current``.  Re-running a batch after a failure
     merges the same lines again, which changes nothing.

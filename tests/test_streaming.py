@@ -102,6 +102,15 @@ def test_running_data_quality_counts_each_line_once(spark, scratch):
     assert r.missing_defective_units_rate == 1.0
 
 
+def test_latest_state_needs_no_memory_of_lines(spark, scratch):
+    files = _manifest(spark)
+    state, ck = os.path.join(scratch, "state"), os.path.join(scratch, "ck")
+    _run_rounds(spark, scratch, lambda s: pipeline.merge_latest_state(pipeline.received_lines(s, files), state, ck))
+    want = latest_per_po(_batch_lines(spark).select(*PROCESSED_LINE_COLUMNS))
+    assert_rows_equal([tuple(r) for r in po_state.read_current(spark, state).collect()], [tuple(r) for r in want.collect()])
+    assert not os.path.exists(os.path.join(ck, "state"))
+
+
 def test_headers_are_checked_as_files_arrive(spark, scratch):
     manifest = _manifest(spark).collect()
     landing = os.path.join(scratch, "manifest")
