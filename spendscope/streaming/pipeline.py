@@ -31,7 +31,7 @@ nothing is dropped for being late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -155,11 +155,21 @@ def enriched_lines(lines: DataFrame, po_files: DataFrame | None = None, by_inter
 def received_lines(lines: DataFrame, po_files: DataFrame | None = None) -> DataFrame:
     """The same lines as often as they arrive, which needs no state.
 
-    For ``merge_latest_state``, which copies of a line do not change.
+    For ``merge_latest_state``, which copies of a line do not change, and for
+    reports that leave out copies themselves (``with_copies``).
     """
     return _enriched(clean_tokens(_accepted(lines, po_files)))
 
 
+def _counted(rows: DataFrame, with_copies: bool, *columns: str | Column) -> DataFrame:
+    """These columns of the rows that a report counts, each line once.
+
+    Copies of a line are alike, so a report counts all of them or none. Leaving them
+    out here means to move and remember only the lines and columns that count.
+    """
+    return rows.select(*LINE_KEY, *columns).dropDuplicates(LINE_KEY) if with_copies else rows.select(*columns)
+
+
 def _run(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -202,10 +212,14 @@ def running_kpis(enriched: DataFrame) -> DataFrame:
     return default_context(enriched).groupBy().agg(*kpi_columns(is_delivered_row()))
 
 
-def running_monthly_trend(enriched: DataFrame) -> DataFrame:
-    """Spend and savings per order month of delivered lines in the default context."""
-    rows = delivered(default_context(enriched))
-    return rows.groupBy(F.trunc("Order_Date", "MM").alias("month")).agg(
+def running_monthly_trend(enriched: DataFrame, with_copies: bool = False) -> DataFrame:
+    """Spend and savings per order month of delivered lines in the default context.
+
+    Pass ``with_copies`` for lines that can come more than once, as from ``received_lines``.
+    """
+    month = F.trunc("Order_Date", "MM").alias("month")
+    rows = _counted(delivered(default_context(enriched)), with_copies, month, "Total_Spend", "Savings")
+    return rows.groupBy("month").agg(
         sum_or_zero(F.col("Total_Spend")).alias("total_spend"),
         sum_or_zero(F.col("Savings")).alias("total_savings"),
     )

@@ -102,6 +102,15 @@ def test_running_data_quality_counts_each_line_once(spark, scratch):
     assert r.missing_defective_units_rate == 1.0
 
 
+def test_reports_leave_out_copies_of_received_lines(spark, scratch):
+    files, batch = _manifest(spark), _batch_lines(spark)
+    for report in (pipeline.running_monthly_trend,):
+        out, ck = os.path.join(scratch, report.__name__), os.path.join(scratch, f"ck-{report.__name__}")
+        _run_rounds(spark, os.path.join(scratch, f"in-{report.__name__}"), lambda s: pipeline.publish_versions(
+            report(pipeline.received_lines(s, files), with_copies=True), out, ck))
+        assert_rows_equal([tuple(r) for r in processed.read_latest(spark, out).collect()], [tuple(r) for r in report(batch).collect()])
+
+
 def test_latest_state_needs_no_memory_of_lines(spark, scratch):
     files = _manifest(spark)
     state, ck = os.path.join(scratch, "state"), os.path.join(scratch, "ck")
