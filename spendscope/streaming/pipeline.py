@@ -225,9 +225,13 @@ def running_monthly_trend(enriched: DataFrame, with_copies: bool = False) -> Dat
     )
 
 
-def running_supplier_spend(enriched: DataFrame) -> DataFrame:
-    """Delivered line count, spend and savings per non-null supplier."""
-    rows = delivered(enriched).filter(F.col("Supplier").isNotNull())
+def running_supplier_spend(enriched: DataFrame, with_copies: bool = False) -> DataFrame:
+    """Delivered line count, spend and savings per non-null supplier.
+
+    Pass ``with_copies`` for lines that can come more than once, as from ``received_lines``.
+    """
+    named = delivered(enriched).filter(F.col("Supplier").isNotNull())
+    rows = _counted(named, with_copies, "Supplier", "Total_Spend", "Savings")
     return rows.groupBy("Supplier").agg(
         F.count("*").alias("lines"),
         sum_or_zero(F.col("Total_Spend")).alias("total_spend"),

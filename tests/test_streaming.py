@@ -104,7 +104,7 @@ def test_running_data_quality_counts_each_line_once(spark, scratch):
 
 def test_reports_leave_out_copies_of_received_lines(spark, scratch):
     files, batch = _manifest(spark), _batch_lines(spark)
-    for report in (pipeline.running_monthly_trend,):
+    for report in (pipeline.running_monthly_trend, pipeline.running_supplier_spend):
         out, ck = os.path.join(scratch, report.__name__), os.path.join(scratch, f"ck-{report.__name__}")
         _run_rounds(spark, os.path.join(scratch, f"in-{report.__name__}"), lambda s: pipeline.publish_versions(
             report(pipeline.received_lines(s, files), with_copies=True), out, ck))
